@@ -150,3 +150,16 @@ def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the export, blank fields counted as missing."""
     return missing_counts(blank_as_null(load_churn(spark, data_dir)))
+
+
+def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every customer row to its training or test part and read the assignment back.
+
+    The parts are stored partitioned by ``part``; the assignment depends only
+    on the customer id, so every run writes the same parts.
+    """
+    from tablewise.session import run_folder
+
+    folder = f"{run_folder(spark, 'churn_train_test_split')}/parts"
+    assign_parts(load_churn(spark, data_dir)).write.partitionBy("part").mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder).select(KEY, "part")

@@ -67,7 +67,7 @@ def read_csv_strict(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write ``df`` as headered CSV files, keeping leading and trailing blanks of text."""
     (
         df.write.option("header", header)
@@ -75,6 +75,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .mode("errorifexists")
+        .mode(mode)
         .csv(path)
     )

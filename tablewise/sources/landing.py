@@ -34,7 +34,7 @@ def list_folder(spark: SparkSession, uri: str) -> DataFrame:
     left out, as Spark's own readers leave them out.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", False).load(uri)
-    return listing.select("path", "length", "modification_time")
+    return listing.select("path", "length", F.col("modificationTime").alias("modification_time"))
 
 
 def data_files(listing: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tablewise.operators.binning import grid_counts
 from tablewise.operators.reshape import long_values
 from tablewise.operators.sampling import split_part
 from tablewise.operators.stats import describe_columns, frequent_values
+from tablewise.plans.sql_text import bin_sql, decimal_sql, describe_sql, frequent_sql, missing_counts_sql
 from tablewise.session import read_table
 
 CHURN_TABLE = "churn_customers"
@@ -39,6 +40,81 @@ SPLIT_SEED = 24
 GRID_BINS = 20
 
 
+# Columns of the churn export with their types, in table order (for the reference SQL).
+CHURN_TABLE_COLUMNS = (
+    ("customerID", "string"), ("gender", "string"), ("SeniorCitizen", "int"), ("Partner", "string"),
+    ("Dependents", "string"), ("tenure", "int"), ("PhoneService", "string"), ("MultipleLines", "string"),
+    ("InternetService", "string"), ("OnlineSecurity", "string"), ("OnlineBackup", "string"),
+    ("DeviceProtection", "string"), ("TechSupport", "string"), ("StreamingTV", "string"),
+    ("StreamingMovies", "string"), ("Contract", "string"), ("PaperlessBilling", "string"),
+    ("PaymentMethod", "string"), ("MonthlyCharges", "double"), ("TotalCharges", "string"), ("Churn", "string"),
+)
+
+TOTAL_CHARGES_SQL = f"""
+SELECT customerID, tenure, MonthlyCharges, {decimal_sql("TotalCharges")} AS TotalCharges FROM churn_customers
+"""
+
+CHURN_LABEL_COUNTS_SQL = "SELECT Churn, count(*) AS count FROM churn_customers GROUP BY Churn"
+
+CHURN_BY_TENURE_REFERENCE_SQL = """
+SELECT tenure, Churn, count(Churn) AS count FROM churn_customers GROUP BY tenure, Churn
+ORDER BY tenure ASC NULLS FIRST, Churn ASC NULLS FIRST
+"""
+
+MISSING_COUNTS_CHURN_SQL = missing_counts_sql("churn_customers", list(CHURN_TABLE_COLUMNS))
+
+DESCRIBE_CHURN_CHARGES_SQL = describe_sql(
+    "churn_customers", [("tenure", "int"), ("TotalCharges", "string"), ("MonthlyCharges", "double")]
+)
+
+_FEATURE_PAIRS_SQL = "\n  UNION ALL\n  ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS value, Churn FROM churn_customers"
+    for f in ("gender", "SeniorCitizen", "tenure", "PaperlessBilling", "PaymentMethod")
+)
+
+TARGET_BREAKDOWN_SQL = f"""
+WITH pairs AS (
+  {_FEATURE_PAIRS_SQL}
+)
+SELECT feature, value, Churn, count(*) AS count FROM pairs GROUP BY feature, value, Churn
+"""
+
+CHURN_RATE_SQL = f"""
+WITH pairs AS (
+  {_FEATURE_PAIRS_SQL}
+)
+SELECT feature, value, count(*) AS customers, count(*) FILTER (WHERE Churn = 'Yes') AS churned,
+       count(*) FILTER (WHERE Churn = 'Yes') / count(*) AS churn_rate
+FROM pairs GROUP BY feature, value
+"""
+
+FREQUENT_SERVICES_SQL = frequent_sql(
+    "churn_customers",
+    ["PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
+     "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies"],
+    0.6,
+)
+
+TENURE_CHARGES_GRID_SQL = f"""
+WITH base AS (
+  SELECT CAST(tenure AS DOUBLE) AS x, {decimal_sql("TotalCharges")} AS y FROM churn_customers
+),
+used AS (SELECT * FROM base WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(y)),
+b AS (SELECT min(x) AS xl, max(x) AS xh, min(y) AS yl, max(y) AS yh FROM used)
+SELECT {bin_sql("x", "xl", "xh", 20)} AS tenure_bin, {bin_sql("y", "yl", "yh", 20)} AS charges_bin, count(*) AS count
+FROM used, b GROUP BY ALL
+"""
+
+_PART_SQL = (
+    "CASE WHEN CAST(('0x' || substr(md5('24:' || customerID), 1, 8)) AS BIGINT) / 4294967296.0 < 0.7 "
+    "THEN 'train' ELSE 'test' END"
+)
+
+SPLIT_COUNTS_SQL = f"SELECT {_PART_SQL} AS part, count(*) AS rows FROM churn_customers GROUP BY 1"
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT customerID, {_PART_SQL} AS part FROM churn_customers"
+
+
 def load_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CHURN_TABLE)
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.dedupe import first_of_repeats, latest_per_key
-from tablewise.plans.loans import BAD_STATUSES, clean_loans, dti_cleaned, load_loans
+from tablewise.plans.loans import LOAN_TABLE_COLUMNS, clean_loans, dti_cleaned, load_loans
 from tablewise.session import read_table, run_folder, unique_name
-from tablewise.sources.landing import files_to_load
+from tablewise.sources.landing import data_files, duplicate_files, files_to_load
 from tablewise.sources.tables import append_json_lines, read_json_lines, save_parquet_table
 
 LANDING_TABLE = "landing_files"
@@ -27,10 +27,84 @@ class DataQualityError(RuntimeError):
     """A cleaning check failed; nothing was published."""
 
 
+_FILE_NAME_SQL = "regexp_extract(path, '([^/]*)$', 1)"
+
+LIST_LANDING_FILES_SQL = f"""
+SELECT path, length, modification_time FROM landing_files
+WHERE length > 0 AND NOT starts_with({_FILE_NAME_SQL}, '.') AND NOT starts_with({_FILE_NAME_SQL}, '_')
+"""
+
+DUPLICATE_LANDING_FILES_SQL = """
+WITH g AS (
+  SELECT path, content_md5, length, modification_time,
+         first_value(path) OVER (PARTITION BY content_md5 ORDER BY modification_time, path) AS first_path,
+         count(*) OVER (PARTITION BY content_md5) AS copies
+  FROM landing_files WHERE content_md5 IS NOT NULL AND length > 0
+)
+SELECT path, content_md5, length, modification_time, first_path, path = first_path AS is_first
+FROM g WHERE copies >= 2
+"""
+
+_TAKEN_FILES_SQL = f"""
+WITH firsts AS (
+  SELECT path FROM (
+    SELECT path, row_number() OVER (PARTITION BY content_md5 ORDER BY modification_time, path) AS rn
+    FROM landing_files WHERE content_md5 IS NOT NULL) WHERE rn = 1
+),
+taken AS (
+  SELECT path FROM landing_files
+  WHERE path LIKE '%.csv' AND NOT starts_with({_FILE_NAME_SQL}, '.') AND NOT starts_with({_FILE_NAME_SQL}, '_')
+    AND (content_md5 IS NULL OR path IN (SELECT path FROM firsts))
+)
+"""
+
+LOAD_ONCE_SQL = _TAKEN_FILES_SQL + "SELECT * FROM loan_applications WHERE source_file IN (SELECT path FROM taken)"
+
+LATEST_LOANS_SQL = _TAKEN_FILES_SQL + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
+  FROM loan_applications WHERE source_file IN (SELECT path FROM taken)
+) WHERE rn = 1
+"""
+
+_CONTENT_COLUMNS_SQL = ", ".join(f'"{n}"' for n, _ in LOAN_TABLE_COLUMNS if n not in ("source_file", "landed_at"))
+
+DEDUPE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_CONTENT_COLUMNS_SQL} ORDER BY landed_at, source_file) AS rn
+  FROM loan_applications
+) WHERE rn = 1
+"""
+
+QUARANTINE_SQL = """
+SELECT id, source_file, 'missing_status' AS reason, COALESCE(dti, dti_joint) AS dti_cleaned
+FROM loan_applications WHERE loan_status IS NULL
+UNION ALL
+SELECT id, source_file, 'missing_dti', COALESCE(dti, dti_joint) FROM loan_applications
+WHERE dti IS NULL AND dti_joint IS NULL
+UNION ALL
+SELECT id, source_file, 'dti_over_100', COALESCE(dti, dti_joint) FROM loan_applications
+WHERE COALESCE(dti, dti_joint) > 100
+"""
+
+
 def load_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING_TABLE)
 
 
+# ------------------------------------------------------------ the landing folder
+
+
+def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files of the landing folder, as a folder read sees them: path, size and time."""
+    return data_files(load_listing(spark, data_dir))
+
+
+def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose content equals another file's, with the first copy of each."""
+    return duplicate_files(load_listing(spark, data_dir))
+
+
 # ------------------------------------------------------------ load once
 
 

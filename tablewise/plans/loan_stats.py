@@ -19,7 +19,8 @@ from tablewise.operators.stats import (
     frequent_values,
 )
 from tablewise.functions.text import parse_percent
-from tablewise.plans.loans import cleaned_loans, load_loans
+from tablewise.plans.loans import CLEANED_LOANS_SQL, LOAN_TABLE_COLUMNS, cleaned_loans, load_loans
+from tablewise.plans.sql_text import bin_sql, box_sql, decimal_sql, describe_sql, frequent_sql, missing_counts_sql
 
 # Probabilities of the loan-amount quantile reports: quartiles and the 90th percentile.
 AMOUNT_PROBABILITIES = (0.25, 0.5, 0.75, 0.9)
@@ -34,6 +35,90 @@ HISTOGRAM_BINS = 20
 BOX_PROBABILITIES = (0.25, 0.5, 0.75)
 
 
+DESCRIBE_LOANS_SQL = describe_sql("loan_applications", [c for c in LOAN_TABLE_COLUMNS if c[0] != "landed_at"])
+
+INCOME_AMOUNT_COVARIANCE_SQL = """
+SELECT covar_samp(COALESCE(CAST(annual_inc AS DOUBLE), 0), COALESCE(CAST(loan_amnt AS DOUBLE), 0)) AS covariance
+FROM loan_applications
+"""
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    return f"regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)"
+
+
+INCOME_AMOUNT_CORRELATION_SQL = f"""
+WITH v AS (SELECT COALESCE(CAST(annual_inc AS DOUBLE), 0) AS x, COALESCE(CAST(loan_amnt AS DOUBLE), 0) AS y
+           FROM loan_applications)
+SELECT {_pearson_sql("x", "y")} AS correlation FROM v
+"""
+
+INSTALLMENT_AMOUNT_CORRELATION_SQL = CLEANED_LOANS_SQL + f"""
+, v AS (SELECT COALESCE(CAST(installment AS DOUBLE), 0) AS x, COALESCE(CAST(loan_amnt AS DOUBLE), 0) AS y FROM cleaned)
+SELECT {_pearson_sql("x", "y")} AS correlation FROM v
+"""
+
+_GRADE_CELLS_SQL = ",\n  ".join(f"count(*) FILTER (WHERE grade = '{g}') AS {g}" for g in "ABCDEFG")
+
+CROSSTAB_STATUS_GRADE_SQL = f"""
+SELECT COALESCE(loan_status, 'null') AS loan_status_grade,
+  {_GRADE_CELLS_SQL}
+FROM loan_applications GROUP BY 1
+"""
+
+CROSSTAB_LABEL_GRADE_SQL = CLEANED_LOANS_SQL + f"""
+SELECT bad_loan AS bad_loan_grade,
+  {_GRADE_CELLS_SQL}
+FROM cleaned GROUP BY 1
+"""
+
+FREQUENT_PURPOSE_GRADE_SQL = frequent_sql("loan_applications", ["purpose", "grade"], PURPOSE_GRADE_SUPPORT)
+
+AMOUNT_QUANTILES_EXACT_SQL = """
+WITH r AS (
+  SELECT CAST(loan_amnt AS DOUBLE) AS x, row_number() OVER (ORDER BY loan_amnt) AS rn, count(*) OVER () AS n
+  FROM loan_applications WHERE loan_amnt IS NOT NULL
+),
+p AS (SELECT unnest([0.25, 0.5, 0.75, 0.9]) AS p)
+SELECT CAST(p.p AS DOUBLE) AS probability, max(r.x) AS value
+FROM p LEFT JOIN r ON r.rn = CAST(ceil(p.p * r.n) AS BIGINT)
+GROUP BY p.p
+"""
+
+MISSING_COUNTS_LOANS_SQL = missing_counts_sql("loan_applications", list(LOAN_TABLE_COLUMNS))
+
+QUERY_LOANS_VIEW_SQL = "SELECT * FROM loan_applications"
+
+INSTALLMENT_AMOUNT_GRID_SQL = CLEANED_LOANS_SQL + f"""
+, base AS (
+  SELECT bad_loan, CAST(installment AS DOUBLE) AS x, CAST(loan_amnt AS DOUBLE) AS y FROM cleaned
+  WHERE installment IS NOT NULL AND NOT isnan(installment) AND loan_amnt IS NOT NULL
+),
+b AS (SELECT min(x) AS xl, max(x) AS xh, min(y) AS yl, max(y) AS yh FROM base)
+SELECT bad_loan, {bin_sql("x", "xl", "xh", GRID_BINS)} AS installment_bin,
+       {bin_sql("y", "yl", "yh", GRID_BINS)} AS amount_bin, count(*) AS count
+FROM base, b GROUP BY ALL
+"""
+
+AMOUNT_HISTOGRAM_SQL = CLEANED_LOANS_SQL + f"""
+, base AS (SELECT bad_loan, CAST(loan_amnt AS DOUBLE) AS v FROM cleaned WHERE loan_amnt IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM base),
+binned AS (SELECT bad_loan, {bin_sql("v", "lo", "hi", HISTOGRAM_BINS)} AS bin, lo, hi FROM base, b),
+series AS (SELECT 'all' AS series, bin, lo, hi FROM binned UNION ALL SELECT bad_loan, bin, lo, hi FROM binned)
+SELECT series, bin, lo + (bin - 1) * ((hi - lo) / {float(HISTOGRAM_BINS)}) AS lower,
+       lo + bin * ((hi - lo) / {float(HISTOGRAM_BINS)}) AS upper, count(*) AS count
+FROM series GROUP BY series, bin, lo, hi
+"""
+
+INT_RATE_BOX_SQL = CLEANED_LOANS_SQL + ", rated AS (SELECT bad_loan, " + decimal_sql("trim(int_rate, '%')") + " AS int_rate_float FROM cleaned)\n" + box_sql("rated", "int_rate_float", ["bad_loan"]).replace("WITH v AS", ", v AS", 1)
+
+INSTALLMENT_BOX_SQL = CLEANED_LOANS_SQL + box_sql("cleaned", "installment", ["bad_loan"]).replace("WITH v AS", ", v AS", 1)
+
+AMOUNT_BOX_SQL = CLEANED_LOANS_SQL + box_sql("cleaned", "loan_amnt", ["home_ownership", "bad_loan"]).replace(
+    "WITH v AS", ", v AS", 1
+)
+
+
 def describe_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every numeric and text loan column."""
     raw = load_loans(spark, data_dir)

@@ -21,6 +21,7 @@ from tablewise.functions.text import (
     strip_tokens,
     strip_unit,
 )
+from tablewise.plans.sql_text import decimal_sql
 from tablewise.session import read_table
 
 LOANS_TABLE = "loan_applications"
@@ -44,6 +45,153 @@ EMP_LENGTH_TOKENS = ("years", "year", "+", "<")
 RAW_COLUMNS_REPLACED = ("revol_util", "dti", "dti_joint")
 
 
+# Columns of the raw loan table with their types, in table order (for the reference SQL).
+LOAN_TABLE_COLUMNS = (
+    ("id", "bigint"), ("term", "string"), ("home_ownership", "string"), ("installment", "double"),
+    ("grade", "string"), ("purpose", "string"), ("int_rate", "string"), ("addr_state", "string"),
+    ("loan_status", "string"), ("application_type", "string"), ("loan_amnt", "int"),
+    ("emp_length", "string"), ("annual_inc", "double"), ("dti", "double"), ("delinq_2yrs", "int"),
+    ("revol_bal", "int"), ("revol_util", "string"), ("total_acc", "int"), ("num_tl_90g_dpd_24m", "int"),
+    ("dti_joint", "double"), ("issue_d", "string"), ("zip_code", "string"), ("emp_title", "string"),
+    ("desc", "string"), ("funded_amnt", "int"), ("sub_grade", "string"),
+    ("verification_status", "string"), ("title", "string"), ("earliest_cr_line", "string"),
+    ("open_acc", "int"), ("pub_rec", "int"), ("inq_last_6mths", "int"),
+    ("mths_since_last_delinq", "int"), ("out_prncp", "double"), ("total_pymnt", "double"),
+    ("total_rec_int", "double"), ("last_pymnt_d", "string"), ("source_file", "string"),
+    ("landed_at", "timestamp"),
+)
+
+_BAD_LIST_SQL = ", ".join(f"'{s}'" for s in BAD_STATUSES)
+
+# The cleaned loans as SQL: the CTEs ``kept`` and ``cleaned`` that the loan reports read.
+CLEANED_LOANS_SQL = f"""
+WITH kept AS (
+  SELECT id, {", ".join(RAW_LOAN_COLUMNS)},
+         regexp_replace(term, 'months', '', 'g') AS term_cleaned,
+         regexp_extract(emp_length, '[0-9]+', 0) AS emplen_cleaned,
+         TRY_CAST(NULLIF(regexp_extract(revol_util, '[0-9]+', 0), '') AS DOUBLE) AS util
+  FROM loan_applications
+  WHERE loan_status IS NOT NULL
+),
+cleaned AS (
+  SELECT kept.* EXCLUDE (util),
+         CAST(COALESCE(util, (SELECT avg(util) FROM kept)) AS DOUBLE) AS revolutil_cleaned,
+         CAST((SELECT avg(util) FROM kept) AS DOUBLE) AS rev_avg,
+         COALESCE(dti, dti_joint) AS dti_cleaned,
+         CASE WHEN loan_status IN ({_BAD_LIST_SQL}) THEN 'yes' ELSE 'No' END AS bad_loan
+  FROM kept
+)
+"""
+
+CLEANED_LOANS_TABLE_SQL = CLEANED_LOANS_SQL + "SELECT * FROM cleaned"
+
+EXPOSURE_BY_GRADE_SQL = CLEANED_LOANS_SQL + """
+SELECT bad_loan, grade,
+       CAST(sum(CASE WHEN bad_loan = 'No' THEN CAST(revol_bal AS BIGINT)
+                     ELSE -10 * CAST(revol_bal AS BIGINT) END) AS BIGINT) AS sum_exposure
+FROM cleaned GROUP BY bad_loan, grade
+"""
+
+BAD_LOAN_COUNTS_SQL = CLEANED_LOANS_SQL + "SELECT bad_loan, count(*) AS count FROM cleaned GROUP BY bad_loan"
+
+BAD_LOANS_LIST_SQL = CLEANED_LOANS_SQL + """
+SELECT id, loan_status, grade, addr_state, loan_amnt, revol_bal FROM cleaned WHERE bad_loan = 'yes'
+"""
+
+DTI_OUTLIERS_SQL = CLEANED_LOANS_SQL + """
+SELECT id, application_type, dti, dti_joint, dti_cleaned FROM cleaned WHERE dti_cleaned > 100
+"""
+
+LOANS_IN_BAD_STATUSES_SQL = f"SELECT * FROM loan_applications WHERE loan_status IN ({_BAD_LIST_SQL})"
+
+LOANS_MISSING_DTI_SQL = "SELECT id, application_type, dti, dti_joint FROM loan_applications WHERE dti IS NULL"
+
+RENT_LOANS_SQL = CLEANED_LOANS_SQL + """
+SELECT loan_amnt, home_ownership, purpose FROM cleaned WHERE home_ownership = 'RENT'
+"""
+
+HOME_OWNERSHIP_VALUES_SQL = CLEANED_LOANS_SQL + "SELECT DISTINCT home_ownership FROM cleaned"
+
+PURPOSE_COUNTS_SQL = """
+SELECT purpose, count(*) AS count FROM loan_applications GROUP BY purpose
+ORDER BY count DESC, purpose ASC NULLS FIRST
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT loan_status, count(*) AS count FROM loan_applications GROUP BY loan_status
+ORDER BY count DESC, loan_status ASC NULLS FIRST
+"""
+
+GRADE_PURPOSE_COUNTS_SQL = CLEANED_LOANS_SQL + """
+SELECT grade, purpose, count(*) AS count FROM cleaned GROUP BY grade, purpose
+"""
+
+INCOME_REPORTS_BY_STATE_SQL = CLEANED_LOANS_SQL + """
+SELECT addr_state, count(annual_inc) AS count FROM cleaned GROUP BY addr_state
+"""
+
+BAD_LOANS_BY_STATE_SQL = CLEANED_LOANS_SQL + """
+SELECT addr_state, count(loan_amnt) AS count FROM cleaned WHERE bad_loan = 'yes' GROUP BY addr_state
+"""
+
+AMOUNT_BY_STATE_SQL = CLEANED_LOANS_SQL + """
+SELECT addr_state, CAST(sum(loan_amnt) AS BIGINT) AS total FROM cleaned GROUP BY addr_state
+"""
+
+AMOUNT_BY_GRADE_SQL = CLEANED_LOANS_SQL + """
+SELECT grade, CAST(sum(loan_amnt) AS BIGINT) AS tot_loan_amnt FROM cleaned GROUP BY grade
+"""
+
+AMOUNT_BY_GRADE_LABEL_SQL = CLEANED_LOANS_SQL + """
+SELECT grade, bad_loan, CAST(sum(loan_amnt) AS BIGINT) AS tot_loan_amnt FROM cleaned GROUP BY grade, bad_loan
+"""
+
+BAD_RATE_BY_GRADE_SQL = CLEANED_LOANS_SQL + """
+SELECT grade,
+       count(*) AS loans,
+       count(*) FILTER (WHERE bad_loan = 'yes') AS bad_loans,
+       count(*) FILTER (WHERE bad_loan = 'yes') / count(*) AS bad_rate,
+       CAST(sum(loan_amnt) AS BIGINT) AS amount,
+       CAST(COALESCE(sum(loan_amnt) FILTER (WHERE bad_loan = 'yes'), 0) AS BIGINT) AS bad_amount
+FROM cleaned GROUP BY grade
+"""
+
+ROW_COUNT_SQL = """
+SELECT count(*) AS rows, count(loan_status) AS rows_with_status, count(*) - count(loan_status) AS dropped
+FROM loan_applications
+"""
+
+PREVIEW_SQL = "SELECT * FROM loan_applications ORDER BY id, source_file, landed_at LIMIT 10"
+
+EMP_LENGTH_VALUES_SQL = """
+SELECT emp_length FROM (SELECT DISTINCT emp_length FROM loan_applications)
+ORDER BY emp_length ASC NULLS FIRST LIMIT 50
+"""
+
+EMP_LENGTH_STRIPPED_SQL = r"""
+SELECT id, emp_length, regexp_replace(emp_length, 'years|year|\+|<', '', 'g') AS emplength_cleaned
+FROM loan_applications
+"""
+
+REVOL_UTIL_HISTOGRAM_SQL = f"""
+SELECT CAST(ceil({decimal_sql("regexp_replace(revol_util, '%', '', 'g')")}) AS BIGINT) AS bucket, count(*) AS count
+FROM loan_applications GROUP BY 1
+"""
+
+REVOL_UTIL_MEAN_SQL = """
+SELECT avg(TRY_CAST(NULLIF(regexp_extract(revol_util, '[0-9]+', 0), '') AS DOUBLE)) AS avg_revolutil
+FROM loan_applications WHERE loan_status IS NOT NULL
+"""
+
+INT_RATE_PARSED_SQL = f"""
+SELECT int_rate, {decimal_sql("trim(int_rate, '%')", "FLOAT")} AS int_rate_float FROM loan_applications
+"""
+
+INT_RATE_BY_LABEL_SQL = CLEANED_LOANS_SQL + f"""
+SELECT bad_loan, {decimal_sql("trim(int_rate, '%')", "FLOAT")} AS int_rate_float FROM cleaned
+"""
+
+
 def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOANS_TABLE)
 

@@ -60,9 +60,9 @@ def read_csv_strict(spark: SparkSession, path: str, schema: StructType | None =
     try:
         df.select(df.columns[0]).write.format("noop").mode("overwrite").save()
     except Exception as err:  # the JVM error names the offending file
-        text = str(err)
-        if "CSV header does not conform" in text or "header" in text.lower():
-            raise HeaderMismatchError(text.splitlines()[0][:2000]) from None
+        lines = [line.strip() for line in str(err).splitlines() if "header does not conform" in line]
+        if lines:
+            raise HeaderMismatchError(lines[0][:2000]) from None
         raise
     return df
 

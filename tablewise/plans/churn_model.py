@@ -76,7 +76,7 @@ def score_customers(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def test_auc(scores: DataFrame, score: str = "probability") -> float:
+def roc_auc(scores: DataFrame, score: str = "probability") -> float:
     """ROC AUC of ``score`` for churn over scored rows that have a label."""
     labelled = scores.where(F.col(LABEL).isNotNull()).select(
         F.col(score).cast("double").alias("score"), F.when(F.col(LABEL) == CHURNED, 1.0).otherwise(0.0).alias("label")
@@ -100,7 +100,7 @@ def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = spark.read.parquet(f"{folder}/scores")
     baseline = test.select(LABEL, (-F.col("tenure")).alias("probability"))
     metrics = scores.agg(F.count(F.lit(1)).alias("test_rows")).withColumns(
-        {"auc": F.lit(test_auc(scores)), "tenure_auc": F.lit(test_auc(baseline))}
+        {"auc": F.lit(roc_auc(scores)), "tenure_auc": F.lit(roc_auc(baseline))}
     )
     metrics.write.mode("errorifexists").parquet(f"{folder}/metrics")
     return scores

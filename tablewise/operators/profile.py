@@ -208,35 +208,83 @@ def profile_histograms(df: DataFrame, bins: int = 10) -> DataFrame:
     return counted.select("column", "bin", lower.alias("lower"), upper.alias("upper"), "count")
 
 
+PAIR_MOMENTS_SCHEMA = (
+    "column_a string, column_b string, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
+    "xmin double, xmax double, ymin double, ymax double"
+)
+
+
+def _pair_moments(names: list[str], shifts: list[float]):
+    """Per Arrow batch, sums over the rows where both columns of a pair are present.
+
+    Values are shifted by their column minimum so that the co-moments
+    computed later from these sums keep their precision.  Minima and maxima
+    per pair let a side that is constant over the pair's rows give an exact
+    NULL instead of a rounding-noise correlation.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(names)
+    upper = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    shift = np.array(shifts, dtype="float64")
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shift
+            present = ~np.isnan(x)
+            x0 = np.where(present, x, 0.0)
+            m = present.astype("float64")
+            n = m.T @ m
+            sx = x0.T @ m
+            sxx = (x0 * x0).T @ m
+            sxy = x0.T @ x0
+            rows = []
+            for i, j in upper:
+                both = present[:, i] & present[:, j]
+                if not both.any():
+                    continue
+                xi, xj = x[both, i], x[both, j]
+                rows.append(
+                    (names[i], names[j], int(n[i, j]), sx[i, j], sx[j, i], sxx[i, j], sxx[j, i], sxy[i, j],
+                     xi.min(), xi.max(), xj.min(), xj.max())
+                )
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAIR_MOMENTS_SCHEMA.split(", ")])
+
+    return run
+
+
 def profile_correlations(df: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of numeric columns over rows where both are present.
 
     Pairs are (column_a, column_b) with column_a first in table order; ``n``
-    counts the rows used.  NULL when n < 2 or either side is constant.  Each
-    row is expanded to its pairs inside the scan and aggregated per pair with
-    numerically stable co-moments, one small buffer per pair.
+    counts the rows used.  NULL when n < 2 or either side is constant over
+    those rows.  Each task turns its Arrow batches into per-pair sums with
+    NumPy matrix products; Spark adds the sums per pair (a pairs-sized
+    shuffle), so the cost is one scan however many pairs there are.  The
+    column minima used as shifts are one row per column.
     """
     names = numeric_columns(df)
+    if len(names) < 2:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n bigint, correlation double")
+    values = df.select(*[F.when(_present(df, n), col(n).cast("double")).alias(n) for n in names])
+    low = values.agg(*[F.min(col(n)) for n in names]).collect()[0]
+    shifts = [0.0 if v is None else float(v) for v in low]
+    partial = values.mapInPandas(_pair_moments(names, shifts), PAIR_MOMENTS_SCHEMA)
+    sums = partial.groupBy("column_a", "column_b").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
+        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (F.col("n") >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    r = F.when(defined, cov / F.sqrt(var_x * var_y))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
-    if not pairs:
-        schema = "column_a string, column_b string, n bigint, correlation double"
-        return df.sparkSession.createDataFrame([], schema)
-
-    def present_value(n: str) -> Column:
-        return F.when(_present(df, n), col(n).cast("double"))
-
-    structs = [
-        F.struct(
-            F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-            present_value(a).alias("x"), present_value(b).alias("y"),
-        )
-        for a, b in pairs
-    ]
-    long = df.select(F.inline(F.array(*structs)))
-    x, y = F.col("x"), F.col("y")
-    return long.groupBy("column_a", "column_b").agg(
-        F.regr_count(y, x).alias("n"),
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("correlation"),
+    all_pairs = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    return F.broadcast(all_pairs).join(sums.select("column_a", "column_b", "n", r.alias("correlation")), ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"), "correlation"
     )
 
 

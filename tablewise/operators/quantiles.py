@@ -20,6 +20,7 @@ last bucket and ranks last.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -41,6 +42,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def count_below(edges: Column, v: Column, steps: int) -> Column:
+    """How many elements of the sorted array ``edges`` are below ``v``: a binary search of ``steps`` halvings.
+
+    ``steps`` must be at least log2 of the array size.  NaN is above every
+    number, so every edge is below it.
+    """
+    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+
+    def halve(acc: Column, _: Column) -> Column:
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+        left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        step = F.when(F.element_at(edges, mid + 1) < v, right).otherwise(left)
+        return F.when(acc["lo"] < acc["hi"], step).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -67,8 +86,10 @@ def exact_quantiles(
     finite = counts.where(~F.isnan(F.col("_v").cast("double")))
     edges_agg = F.percentile_approx("_v", cuts, 10 * buckets).alias("_edges")
 
+    steps = max(1, math.ceil(math.log2(buckets)))
+
     def bucket_of(edges: Column) -> Column:
-        return F.coalesce(F.size(F.filter(edges, lambda e: e < F.col("_v"))), F.lit(0))
+        return F.coalesce(count_below(edges, F.col("_v"), steps), F.lit(0))
 
     if by:
         edges = finite.groupBy(*by).agg(edges_agg)

@@ -167,18 +167,15 @@ def landed_before(listing: DataFrame, cutoff) -> DataFrame:
 def load_landing_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed loan file into a raw table exactly once, as files arrive.
 
-    The listing is replayed in arrival order (one arrival per landing
-    month), each arrival loading only files not yet recorded as done.
+    The listing is replayed in three arrivals (files landed by the first and
+    second thirds of the landing period, then all); each arrival loads only
+    the files not yet recorded as done.
     """
     listing = load_listing(spark, data_dir)
     lines = load_loans(spark, data_dir)
     folder = run_folder(spark, "load_landing_files_once")
-    arrivals = (
-        listing.groupBy(F.date_trunc("month", "modification_time"))
-        .agg(F.max("modification_time").alias("cutoff"))
-        .orderBy("cutoff")
-    )
-    months = [r["cutoff"] for r in arrivals.collect()]
+    cuts = listing.agg(F.percentile_approx("modification_time", [1 / 3, 2 / 3, 1.0]).alias("c")).collect()[0]["c"]
+    months = sorted(set(cuts))
     for cutoff in months:
         load_new_files(spark, landed_before(listing, cutoff), lines, f"{folder}/raw", f"{folder}/manifest")
     return read_loaded(spark, f"{folder}/raw", lines.columns)

@@ -123,22 +123,28 @@ def start_upsert(counts: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
     )
 
 
-def stream_clean_loans(spark: SparkSession, source: str, schema: StructType, folder: str) -> DataFrame:
+def stream_clean_loans(
+    spark: SparkSession, source: str, schema: StructType, folder: str, files_per_batch: int = 1
+) -> DataFrame:
     """Clean the lines landed in ``source`` into ``folder``/clean and read the table back."""
-    run_available(start_clean(read_loan_stream(spark, source, schema), f"{folder}/clean", f"{folder}/checkpoint"))
+    run_available(start_clean(read_loan_stream(spark, source, schema, files_per_batch), f"{folder}/clean", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/clean")
 
 
-def stream_bad_loans_by_state(spark: SparkSession, source: str, schema: StructType, folder: str) -> DataFrame:
+def stream_bad_loans_by_state(
+    spark: SparkSession, source: str, schema: StructType, folder: str, files_per_batch: int = 1
+) -> DataFrame:
     """Running loans and bad loans per state over the lines landed in ``source``."""
-    counts = state_counts(read_loan_stream(spark, source, schema))
+    counts = state_counts(read_loan_stream(spark, source, schema, files_per_batch))
     run_available(start_upsert(counts, f"{folder}/counts", f"{folder}/checkpoint"))
     return read_upsert_log(spark, f"{folder}/counts", ["addr_state"])
 
 
-def stream_rows_by_landing_day(spark: SparkSession, source: str, schema: StructType, folder: str) -> DataFrame:
+def stream_rows_by_landing_day(
+    spark: SparkSession, source: str, schema: StructType, folder: str, files_per_batch: int = 1
+) -> DataFrame:
     """Rows, files and bad loans per landing day over the lines landed in ``source``."""
-    counts = day_counts(read_loan_stream(spark, source, schema))
+    counts = day_counts(read_loan_stream(spark, source, schema, files_per_batch))
     run_available(start_upsert(counts, f"{folder}/days", f"{folder}/checkpoint"))
     table = read_upsert_log(spark, f"{folder}/days", ["day"])
     return table.select("day", "rows", F.size("_files").cast("long").alias("files"), "bad_loans")

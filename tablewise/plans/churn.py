@@ -115,6 +115,15 @@ SPLIT_COUNTS_SQL = f"SELECT {_PART_SQL} AS part, count(*) AS rows FROM churn_cus
 TRAIN_TEST_SPLIT_SQL = f"SELECT customerID, {_PART_SQL} AS part FROM churn_customers"
 
 
+CROSSTAB_SENIOR_INTERNET_SQL = """
+SELECT COALESCE(CAST(SeniorCitizen AS VARCHAR), 'null') AS SeniorCitizen_InternetService,
+  count(*) FILTER (WHERE InternetService = 'DSL') AS DSL,
+  count(*) FILTER (WHERE InternetService = 'Fiber optic') AS "Fiber optic",
+  count(*) FILTER (WHERE InternetService = 'No') AS No
+FROM churn_customers GROUP BY 1
+"""
+
+
 def load_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CHURN_TABLE)
 
@@ -195,6 +204,13 @@ def churn_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crosstab_senior_internet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contingency table of SeniorCitizen against InternetService."""
+    from tablewise.operators.stats import crosstab
+
+    return crosstab(load_churn(spark, data_dir), "SeniorCitizen", "InternetService")
+
+
 def frequent_churn_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact frequent values of the nine service columns at support 0.6."""
     return frequent_values(load_churn(spark, data_dir), SERVICE_COLUMNS, SERVICE_SUPPORT)

@@ -192,6 +192,11 @@ SELECT bad_loan, {decimal_sql("trim(int_rate, '%')", "FLOAT")} AS int_rate_float
 """
 
 
+GRADE_STATUS_COUNTS_SQL = CLEANED_LOANS_SQL + """
+SELECT grade, loan_status, count(loan_status) AS count FROM cleaned GROUP BY grade, loan_status
+"""
+
+
 def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOANS_TABLE)
 
@@ -335,6 +340,12 @@ def grade_purpose_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_loans(spark, data_dir).groupBy("grade", "purpose").agg(F.count(F.lit(1)).alias("count"))
 
 
+def grade_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned loans per (grade, status), counting the status itself (a NULL status counts 0)."""
+    cleaned = cleaned_loans(spark, data_dir)
+    return cleaned.groupBy("grade", "loan_status").agg(F.count("loan_status").alias("count"))
+
+
 def income_reports_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, cleaned loans that report an annual income."""
     return cleaned_loans(spark, data_dir).groupBy("addr_state").agg(F.count("annual_inc").alias("count"))

@@ -25,6 +25,8 @@ CASES = [
     (loans.purpose_counts_sorted, loans.PURPOSE_COUNTS_SQL, True),
     (loans.loan_status_counts, loans.STATUS_COUNTS_SQL, True),
     (loans.grade_purpose_counts, loans.GRADE_PURPOSE_COUNTS_SQL, False),
+    (loans.grade_status_counts, loans.GRADE_STATUS_COUNTS_SQL, False),
+    (churn.crosstab_senior_internet, churn.CROSSTAB_SENIOR_INTERNET_SQL, False),
     (loans.income_reports_by_state, loans.INCOME_REPORTS_BY_STATE_SQL, False),
     (loans.bad_loans_by_state, loans.BAD_LOANS_BY_STATE_SQL, False),
     (loans.loan_amount_by_state, loans.AMOUNT_BY_STATE_SQL, False),

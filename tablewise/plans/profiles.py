@@ -6,7 +6,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import profile as P
-from tablewise.plans.loans import load_loans
+from tablewise.plans.loans import LOAN_TABLE_COLUMNS, load_loans
+from tablewise.plans.sql_text import bin_sql, missing_sql
+
+_NUMERIC = [n for n, k in LOAN_TABLE_COLUMNS if k in ("bigint", "int", "double")]
+_KINDS = dict(LOAN_TABLE_COLUMNS)
+
+
+def _present_value_sql(name: str) -> str:
+    q = f'CAST("{name}" AS DOUBLE)'
+    return f"CASE WHEN NOT isnan({q}) THEN {q} END"
+
+
+_MISSING_SUM_SQL = " + ".join(f"count(*) FILTER (WHERE {missing_sql(n, k, False)})" for n, k in LOAN_TABLE_COLUMNS)
+
+PROFILE_OVERVIEW_SQL = f"""
+SELECT count(*) AS rows, CAST({len(LOAN_TABLE_COLUMNS)} AS INTEGER) AS columns, {_MISSING_SUM_SQL} AS missing_cells,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_applications)) AS duplicate_rows
+FROM loan_applications
+"""
+
+
+def _column_kind(kind: str) -> str:
+    return {"bigint": "numeric", "int": "numeric", "double": "numeric", "timestamp": "date"}.get(kind, "categorical")
+
+
+PROFILE_COLUMNS_SQL = "WITH c AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS name, '{k}' AS type, count(*) FILTER (WHERE {missing_sql(n, k, False)}) AS missing, "
+    f"count(DISTINCT CASE WHEN NOT {missing_sql(n, k, False)} THEN \"{n}\" END) AS \"distinct\", "
+    f"count(*) - count(*) FILTER (WHERE {missing_sql(n, k, False)}) AS present, '{_column_kind(k)}' AS kind "
+    f"FROM loan_applications"
+    for n, k in LOAN_TABLE_COLUMNS
+) + """
+)
+SELECT name, type, missing, "distinct",
+       CASE WHEN "distinct" <= 1 THEN 'constant' WHEN "distinct" = present THEN 'unique' ELSE kind END AS kind
+FROM c
+"""
+
+_LONG_NUMERIC_SQL = "\n  UNION ALL\n  ".join(
+    f"SELECT '{n}' AS \"column\", {_present_value_sql(n)} AS x FROM loan_applications" for n in _NUMERIC
+)
+
+_PERCENTILES_SQL = ",\n  ".join(
+    f"max(x) FILTER (WHERE rn = CAST(ceil({p} * n) AS BIGINT)) AS {name}"
+    for p, name in zip(P.NUMERIC_PROBABILITIES, P.NUMERIC_PERCENTILE_NAMES)
+)
+
+PROFILE_NUMERIC_SQL = f"""
+WITH v AS (
+  {_LONG_NUMERIC_SQL}
+),
+p AS (SELECT * FROM v WHERE x IS NOT NULL),
+m AS (SELECT "column", count(*) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max,
+             sum(x) AS sum, count(*) FILTER (WHERE x = 0) AS zeros FROM p GROUP BY "column"),
+c AS (SELECT p."column", avg(power(x - mean, 2)) AS m2, avg(power(x - mean, 3)) AS m3, avg(power(x - mean, 4)) AS m4
+      FROM p JOIN m USING ("column") GROUP BY p."column"),
+r AS (SELECT p."column", x, row_number() OVER (PARTITION BY p."column" ORDER BY x) AS rn, m.n
+      FROM p JOIN m USING ("column")),
+q AS (SELECT "column", {_PERCENTILES_SQL} FROM r GROUP BY "column")
+SELECT m."column", n, mean, stddev, min, max, sum, zeros, p05, p25, p50, p75, p95, p75 - p25 AS iqr,
+       CASE WHEN m2 = 0 THEN NULL ELSE m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN m2 = 0 THEN NULL ELSE m4 / (m2 * m2) - 3 END AS kurtosis
+FROM m JOIN c USING ("column") JOIN q USING ("column")
+"""
+
+PROFILE_HISTOGRAMS_SQL = f"""
+WITH v AS (
+  {_LONG_NUMERIC_SQL}
+),
+p AS (SELECT * FROM v WHERE x IS NOT NULL),
+b AS (SELECT "column", min(x) AS lo, max(x) AS hi FROM p GROUP BY "column")
+SELECT "column", bin, lo + (bin - 1) * ((hi - lo) / 10.0) AS lower, lo + bin * ((hi - lo) / 10.0) AS upper, count(*) AS count
+FROM (SELECT "column", {bin_sql("x", "lo", "hi", 10)} AS bin, lo, hi FROM p JOIN b USING ("column"))
+GROUP BY "column", bin, lo, hi
+"""
+
+PROFILE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count(y, x) AS n, "
+    f"regr_sxy(y, x) / NULLIF(sqrt(regr_sxx(y, x) * regr_syy(y, x)), 0) AS correlation "
+    f"FROM (SELECT {_present_value_sql(a)} AS x, {_present_value_sql(b)} AS y FROM loan_applications)"
+    for i, a in enumerate(_NUMERIC)
+    for b in _NUMERIC[i + 1 :]
+)
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:

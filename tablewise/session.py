@@ -27,8 +27,6 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="tablewise-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

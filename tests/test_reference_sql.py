@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_views, spark_rows, sql_rows
-from tablewise.plans import churn, ingest, loan_stats, loans
+from tablewise.plans import churn, ingest, loan_stats, loans, profiles
 
 CASES = [
     (loans.loan_exposure_by_grade, loans.EXPOSURE_BY_GRADE_SQL, False),
@@ -67,6 +67,11 @@ CASES = [
     (churn.tenure_charges_grid, churn.TENURE_CHARGES_GRID_SQL, False),
     (churn.churn_split_counts, churn.SPLIT_COUNTS_SQL, False),
     (churn.churn_train_test_split, churn.TRAIN_TEST_SPLIT_SQL, False),
+    (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL, False),
+    (profiles.profile_columns, profiles.PROFILE_COLUMNS_SQL, False),
+    (profiles.profile_numeric, profiles.PROFILE_NUMERIC_SQL, False),
+    (profiles.profile_histograms, profiles.PROFILE_HISTOGRAMS_SQL, False),
+    (profiles.profile_correlations, profiles.PROFILE_CORRELATIONS_SQL, False),
 ]
 
 # The reference crosstab SQL lists the grades A to G; the odd tables also have NULL grades,

@@ -48,7 +48,7 @@ def count_below(edges: Column, v: Column, steps: int) -> Column:
     ``steps`` must be at least log2 of the array size.  NaN is above every
     number, so every edge is below it.
     """
-    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+    start = F.struct(F.lit(0).alias("lo"), F.coalesce(F.size(edges), F.lit(0)).alias("hi"))
 
     def halve(acc: Column, _: Column) -> Column:
         mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
@@ -81,23 +81,20 @@ def exact_quantiles(
     values = df.select(*[col(k) for k in by], v.alias("_v")).where(F.col("_v").isNotNull())
     counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
-    # Bucket edges: approximate quantiles of each group's distinct values.
+    # Bucket edges: approximate quantiles of each group's distinct values.  They
+    # only balance the buckets, so a rank error of half a bucket is plenty.
     cuts = [i / buckets for i in range(1, buckets)]
     finite = counts.where(~F.isnan(F.col("_v").cast("double")))
-    edges_agg = F.percentile_approx("_v", cuts, 10 * buckets).alias("_edges")
-
+    edges_agg = F.percentile_approx("_v", cuts, 2 * buckets).alias("_edges")
     steps = max(1, math.ceil(math.log2(buckets)))
 
-    def bucket_of(edges: Column) -> Column:
-        return F.coalesce(count_below(edges, F.col("_v"), steps), F.lit(0))
-
     if by:
         edges = finite.groupBy(*by).agg(edges_agg)
-        bucketed = null_safe_join(counts, edges, by, "left").withColumn("_b", bucket_of(F.col("_edges")))
+        with_edges = null_safe_join(counts, edges, by, "left")
     else:
         with_edges = counts.withColumn("_edges", finite.agg(edges_agg).scalar())
-        bucketed = with_edges.withColumn("_b", bucket_of(F.col("_edges")))
-    bucketed = bucketed.select(*by, "_v", "_c", "_b")
+    bucket = count_below(F.col("_edges"), F.col("_v"), steps)
+    bucketed = with_edges.withColumn("_b", bucket).select(*by, "_v", "_c", "_b")
 
     # Starting rank of each bucket and the group size, on the small bucket table.
     per_bucket = bucketed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))

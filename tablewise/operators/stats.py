@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -123,7 +124,7 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], rel_err
     return sketch.select(F.inline(F.array(*structs)))
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, chunk: int = 8) -> DataFrame:
     """Count, mean, sample stddev, min and max of numeric and text columns, one row each.
 
     count is the non-NULL values.  mean and stddev are over values readable as
@@ -132,8 +133,15 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     two values; NaN in a numeric column makes them NaN).  Numeric columns
     report min_value and max_value (NaN above every number), text columns
     min_text and max_text in code-point order.  Other types are left out.
+
+    Columns are summarised ``chunk`` at a time, each chunk one aggregate that
+    reads only its own columns from a columnar source; a single aggregate of
+    hundreds of expressions would fall out of code generation.
     """
     names = list(columns) if columns is not None else df.columns
+    if len(names) > chunk:
+        parts = [describe_columns(df, names[i : i + chunk], chunk) for i in range(0, len(names), chunk)]
+        return reduce(DataFrame.unionByName, parts)
     aggs, specs = [], []
     for i, name in enumerate(names):
         dtype = df.schema[name].dataType

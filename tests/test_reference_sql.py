@@ -74,9 +74,11 @@ CASES = [
     (profiles.profile_correlations, profiles.PROFILE_CORRELATIONS_SQL, False),
 ]
 
-# The reference crosstab SQL lists the grades A to G; the odd tables also have NULL grades,
-# for which the job adds a 'null' column.
-FIXED_GRADE_COLUMNS = {loan_stats.crosstab_status_grade, loan_stats.crosstab_label_grade}
+# The reference crosstab SQL lists fixed value columns; the odd tables also have NULL values,
+# for which the job adds a "null" column.
+FIXED_GRADE_COLUMNS = {
+    loan_stats.crosstab_status_grade, loan_stats.crosstab_label_grade, churn.crosstab_senior_internet
+}
 
 
 @pytest.fixture(scope="module")

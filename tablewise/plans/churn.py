@@ -255,3 +255,20 @@ def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'churn_train_test_split')}/parts"
     assign_parts(load_churn(spark, data_dir)).write.partitionBy("part").mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select(KEY, "part")
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "churn_total_charges_parse",
+    "churn_label_counts",
+    "churn_by_tenure",
+    "missing_counts_churn",
+    "describe_churn_charges",
+    "churn_target_breakdown",
+    "churn_rate_by_feature",
+    "crosstab_senior_internet",
+    "frequent_churn_services",
+    "tenure_charges_grid",
+    "churn_split_counts",
+    "churn_train_test_split",
+)

@@ -104,3 +104,9 @@ def churn_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     metrics.write.mode("errorifexists").parquet(f"{folder}/metrics")
     return scores
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "churn_model_scores",
+)

@@ -190,30 +190,30 @@ def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, vers
     Ties in ``landed_at`` go to the greatest ``source_file``.  The merge is a
     max over (landed_at, source_file) per id, so it is idempotent and order
     free: merging the same or older rows again changes nothing.  The merged
-    table is written as a new version folder; the highest version is current.
+    table is written as a new version folder and then recorded in the
+    table's commit log; a version missing from the log (a stopped merge) is
+    never read.
     """
     current = current_version(spark, target_path)
     merged = updates if current is None else spark.read.parquet(current).unionByName(updates)
     latest = latest_per_key(merged, ["id"], [LANDED, SOURCE])
     out = f"{target_path}/v{version:06d}"
-    latest.write.mode("errorifexists").parquet(out)
+    latest.write.mode("overwrite").parquet(out)
+    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(out).alias("path"), F.current_timestamp().alias("at"))
+    commit.write.mode("append").parquet(f"{target_path}/_commits")
     return out
 
 
 def current_version(spark: SparkSession, target_path: str) -> str | None:
-    """The folder of the newest complete version, or None before the first merge."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+    """The folder of the newest committed version, or None before the first merge."""
+    try:
+        commits = spark.read.parquet(f"{target_path}/_commits")
+    except Exception as err:  # no commit log yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
         return None
-    versions = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    return f"{target_path}/{versions[-1]}" if versions else None
+    newest = commits.orderBy(F.desc("version")).select("path").limit(1).collect()
+    return newest[0]["path"] if newest else None
 
 
 def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,3 +315,16 @@ def export_clean_loans_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'export_clean_loans_json')}/landing"
     append_json_lines(cleaned, folder)
     return read_json_lines(spark, folder, cleaned.schema)
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "list_landing_files",
+    "duplicate_landing_files",
+    "load_landing_files_once",
+    "upsert_latest_loans",
+    "dedupe_loan_rows",
+    "validate_loan_rows",
+    "clean_loans_to_table",
+    "export_clean_loans_json",
+)

@@ -252,3 +252,27 @@ def installment_box_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_box_by_ownership_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of loan amount per home ownership and loan label."""
     return box_summary(cleaned_loans(spark, data_dir), "loan_amnt", ["home_ownership", "bad_loan"])
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "describe_loans",
+    "income_amount_covariance",
+    "income_amount_correlation",
+    "installment_amount_correlation",
+    "crosstab_status_grade",
+    "crosstab_label_grade",
+    "frequent_purpose_grade",
+    "frequent_items_approx",
+    "loan_amount_quantiles_approx",
+    "loan_amount_quantiles_exact",
+    "missing_counts_loans",
+    "loans_schema_report",
+    "approx_distinct_counts",
+    "query_loans_view",
+    "installment_amount_grid",
+    "loan_amount_histogram",
+    "int_rate_box_by_label",
+    "installment_box_by_label",
+    "amount_box_by_ownership_label",
+)

@@ -439,3 +439,34 @@ def int_rate_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric interest rate beside the loan label."""
     cleaned = cleaned_loans(spark, data_dir)
     return cleaned.select("bad_loan", parse_percent(F.col("int_rate"), "float").alias("int_rate_float"))
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "loan_exposure_by_grade",
+    "bad_loan_counts",
+    "bad_loans_list",
+    "dti_outliers",
+    "loans_in_bad_statuses",
+    "loans_missing_dti",
+    "loans_for_home_ownership",
+    "home_ownership_values",
+    "purpose_counts_sorted",
+    "loan_status_counts",
+    "grade_purpose_counts",
+    "grade_status_counts",
+    "income_reports_by_state",
+    "bad_loans_by_state",
+    "loan_amount_by_state",
+    "loan_amount_by_grade",
+    "loan_amount_by_grade_label",
+    "bad_loan_rate_by_grade",
+    "row_count_loans",
+    "preview_loans",
+    "emp_length_values",
+    "emp_length_stripped",
+    "revol_util_histogram",
+    "revol_util_mean",
+    "int_rate_parsed",
+    "int_rate_by_label",
+)

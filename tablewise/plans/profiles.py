@@ -124,3 +124,16 @@ def profile_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_loans_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loan profile as one long table of (section, column, metric, value)."""
     return P.profile_report(load_loans(spark, data_dir))
+
+
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "profile_overview",
+    "profile_columns",
+    "profile_numeric",
+    "profile_top_values",
+    "profile_histograms",
+    "profile_correlations",
+    "profile_warnings",
+    "profile_loans_report",
+)

@@ -1,8 +1,9 @@
 """Equal-width histograms and 2-D point grids: chart data reduced on Spark.
 
-Bounds come from scalar subqueries over the same input (Spark merges them
-into one aggregate); rows are then binned in place and counted with a
-map-side-combined aggregate, so only bins x groups rows are shuffled.
+Bounds come from one scalar subquery over the same input, projected once
+as a struct column (each separate reference to a subquery would run it
+again); rows are then binned in place and counted with a map-side-combined
+aggregate, so only bins x groups rows are shuffled.
 """
 
 from __future__ import annotations
@@ -50,15 +51,16 @@ def histogram(
     """
     v = col(column).cast("double")
     base = df.select(v.alias("_v"), *([series.alias("_s")] if series is not None else [])).where(present(F.col("_v")))
-    lo = base.agg(F.min("_v")).scalar()
-    hi = base.agg(F.max("_v")).scalar()
-    binned = base.withColumn("bin", equal_width_bin(F.col("_v"), lo, hi, bins))
+    bounds = base.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    with_bounds = base.withColumn("_bounds", bounds)
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
+    binned = with_bounds.withColumn("bin", equal_width_bin(F.col("_v"), lo, hi, bins))
     keys = ["bin"]
     if series is not None:
         labels = [F.col("_s")] + ([F.lit(all_label)] if all_label is not None else [])
         binned = binned.withColumn("series", F.explode(F.array(*labels)))
         keys = ["series", "bin"]
-    counted = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    counted = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.first("_bounds").alias("_bounds"))
     lower, upper = bin_bounds(F.col("bin"), lo, hi, bins)
     return counted.select(*keys, lower.alias("lower"), upper.alias("upper"), "count")
 
@@ -81,12 +83,14 @@ def grid_counts(
     base = df.select(*by, x.cast("double").alias("_x"), y.cast("double").alias("_y")).where(
         present(F.col("_x")) & present(F.col("_y"))
     )
-    x_lo, x_hi = base.agg(F.min("_x")).scalar(), base.agg(F.max("_x")).scalar()
-    y_lo, y_hi = base.agg(F.min("_y")).scalar(), base.agg(F.max("_y")).scalar()
+    bounds = base.agg(
+        F.struct(F.min("_x").alias("xl"), F.max("_x").alias("xh"), F.min("_y").alias("yl"), F.max("_y").alias("yh"))
+    ).scalar()
     keys = [c for c in base.columns if c not in ("_x", "_y")]
-    cells = base.select(
+    with_bounds = base.withColumn("_bounds", bounds)
+    cells = with_bounds.select(
         *keys,
-        equal_width_bin(F.col("_x"), x_lo, x_hi, bins).alias(x_name),
-        equal_width_bin(F.col("_y"), y_lo, y_hi, bins).alias(y_name),
+        equal_width_bin(F.col("_x"), F.col("_bounds.xl"), F.col("_bounds.xh"), bins).alias(x_name),
+        equal_width_bin(F.col("_y"), F.col("_bounds.yl"), F.col("_bounds.yh"), bins).alias(y_name),
     )
     return cells.groupBy(*keys, x_name, y_name).agg(F.count(F.lit(1)).alias("count"))

@@ -309,7 +309,8 @@ def profile_warnings(
             column.alias("column"), F.lit(name).alias("warning"), value.cast("double").alias("value"), detail.alias("detail")
         )
 
-    share_missing = F.col("missing") / rows
+    columns = columns.withColumn("_rows", rows)
+    share_missing = F.col("missing") / F.col("_rows")
     share_zero = F.col("zeros") / F.col("n")
     strong = F.abs(F.col("correlation")) > t["abs_correlation"]
     parts = [

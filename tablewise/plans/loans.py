@@ -241,15 +241,15 @@ def clean_loans(raw: DataFrame, drop_raw: bool = False) -> DataFrame:
             "revolutil_cleaned": leading_integer(F.col("revol_util")),
         }
     )
-    rev_avg = derived.agg(F.avg("revolutil_cleaned")).scalar()
-    cleaned = derived.withColumns(
+    rev_avg = derived.agg(F.avg("revolutil_cleaned").cast("double")).scalar()
+    filled = derived.withColumn("rev_avg", rev_avg)
+    cleaned = filled.withColumns(
         {
-            "revolutil_cleaned": F.coalesce(F.col("revolutil_cleaned"), rev_avg).cast("double"),
-            "rev_avg": rev_avg.cast("double"),
+            "revolutil_cleaned": F.coalesce(F.col("revolutil_cleaned"), F.col("rev_avg")).cast("double"),
             "dti_cleaned": dti_cleaned(),
             "bad_loan": bad_loan_label(),
         }
-    )
+    ).select(*derived.columns, "rev_avg", "dti_cleaned", "bad_loan")
     return cleaned.drop(*RAW_COLUMNS_REPLACED) if drop_raw else cleaned
 
 

@@ -72,13 +72,16 @@ def numeric_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
 
-def text_values(df: DataFrame) -> DataFrame:
-    """Long form (column, value as text) of every present cell; -0.0 is read as 0.0."""
+def text_values(df: DataFrame, same_zero: bool = False) -> DataFrame:
+    """Long form (column, value as text) of every present cell, in Spark's default text form.
+
+    With ``same_zero``, -0.0 is written as 0.0 so that equal numbers share one text.
+    """
 
     def as_text(name: str) -> Column:
         dtype = df.schema[name].dataType
         c = col(name)
-        if isinstance(dtype, FLOAT_TYPES):
+        if same_zero and isinstance(dtype, FLOAT_TYPES):
             c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
         return F.when(_present(df, name), c.cast("string"))
 
@@ -136,7 +139,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             for i, n in enumerate(df.columns)
         ],
     )
-    distinct = text_values(df).distinct().groupBy(F.col("column").alias("name")).agg(F.count(F.lit(1)).alias("distinct"))
+    distinct = text_values(df, same_zero=True).distinct().groupBy(F.col("column").alias("name")).agg(F.count(F.lit(1)).alias("distinct"))
     joined = base.join(F.broadcast(distinct), "name", "left").withColumn(
         "distinct", F.coalesce(F.col("distinct"), F.lit(0).cast("long"))
     )

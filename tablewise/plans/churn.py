@@ -232,10 +232,14 @@ def assign_parts(churn: DataFrame) -> DataFrame:
 def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn notebook's end result: rows in the training and test parts.
 
-    The export is read with blank fields as missing and audited for missing
-    values per column (the audit is returned by :func:`churn_split_audit`).
+    The export is read with blank fields as missing, audited for missing
+    values per column (the audit is written as a one-row table in the run
+    folder), split 70/30 by customer id with seed 24, and each part counted.
     """
+    from tablewise.session import run_folder
+
     churn = blank_as_null(load_churn(spark, data_dir))
+    missing_counts(churn).write.mode("errorifexists").parquet(f"{run_folder(spark, 'churn_split_counts')}/audit")
     return assign_parts(churn).groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
 
 

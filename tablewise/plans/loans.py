@@ -21,6 +21,7 @@ from tablewise.functions.text import (
     strip_tokens,
     strip_unit,
 )
+from tablewise.operators.impute import fill_with_mean
 from tablewise.plans.sql_text import decimal_sql
 from tablewise.session import read_table
 
@@ -241,15 +242,8 @@ def clean_loans(raw: DataFrame, drop_raw: bool = False) -> DataFrame:
             "revolutil_cleaned": leading_integer(F.col("revol_util")),
         }
     )
-    rev_avg = derived.agg(F.avg("revolutil_cleaned").cast("double")).scalar()
-    filled = derived.withColumn("rev_avg", rev_avg)
-    cleaned = filled.withColumns(
-        {
-            "revolutil_cleaned": F.coalesce(F.col("revolutil_cleaned"), F.col("rev_avg")).cast("double"),
-            "dti_cleaned": dti_cleaned(),
-            "bad_loan": bad_loan_label(),
-        }
-    ).select(*derived.columns, "rev_avg", "dti_cleaned", "bad_loan")
+    filled = fill_with_mean(derived, "revolutil_cleaned", mean_column="rev_avg")
+    cleaned = filled.withColumns({"dti_cleaned": dti_cleaned(), "bad_loan": bad_loan_label()})
     return cleaned.drop(*RAW_COLUMNS_REPLACED) if drop_raw else cleaned
 
 

@@ -123,3 +123,14 @@ def test_first_of_repeats_and_latest_per_key(spark):
     assert kept == {(1, "f3", 1), (1, "f4", 5), (2, "f1", 1)}
     latest = {r["id"]: (r["src"], r["t"]) for r in latest_per_key(df, ["id"], ["t", "src"]).collect()}
     assert latest == {1: ("f4", 5), 2: ("f1", 1)}
+
+
+def test_fill_with_mean(spark):
+    from tablewise.operators.impute import fill_with_mean
+
+    df = spark.createDataFrame([(10,), (None,), (20,)], "v int")
+    assert [r[0] for r in fill_with_mean(df, "v").collect()] == [10.0, 15.0, 20.0]
+    kept = fill_with_mean(df, "v", mean_column="m")
+    assert kept.columns == ["v", "m"] and {r["m"] for r in kept.collect()} == {15.0}
+    empty = spark.createDataFrame([(None,), (None,)], "v int")
+    assert [r[0] for r in fill_with_mean(empty, "v").collect()] == [None, None]

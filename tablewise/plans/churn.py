@@ -6,7 +6,7 @@ customers; :func:`prepare_churn` reads it as a number with blanks missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,9 +16,9 @@ from tablewise.operators.audit import missing_counts
 from tablewise.operators.binning import grid_counts
 from tablewise.operators.reshape import long_values
 from tablewise.operators.sampling import split_part
-from tablewise.operators.stats import describe_columns, frequent_values
+from tablewise.operators.stats import crosstab, describe_columns, frequent_values
 from tablewise.plans.sql_text import bin_sql, decimal_sql, describe_sql, frequent_sql, missing_counts_sql
-from tablewise.session import read_table
+from tablewise.session import read_table, run_folder
 
 CHURN_TABLE = "churn_customers"
 LABEL = "Churn"
@@ -138,7 +138,7 @@ def blank_as_null(df: DataFrame) -> DataFrame:
     )
 
 
-def total_charges_number() -> "F.Column":
+def total_charges_number() -> Column:
     """``TotalCharges`` text as a double; blank or unreadable text is NULL."""
     return parse_decimal(F.col("TotalCharges"), "double")
 
@@ -206,8 +206,6 @@ def churn_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_senior_internet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table of SeniorCitizen against InternetService."""
-    from tablewise.operators.stats import crosstab
-
     return crosstab(load_churn(spark, data_dir), "SeniorCitizen", "InternetService")
 
 
@@ -236,8 +234,6 @@ def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     values per column (the audit is written as a one-row table in the run
     folder), split 70/30 by customer id with seed 24, and each part counted.
     """
-    from tablewise.session import run_folder
-
     churn = blank_as_null(load_churn(spark, data_dir))
     missing_counts(churn).write.mode("errorifexists").parquet(f"{run_folder(spark, 'churn_split_counts')}/audit")
     return assign_parts(churn).groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
@@ -254,8 +250,6 @@ def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The parts are stored partitioned by ``part``; the assignment depends only
     on the customer id, so every run writes the same parts.
     """
-    from tablewise.session import run_folder
-
     folder = f"{run_folder(spark, 'churn_train_test_split')}/parts"
     assign_parts(load_churn(spark, data_dir)).write.partitionBy("part").mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select(KEY, "part")

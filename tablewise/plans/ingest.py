@@ -126,8 +126,8 @@ def load_new_files(
     """Append the lines of every taken, not yet loaded file to the raw table; return the file count.
 
     Restart-safe: each file's lines are written to their own partition of
-    the raw table with dynamic partition overwrite, and only then is the file
-    recorded in the manifest.  A run stopped between the two rewrites the
+    the raw table (``file_key``, the MD5 of the path) with dynamic partition
+    overwrite, and only then is the file recorded in the manifest.  A run stopped between the two rewrites the
     same partitions on restart, so no line is lost or doubled.
     """
     taken = files_to_load(listing)
@@ -143,11 +143,11 @@ def load_new_files(
     if n_files == 0:
         pending.unpersist()
         return 0
-    rows = _lines_of(lines, pending, n_files).withColumn("_file", F.md5(F.col(SOURCE)))
+    rows = _lines_of(lines, pending, n_files).withColumn("file_key", F.md5(F.col(SOURCE)))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_file")
+        .partitionBy("file_key")
         .parquet(raw_path)
     )
     pending.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(manifest_path)

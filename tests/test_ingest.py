@@ -52,8 +52,8 @@ def test_load_once_survives_a_stop_between_write_and_record(spark):
     first = all_files.where(F.col("modification_time") <= F.lit(T0 + dt.timedelta(days=1)))
     assert load_new_files(spark, first, data, f"{folder}/raw", f"{folder}/manifest") == 2
     # A stop after the rows were written but before the files were recorded: write again, record nothing.
-    rows = data.where(F.col("source_file") == "in/c.csv").withColumn("_file", F.md5("source_file"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_file").parquet(f"{folder}/raw")
+    rows = data.where(F.col("source_file") == "in/c.csv").withColumn("file_key", F.md5("source_file"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(f"{folder}/raw")
     assert load_new_files(spark, all_files, data, f"{folder}/raw", f"{folder}/manifest") == 1
     assert load_new_files(spark, all_files, data, f"{folder}/raw", f"{folder}/manifest") == 0
     got = sorted(tuple(r) for r in read_loaded(spark, f"{folder}/raw", data.columns).select("id", "source_file").collect())

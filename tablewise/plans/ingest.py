@@ -19,8 +19,9 @@ from tablewise.sources.tables import append_json_lines, read_json_lines, save_pa
 LANDING_TABLE = "landing_files"
 # Where a loan line came from and when that file landed.
 SOURCE, LANDED = "source_file", "landed_at"
-# Files listed per broadcast when choosing the lines of pending files.
-MAX_BROADCAST_FILES = 1_000_000
+# Most pending file paths broadcast when picking their lines (about 12 MB); beyond it the
+# semi-join shuffles.
+MAX_BROADCAST_FILES = 200_000
 
 
 class DataQualityError(RuntimeError):

@@ -229,8 +229,9 @@ def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     midpoint = listing.agg(F.percentile_approx("modification_time", 0.5)).collect()[0][0]
     steps = [landed_before(listing, midpoint), listing]
     for version, files in enumerate(steps, start=1):
-        taken = files_to_load(files)
-        merge_latest(spark, folder, lines.join(F.broadcast(taken.select(F.col("path").alias(SOURCE))), SOURCE, "left_semi"), version)
+        taken = files_to_load(files).select("path").cache()
+        merge_latest(spark, folder, _lines_of(lines, taken, taken.count()), version)
+        taken.unpersist()
     return spark.read.parquet(current_version(spark, folder)).select(*lines.columns)
 
 

@@ -273,9 +273,16 @@ def failed_checks(lines: DataFrame) -> DataFrame:
 
 
 def validate_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lines that fail a cleaning check, with the reason, to a quarantine table."""
+    """Write the clean loans and, beside them, the lines that fail a cleaning check with the reason.
+
+    The checks only report: the clean table is exactly the cleaning
+    pipeline's output (it drops lines without a status and nothing else).
+    Returns the quarantine table.
+    """
+    lines = load_loans(spark, data_dir)
     folder = run_folder(spark, "validate_loan_rows")
-    failed_checks(load_loans(spark, data_dir)).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    clean_loans(lines).write.mode("errorifexists").parquet(f"{folder}/clean")
+    failed_checks(lines).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 

@@ -93,13 +93,46 @@ def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _snapshots(path: str) -> str:
+    return f"{path}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    try:
+        found = spark.read.parquet(_snapshots(path)).agg(F.max("upto")).collect()[0][0]
+    except Exception as err:  # no snapshot yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+    return found
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an upsert log: per key, the row of the latest batch."""
+    """The current table of an upsert log: per key, the row of the latest batch.
+
+    When a snapshot exists, only it and the batches after it are read.
+    """
     log = spark.read.parquet(path)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(path)}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
+        log = log.where(F.col(BATCH_COLUMN) > upto).unionByName(snapshot)
     latest = latest_per_key(log, keys, [BATCH_COLUMN])
     return latest.drop(BATCH_COLUMN)
 
 
+def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Write the current table as a snapshot covering every batch so far; return that batch id.
+
+    Rewriting the same snapshot again is harmless, so a stopped compaction
+    can simply be rerun.
+    """
+    upto = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    current = read_upsert_log(spark, path, keys)
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()

@@ -41,3 +41,15 @@ def test_streams_resume_without_loss_or_doubles(spark):
     ]
     # Running again with nothing new changes nothing.
     assert S.stream_clean_loans(spark, source, schema, f"{root}/clean").count() == 6
+
+
+def test_upsert_log_snapshot(spark):
+    root = run_folder(spark, "test_snapshot")
+    log = f"{root}/log"
+    write = S.upsert_log_writer(log)
+    write(spark.createDataFrame([("CA", 1), ("NY", 2)], "k string, n int"), 0)
+    write(spark.createDataFrame([("CA", 5)], "k string, n int"), 1)
+    assert S.compact_upsert_log(spark, log, ["k"]) == 1
+    write(spark.createDataFrame([("NY", 7), ("TX", 1)], "k string, n int"), 2)
+    got = {tuple(r) for r in S.read_upsert_log(spark, log, ["k"]).collect()}
+    assert got == {("CA", 5), ("NY", 7), ("TX", 1)}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.dates import month_text_start, utc_date
 from tablewise.operators.dedupe import first_of_repeats, latest_per_key
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, clean_loans, dti_cleaned, load_loans
 from tablewise.session import read_table, run_folder, unique_name
@@ -89,6 +90,24 @@ WHERE COALESCE(dti, dti_joint) > 100
 """
 
 
+# Days after the end of its issue month beyond which a landed loan line counts as late.
+LATE_AFTER_DAYS = 60
+
+LANDING_LAG_SQL = f"""
+WITH l AS (
+  SELECT source_file, landed_at,
+         date_diff('day', last_day(CAST(try_strptime('01-' || issue_d, '%d-%b-%Y') AS DATE)),
+                   CAST(timezone('UTC', landed_at) AS DATE)) AS lag
+  FROM loan_applications
+)
+SELECT source_file, min(landed_at) AS landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE lag > {LATE_AFTER_DAYS}) AS late_lines,
+       count(*) FILTER (WHERE lag > {LATE_AFTER_DAYS}) / count(*) AS late_share,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY source_file
+"""
+
+
 def load_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING_TABLE)
 
@@ -106,6 +125,25 @@ def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_files(load_listing(spark, data_dir))
 
 
+def landing_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each landed file's lines arrived: lines landed more than 60 days after their issue month.
+
+    The lag of a line is the days from the last day of its issue month
+    (``issue_d``, ``Mon-YYYY``) to the UTC date its file landed; an
+    unreadable issue month gives no lag.  One row per landed file.
+    """
+    lines = load_loans(spark, data_dir)
+    lag = F.datediff(utc_date(F.col(LANDED)), F.last_day(month_text_start(F.col("issue_d"))))
+    late = F.count_if(lag > LATE_AFTER_DAYS)
+    return lines.groupBy(SOURCE).agg(
+        F.min(LANDED).alias("landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+        late.alias("late_lines"),
+        (late / F.count(F.lit(1))).alias("late_share"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 # ------------------------------------------------------------ load once
 
 
@@ -330,6 +368,7 @@ def export_clean_loans_json(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     "list_landing_files",
     "duplicate_landing_files",
+    "landing_lag_by_file",
     "load_landing_files_once",
     "upsert_latest_loans",
     "dedupe_loan_rows",

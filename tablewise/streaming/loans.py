@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablewise.functions.dates import utc_date
 from tablewise.functions.text import extract_digits, leading_integer, strip_unit
 from tablewise.operators.dedupe import latest_per_key
 from tablewise.plans.loans import BAD, bad_loan_label, dti_cleaned
@@ -63,18 +64,13 @@ def state_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def landing_day(ts) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def day_counts(lines: DataFrame) -> DataFrame:
     """Running rows, distinct files and bad loans per UTC landing day.
 
     The files of a day are kept as a set in the state (a handful per day), as
     distinct aggregates are not available on streams.
     """
-    return lines.groupBy(landing_day(F.col("landed_at")).alias("day")).agg(
+    return lines.groupBy(utc_date(F.col("landed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.collect_set("source_file").alias("_files"),
         F.count_if(bad_loan_label() == BAD).alias("bad_loans"),

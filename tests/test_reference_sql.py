@@ -15,6 +15,7 @@ CASES = [
     (ingest.dedupe_loan_rows, ingest.DEDUPE_SQL, False),
     (ingest.list_landing_files, ingest.LIST_LANDING_FILES_SQL, False),
     (ingest.duplicate_landing_files, ingest.DUPLICATE_LANDING_FILES_SQL, False),
+    (ingest.landing_lag_by_file, ingest.LANDING_LAG_SQL, False),
     (loans.bad_loan_counts, loans.BAD_LOAN_COUNTS_SQL, False),
     (loans.bad_loans_list, loans.BAD_LOANS_LIST_SQL, False),
     (loans.dti_outliers, loans.DTI_OUTLIERS_SQL, False),

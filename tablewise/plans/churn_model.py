@@ -77,8 +77,13 @@ def score_customers(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def roc_auc(scores: DataFrame, score: str = "probability") -> float:
-    """ROC AUC of ``score`` for churn over scored rows that have a label."""
-    labelled = scores.where(F.col(LABEL).isNotNull()).select(
+    """ROC AUC of ``score`` for churn over scored rows that have a label and a score.
+
+    A baseline score such as tenure can be NULL; such rows cannot be ranked
+    and are left out.
+    """
+    usable = F.col(LABEL).isNotNull() & F.col(score).isNotNull() & ~F.isnan(F.col(score).cast("double"))
+    labelled = scores.where(usable).select(
         F.col(score).cast("double").alias("score"), F.when(F.col(LABEL) == CHURNED, 1.0).otherwise(0.0).alias("label")
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")

@@ -14,3 +14,10 @@ def test_churn_model_quality_and_separation(spark, sf001):
     baseline = parts.where("part = 'test'").select("Churn", (-F.col("tenure")).alias("probability"))
     assert roc_auc(scores) >= roc_auc(baseline) - 0.01
     assert scores.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_roc_auc_skips_rows_without_a_score(spark):
+    # Made-up labels and scores for the test.
+    rows = [("Yes", 0.9), ("No", 0.1), ("Yes", None), ("No", 0.4), (None, 0.5), ("Yes", 0.3)]
+    df = spark.createDataFrame(rows, "Churn string, probability double")
+    assert abs(roc_auc(df) - 0.75) < 1e-9

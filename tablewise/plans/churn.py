@@ -228,7 +228,7 @@ def assign_parts(churn: DataFrame) -> DataFrame:
 
 
 def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn notebook's end result: rows in the training and test parts.
+    """Rows in the training and test parts of the churn export.
 
     The export is read with blank fields as missing, audited for missing
     values per column (the audit is written as a one-row table in the run

@@ -73,6 +73,7 @@ def test_is_missing_by_type(spark):
     assert [tuple(r) for r in got] == [(True, True, True), (True, True, False), (False, False, False), (False, False, True)]
 
 
+# Builds made-up loan rows for the test.
 def loan_rows(spark, rows):
     cols = ["id", "term", "home_ownership", "installment", "grade", "purpose", "int_rate", "addr_state",
             "loan_status", "application_type", "loan_amnt", "emp_length", "annual_inc", "dti", "delinq_2yrs",

@@ -19,6 +19,7 @@ def lines(spark, rows):
     return spark.createDataFrame(rows, "id bigint, loan_status string, source_file string, landed_at timestamp")
 
 
+# Made-up landing files and loan lines for the test.
 FILES = [
     ("in/a.csv", 10, T0, "h1"),
     ("in/_SUCCESS", 0, T0 + dt.timedelta(minutes=1), None),

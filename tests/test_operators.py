@@ -101,6 +101,7 @@ def test_histogram_edges(spark):
 
 
 def test_keyed_split_is_by_key_and_stable(spark):
+    # Made-up customer keys for the test.
     keys = [f"{i:04d}-KEY" for i in range(4000)]
     df = spark.createDataFrame([(k,) for k in keys + keys[:500]], "k string")
     a = {tuple(r) for r in keyed_split(df.repartition(7), "k", 0.7, 24).collect()}

@@ -10,6 +10,7 @@ from tablewise.sources.tables import append_json_lines, read_json_lines, save_pa
 
 
 def test_blank_token_makes_numbers(spark):
+    # Made-up export rows for the test.
     folder = f"{run_folder(spark, 'test_csv')}/export"
     df = spark.createDataFrame([("a", " ", 1), ("b", "12.5", 2)], "k string, total string, n int")
     write_csv(df, folder)

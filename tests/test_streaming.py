@@ -11,6 +11,7 @@ SCHEMA = (
 )
 
 
+# Made-up loan lines for the test.
 def batch(spark, file_name, day, statuses):
     ts = dt.datetime(2018, 1, day, 23, 30)
     rows = [(i, " 36 months", "3 years", "12.5%", 1.0, None, s, "CA" if i % 2 else "NY", file_name, ts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import profile as P
+from tablewise.plans.churn import load_churn
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, load_loans
 from tablewise.plans.sql_text import bin_sql, missing_sql
 
@@ -121,6 +122,11 @@ def profile_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_warnings(P.profile_columns(loans), P.profile_numeric(loans), P.profile_correlations(loans), rows)
 
 
+def profile_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole profile of the churn export as one long table of (section, column, metric, value)."""
+    return P.profile_report(load_churn(spark, data_dir))
+
+
 def profile_loans_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loan profile as one long table of (section, column, metric, value)."""
     return P.profile_report(load_loans(spark, data_dir))
@@ -136,4 +142,5 @@ JOBS = (
     "profile_correlations",
     "profile_warnings",
     "profile_loans_report",
+    "profile_churn_report",
 )

@@ -64,3 +64,10 @@ def test_columns_and_warnings(spark):
     assert ("k", "constant") in flagged
     overview = P.profile_overview(df).collect()[0]
     assert (overview["rows"], overview["columns"], overview["missing_cells"], overview["duplicate_rows"]) == (7, 4, 4, 0)
+
+
+def test_churn_report_has_every_section(spark, sf001):
+    from tablewise.plans.profiles import profile_churn_report
+
+    sections = {r[0] for r in profile_churn_report(spark, sf001).select("section").distinct().collect()}
+    assert sections == {"overview", "columns", "numeric", "top_values", "histograms", "correlations", "warnings"}

@@ -1,0 +1,19 @@
+"""Cutting the lineage of a DataFrame through the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablewise.session import shared_root
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the session's checkpoint folder.
+
+    The copy lies on storage that all executors share, so later steps survive
+    the loss of any executor.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

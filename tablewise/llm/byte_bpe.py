@@ -69,34 +69,34 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, content binary")
 
 
-def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
+def round_trip_digests(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
     """Encode, decode and digest every text: ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``.
 
-    Ids are digested as little-endian unsigned 32-bit numbers.  Works piece by piece, so
-    a text of any length needs little memory and no ids are stored.  A NULL text counts
-    as empty; repeated rows are each returned; other columns are ignored.
+    Ids are digested as little-endian unsigned 32-bit numbers, and returned as ``ids`` if
+    ``keep_ids``; without them, a text of any length needs little memory.  A NULL text
+    counts as empty; repeated rows are each returned; other columns are ignored.
     """
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][: 4 + keep_ids]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
 
     def digest(batches):
         encoding = load_encoding(ranks_path)
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
-                count, ids_sum, text_sum = 0, hashlib.sha256(), hashlib.sha256()
+                count, kept, ids_sum, text_sum = 0, [], hashlib.sha256(), hashlib.sha256()
                 for ids in encode_pieces(encoding, text or ""):
                     count += len(ids)
                     ids_sum.update(np.array(ids, "<u4").tobytes())
                     text_sum.update(encoding.decode_bytes(ids))
-                rows.append((count, ids_sum.hexdigest(), text_sum.hexdigest()))
-            counts, id_sums, text_sums = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_sums, pa.string()), pa.array(text_sums, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+                    if keep_ids:
+                        kept.extend(ids)
+                rows.append((count, ids_sum.hexdigest(), text_sum.hexdigest(), kept)[: 3 + keep_ids])
+            found = zip(*rows) if rows else [()] * (3 + keep_ids)
+            yield pa.record_batch([batch.column(0), *(pa.array(c, k) for c, k in zip(found, kinds))], names=names)
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema)
 
 
 def default_ranks() -> str:

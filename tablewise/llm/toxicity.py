@@ -59,21 +59,23 @@ class ToxicityModel:
 
 
 def fit_non_negative(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300, rate: float = 0.05, decay: float = 1e-4
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300, rate: float = 0.05, decay: float = 3e-3
 ) -> ToxicityModel:
     """Logistic weights that minimise the non-negative positive-unlabelled risk.
 
     Unlabelled text holds toxic documents too, a share ``prior`` of it.  Their part of
     the loss is taken off again with the confirmed ones; where that would make the clean
     text's risk negative, the step goes the other way, which stops overfitting.  Only
-    features of at least three, and one in 200, confirmed toxic documents that are ``LIFT`` times as common
-    there as in unlabelled text get a weight, so that a language or topic does not count.
+    features that are clearly more common in confirmed toxic documents than in unlabelled
+    text get a weight, so that a language or topic does not count: in at least three of
+    them and one in 200, and ``LIFT`` times as many as expected.
     """
     if not toxic or not unlabelled:
         return ToxicityModel({}, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
     counts = np.bincount(np.concatenate(toxic), minlength=FEATURES)
     common = np.bincount(np.concatenate(unlabelled), minlength=FEATURES) / len(unlabelled)
-    ids = np.flatnonzero((counts >= min(len(toxic), max(3, len(toxic) / 200))) & (counts / len(toxic) >= LIFT * common))
+    chance = common * len(toxic)
+    ids = np.flatnonzero((counts >= min(len(toxic), max(3, len(toxic) / 200))) & (counts >= LIFT * (chance + 0.5)))
 
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])

@@ -72,17 +72,19 @@ def fit_non_negative(
     """
     if not toxic or not unlabelled:
         return ToxicityModel({}, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
-    counts = np.bincount(np.concatenate(toxic), minlength=FEATURES)
-    common = np.bincount(np.concatenate(unlabelled), minlength=FEATURES) / len(unlabelled)
-    chance = common * len(toxic)
+    counts, others = np.zeros(FEATURES), np.zeros(FEATURES)
+    for total, rows in ((counts, toxic), (others, unlabelled)):
+        for row in rows:
+            total[row] += 1
+    chance = others * (len(toxic) / len(unlabelled))
     ids = np.flatnonzero((counts >= min(len(toxic), max(3, len(toxic) / 200))) & (counts >= LIFT * (chance + 0.5)))
 
+    place = np.full(FEATURES, -1, np.int32)
+    place[ids] = np.arange(len(ids))
+
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        flat = np.concatenate(rows)
-        column = np.searchsorted(ids, flat).clip(0, max(len(ids) - 1, 0))
-        same = ids[column] == flat if len(ids) else np.zeros(len(flat), bool)
-        return at[same], column[same]
+        columns = [own[own >= 0] for own in (place[row] for row in rows)]
+        return np.repeat(np.arange(len(rows)), [len(c) for c in columns]), np.concatenate(columns)
 
     data = {True: (*matrix(toxic), len(toxic)), False: (*matrix(unlabelled), len(unlabelled))}
     theta, mean, square = np.zeros(len(ids) + 1), 0.0, 0.0
@@ -110,7 +112,7 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3_000, unlabelled_rows: int = 9_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000, unlabelled_rows: int = 6_000) -> ToxicityModel:
     """Fit on about ``toxic_rows`` confirmed toxic and ``unlabelled_rows`` other documents, drawn by a hash of their id.
 
     Only documents that are not held out are drawn.  The share of toxic text is that of
@@ -131,10 +133,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3_000, un
 
     # The picked ids are bounded by the two row counts above.
     texts = docs.join(F.broadcast(picked), "doc_id").select("confirmed", "text")
-    sample = texts.mapInArrow(read, "confirmed boolean, features array<int>").toPandas()
-    own = [np.asarray(f, np.int32) for f in sample["features"]]
-    toxic = [f for f, c in zip(own, sample["confirmed"]) if c]
-    return fit_non_negative(toxic, [f for f, c in zip(own, sample["confirmed"]) if not c], (confirmed + 1) / (labelled + 2))
+    sample = texts.mapInArrow(read, "confirmed boolean, features array<int>").toArrow()
+    drawn: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for batch in sample.to_batches():
+        for kind, features in zip(batch.column(0).to_pylist(), batch.column(1)):
+            drawn[kind].append(features.values.to_numpy())
+    return fit_non_negative(drawn[True], drawn[False], (confirmed + 1) / (labelled + 2))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

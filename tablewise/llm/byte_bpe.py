@@ -22,6 +22,8 @@ from tablewise.session import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
+#: Rows whose ids are held at a time.
+BATCH_ROWS = 500
 
 
 @lru_cache(maxsize=2)
@@ -81,7 +83,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, keep_ids: bool = False)
 
     def digest(batches):
         encoding = load_encoding(ranks_path)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             rows = []
             for text in batch.column(1).to_pylist():
                 count, kept, ids_sum, text_sum = 0, [], hashlib.sha256(), hashlib.sha256()

@@ -81,7 +81,7 @@ def mix_sources(
     weights: dict[str, float] | None = None,
     temperature: float = 0.7,
     block_rows: int = 16,
-    bucket_rows: int = 20_000,
+    bucket_rows: int = 2_000,
     seed: int = 17,
 ) -> DataFrame:
     """``docs`` with ``mix_phase`` and ``mix_position``: reading by position mixes the sources to their weights.
@@ -107,6 +107,7 @@ def mix_sources(
     blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
     schema = "array<struct<name:string,first:long,last:long,start:long,slots:array<int>,period:int,phase:int>>"
     plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases(blocks, weight))), schema)))
+    plan = plan.select(F.struct("*").alias("_plan"))
 
     buckets = max(1, -(-max(sizes.values(), default=1) // bucket_rows))
     key = F.xxhash64(*(F.col(c) for c in docs.columns if c in ("doc_id", "source")), F.lit(seed))
@@ -121,12 +122,12 @@ def mix_sources(
     rows = rows.withColumn("_place", place).join(before, ["_name", "_bucket"])
     rows = rows.withColumn("_place", F.col("_place") + F.col("_before") - 1).withColumn("_block", F.expr(f"_place div {block_rows}"))
     # One row per source and phase: bounded by the square of the number of sources.
-    rows = rows.join(F.broadcast(plan), (F.col("_name") == F.col("name")) & F.col("_block").between(F.col("first"), F.col("last")))
-    done, each = F.col("_block") - F.col("first"), F.size("slots")
-    slot = F.col("start") + F.floor(done / each) * F.col("period") + F.get("slots", (done % each).cast("int"))
+    rows = rows.join(F.broadcast(plan), (F.col("_name") == F.col("_plan.name")) & F.col("_block").between(F.col("_plan.first"), F.col("_plan.last")))
+    done, each = F.col("_block") - F.col("_plan.first"), F.size("_plan.slots")
+    slot = F.col("_plan.start") + F.floor(done / each) * F.col("_plan.period") + F.get("_plan.slots", (done % each).cast("int"))
     return rows.select(
         *(F.col(c) for c in docs.columns),
-        F.col("phase").alias("mix_phase"),
+        F.col("_plan.phase").alias("mix_phase"),
         (slot * block_rows + F.col("_place") % block_rows).alias("mix_position"),
     )
 

@@ -132,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000, un
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["confirmed", "features"])
 
     # The picked ids are bounded by the two row counts above.
-    texts = docs.join(F.broadcast(picked), "doc_id").select("confirmed", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("confirmed", "text")
     sample = texts.mapInArrow(read, "confirmed boolean, features array<int>").toArrow()
     drawn: dict[bool, list[np.ndarray]] = {True: [], False: []}
     for batch in sample.to_batches():

@@ -211,48 +211,48 @@ def profile_histograms(df: DataFrame, bins: int = 10) -> DataFrame:
     return counted.select("column", "bin", lower.alias("lower"), upper.alias("upper"), "count")
 
 
-PAIR_MOMENTS_SCHEMA = (
-    "column_a string, column_b string, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
-    "xmin double, xmax double, ymin double, ymax double"
-)
+PAIR_MOMENTS_SCHEMA = "column_a string, column_b string, n bigint, mx double, my double, cxx double, cyy double, cxy double"
 
 
-def _pair_moments(names: list[str], shifts: list[float]):
-    """Per Arrow batch, sums over the rows where both columns of a pair are present.
+def _pair_moments(names: list[str]):
+    """Per task and pair of columns: the count, means and centred moments of the rows where both are present.
 
-    Values are shifted by their column minimum so that the co-moments
-    computed later from these sums keep their precision.  Minima and maxima
-    per pair let a side that is constant over the pair's rows give an exact
-    NULL instead of a rounding-noise correlation.
+    Each batch is centred on its own means and merged into the task's moments, so
+    neither a large offset nor an extreme value elsewhere costs precision.  A side
+    that is constant has a moment of exactly 0.
     """
     import numpy as np
     import pandas as pd
 
-    k = len(names)
-    upper = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    shift = np.array(shifts, dtype="float64")
+    upper = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
 
     def run(batches):
+        total = np.zeros((len(upper), 6))
         for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shift
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             present = ~np.isnan(x)
-            x0 = np.where(present, x, 0.0)
-            m = present.astype("float64")
-            n = m.T @ m
-            sx = x0.T @ m
-            sxx = (x0 * x0).T @ m
-            sxy = x0.T @ x0
-            rows = []
-            for i, j in upper:
+            for at, (i, j) in enumerate(upper):
                 both = present[:, i] & present[:, j]
-                if not both.any():
+                m = int(both.sum())
+                if not m:
                     continue
-                xi, xj = x[both, i], x[both, j]
-                rows.append(
-                    (names[i], names[j], int(n[i, j]), sx[i, j], sx[j, i], sxx[i, j], sxx[j, i], sxy[i, j],
-                     xi.min(), xi.max(), xj.min(), xj.max())
+                own = x[both][:, [i, j]]
+                # The mean of equal values can be off by a rounding; their first value is exact.
+                mean = own[0] + (own - own[0]).mean(axis=0)
+                a, b = (own - mean).T
+                n, mx, my, cxx, cyy, cxy = total[at]
+                dx, dy = (mean - (mx, my)) if n else (0.0, 0.0)
+                share, part = m / (n + m), n * m / (n + m)
+                total[at] = (
+                    n + m,
+                    (mx if n else mean[0]) + dx * share,
+                    (my if n else mean[1]) + dy * share,
+                    cxx + a @ a + dx * dx * part,
+                    cyy + b @ b + dy * dy * part,
+                    cxy + a @ b + dx * dy * part,
                 )
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAIR_MOMENTS_SCHEMA.split(", ")])
+        rows = [(names[i], names[j], int(t[0]), *t[1:]) for (i, j), t in zip(upper, total) if t[0]]
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAIR_MOMENTS_SCHEMA.split(", ")])
 
     return run
 
@@ -262,28 +262,31 @@ def profile_correlations(df: DataFrame) -> DataFrame:
 
     Pairs are (column_a, column_b) with column_a first in table order; ``n``
     counts the rows used.  NULL when n < 2 or either side is constant over
-    those rows.  Each task turns its Arrow batches into per-pair sums with
-    NumPy matrix products; Spark adds the sums per pair (a pairs-sized
-    shuffle), so the cost is one scan however many pairs there are.  The
-    column minima used as shifts are one row per column.
+    those rows.  Each task turns its rows into centred moments per pair; Spark
+    merges one row per task and pair, so the cost is one scan however many
+    pairs there are.
     """
     names = numeric_columns(df)
     if len(names) < 2:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, n bigint, correlation double")
     values = df.select(*[F.when(_present(df, n), col(n).cast("double")).alias(n) for n in names])
-    low = values.agg(*[F.min(col(n)) for n in names]).collect()[0]
-    shifts = [0.0 if v is None else float(v) for v in low]
-    partial = values.mapInPandas(_pair_moments(names, shifts), PAIR_MOMENTS_SCHEMA)
-    sums = partial.groupBy("column_a", "column_b").agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
-        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+    partial = values.mapInPandas(_pair_moments(names), PAIR_MOMENTS_SCHEMA)
+    pair = Window.partitionBy("column_a", "column_b")
+    # Distances from one task's mean keep their digits where the means are large.
+    dx, dy = F.col("mx") - F.first("mx").over(pair), F.col("my") - F.first("my").over(pair)
+    moved = partial.withColumns({"dx": dx, "dy": dy})
+    sums = moved.groupBy("column_a", "column_b").agg(
+        F.sum("n").alias("n"),
+        *[F.sum(c).alias(c) for c in ("cxx", "cyy", "cxy")],
+        *[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("dx", "dy")],
+        F.sum(F.col("n") * F.col("dx") * F.col("dx")).alias("dxx"),
+        F.sum(F.col("n") * F.col("dy") * F.col("dy")).alias("dyy"),
+        F.sum(F.col("n") * F.col("dx") * F.col("dy")).alias("dxy"),
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
-    defined = (F.col("n") >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
-    r = F.when(defined, cov / F.sqrt(var_x * var_y))
+    cov = F.col("cxy") + F.col("dxy") - F.col("dx") * F.col("dy") / F.col("n")
+    var_x = F.col("cxx") + F.col("dxx") - F.col("dx") * F.col("dx") / F.col("n")
+    var_y = F.col("cyy") + F.col("dyy") - F.col("dy") * F.col("dy") / F.col("n")
+    r = F.when((F.col("n") >= 2) & (var_x > 0) & (var_y > 0), cov / (F.sqrt(var_x) * F.sqrt(var_y)))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
     all_pairs = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
     return F.broadcast(all_pairs).join(sums.select("column_a", "column_b", "n", r.alias("correlation")), ["column_a", "column_b"], "left").select(

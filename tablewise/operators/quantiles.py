@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 from tablewise.functions.columns import col
 
 
+# Tasks over which the values of one group are spread.
+SALTS = 64
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group like any other)."""
     if not keys:
@@ -89,8 +93,10 @@ def exact_quantiles(
     steps = max(1, math.ceil(math.log2(buckets)))
 
     if by:
-        edges = finite.groupBy(*by).agg(edges_agg)
-        with_edges = null_safe_join(counts, edges, by, "left")
+        # A group may hold most of the values: each copy of its edges serves the values of one salt.
+        edges = finite.groupBy(*by).agg(edges_agg).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = counts.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(SALTS)).cast("int"))
+        with_edges = null_safe_join(salted, edges, [*by, "_salt"], "left")
     else:
         with_edges = counts.withColumn("_edges", finite.agg(edges_agg).scalar())
     bucket = count_below(F.col("_edges"), F.col("_v"), steps)

@@ -55,30 +55,48 @@ def correlation(df: DataFrame, a: str, b: str, nulls: str = "zero") -> DataFrame
     return df.agg(pearson(x, y).alias("correlation"))
 
 
-def crosstab(
-    df: DataFrame,
-    row: str,
-    column: str,
-    values: Sequence | None = None,
-    max_columns: int = 10_000,
-) -> DataFrame:
+def crosstab(df: DataFrame, row: str, column: str, values: Sequence | None = None) -> DataFrame:
     """Contingency table: one row per value of ``row``, one bigint column per value of ``column``.
 
     The first column is ``<row>_<column>`` holding the row value as text, NULL
     shown as ``null``; the cell columns are named by the value (NULL as
-    ``null``) in name order, and absent pairs hold 0.  The distinct values of
-    ``column`` become the output schema, so they are fetched first (bounded
-    by ``max_columns``) unless ``values`` is given.
+    ``null``, with underscores added where the text ``null`` occurs too) in name
+    order, and absent pairs hold 0.  The distinct values of ``column`` become the
+    output schema, so they are fetched first unless ``values`` is given.  For a
+    column of many values use :func:`crosstab_long`, which fetches nothing.
     """
     if values is None:
-        found = df.select(col(column)).distinct().limit(max_columns + 1).collect()
-        if len(found) > max_columns:
-            raise ValueError(f"{column} has more than {max_columns} distinct values")
-        values = [r[0] for r in found]
-    named = sorted(((("null" if v is None else str(v)), v) for v in values), key=lambda p: p[0])
-    label = F.coalesce(col(row).cast("string"), F.lit("null")).alias(f"{row}_{column}")
+        values = [r[0] for r in df.select(col(column)).distinct().collect()]
+    missing = "null"
+    while missing in {str(v) for v in values if v is not None}:
+        missing += "_"
+    named = sorted(((missing if v is None else str(v), v) for v in values), key=lambda p: p[0])
     cells = [F.count_if(col(column).eqNullSafe(F.lit(v))).alias(name) for name, v in named]
-    return df.groupBy(label).agg(*cells)
+    label = F.coalesce(F.col("_row").cast("string"), F.lit("null")).alias(f"{row}_{column}")
+    counted = df.groupBy(col(row).alias("_row")).agg(*cells)
+    return counted.select(label, *[col(name) for name, _ in named])
+
+
+def crosstab_long(df: DataFrame, columns: Sequence[str], by: str, names: tuple[str, str] = ("column", "value")) -> DataFrame:
+    """Contingency tables of several columns against ``by``, one row per cell.
+
+    Returns the column's name, its value as text, the value of ``by`` and ``count``.
+    Each value of a column is paired with each value of ``by``, a pair without rows
+    having count 0.  NULL is a value and stays NULL.  One scan; no value reaches the driver.
+    """
+    name, value = names
+    one = F.struct(F.lit(1).alias("_"), col(by).alias("by"))
+    pairs = df.select(
+        one.alias("_by"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias(name), col(c).cast("string").alias(value)) for c in columns])),
+    )
+    counts = pairs.groupBy(name, value, "_by").agg(F.count(F.lit(1)).alias("count"))
+    # Per column, the counts of each value by label, filled up with the labels the column lacks.
+    labels = counts.groupBy(name).agg(F.collect_set("_by").alias("_labels"))
+    rows = counts.groupBy(name, value).agg(F.collect_list(F.struct("_by", "count")).alias("_cells"))
+    filled = rows.join(labels, name).select(name, value, "_cells", F.explode("_labels").alias("_by"))
+    own = F.filter("_cells", lambda cell: cell["_by"] == F.col("_by"))
+    return filled.select(name, value, F.col("_by.by").alias(by), F.coalesce(F.get(own, F.lit(0))["count"], F.lit(0)).alias("count"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
@@ -139,19 +157,29 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None, chunk:
     hundreds of expressions would fall out of code generation.
     """
     names = list(columns) if columns is not None else df.columns
-    if len(names) > chunk:
-        parts = [describe_columns(df, names[i : i + chunk], chunk) for i in range(0, len(names), chunk)]
-        return reduce(DataFrame.unionByName, parts)
+    names = [n for n in names if isinstance(df.schema[n].dataType, (NumericType, StringType))]
+    if not names:
+        return df.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
+    parts = [_describe(df, names[i : i + chunk]) for i in range(0, len(names), chunk)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+SUMMARY_SCHEMA = (
+    "column string, count bigint, mean double, stddev double, "
+    "min_value double, max_value double, min_text string, max_text string"
+)
+
+
+def _describe(df: DataFrame, names: list[str]) -> DataFrame:
+    """The summary of some numeric and text columns, by one aggregate."""
     aggs, specs = [], []
     for i, name in enumerate(names):
         dtype = df.schema[name].dataType
         c = col(name)
         if isinstance(dtype, NumericType):
             number, is_text = c.cast("double"), False
-        elif isinstance(dtype, StringType):
-            number, is_text = parse_decimal(c), True
         else:
-            continue
+            number, is_text = parse_decimal(c), True
         aggs += [
             F.count(c).alias(f"n{i}"),
             F.avg(number).alias(f"m{i}"),

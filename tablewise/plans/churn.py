@@ -16,7 +16,7 @@ from tablewise.operators.audit import missing_counts
 from tablewise.operators.binning import grid_counts
 from tablewise.operators.reshape import long_values
 from tablewise.operators.sampling import split_part
-from tablewise.operators.stats import crosstab, describe_columns, frequent_values
+from tablewise.operators.stats import crosstab, crosstab_long, describe_columns, frequent_values
 from tablewise.plans.sql_text import bin_sql, decimal_sql, describe_sql, frequent_sql, missing_counts_sql
 from tablewise.session import read_table, run_folder
 
@@ -204,6 +204,11 @@ def churn_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_crosstab_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per value of each service column and churn label, as one long table."""
+    return crosstab_long(load_churn(spark, data_dir), SERVICE_COLUMNS, "Churn", names=("service", "value"))
+
+
 def crosstab_senior_internet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table of SeniorCitizen against InternetService."""
     return crosstab(load_churn(spark, data_dir), "SeniorCitizen", "InternetService")
@@ -264,6 +269,7 @@ JOBS = (
     "describe_churn_charges",
     "churn_target_breakdown",
     "churn_rate_by_feature",
+    "churn_crosstab_grid",
     "crosstab_senior_internet",
     "frequent_churn_services",
     "tenure_charges_grid",

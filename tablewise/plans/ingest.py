@@ -7,6 +7,7 @@ under a new name), and a later file can restate a loan with a newer status.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +16,11 @@ from tablewise.operators.dedupe import first_of_repeats, latest_per_key
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, clean_loans, dti_cleaned, load_loans
 from tablewise.session import read_table, run_folder, unique_name
 from tablewise.sources.landing import data_files, duplicate_files, files_to_load
-from tablewise.sources.tables import append_json_lines, read_json_lines, save_parquet_table
+from tablewise.sources.tables import append_json_lines, read_json_lines
 
 LANDING_TABLE = "landing_files"
 # Where a loan line came from and when that file landed.
 SOURCE, LANDED = "source_file", "landed_at"
-# Most pending file paths broadcast when picking their lines (about 12 MB); beyond it the
-# semi-join shuffles.
-MAX_BROADCAST_FILES = 200_000
 
 
 class DataQualityError(RuntimeError):
@@ -147,60 +145,60 @@ def landing_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ load once
 
 
-def _lines_of(lines: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines whose source file is in ``files`` (a semi-join on the file path)."""
-    paths = files.select(F.col("path").alias(SOURCE))
-    if n_files <= MAX_BROADCAST_FILES:
-        paths = F.broadcast(paths)
-    return lines.join(paths, SOURCE, "left_semi")
-
-
-def load_new_files(
-    spark: SparkSession,
-    listing: DataFrame,
-    lines: DataFrame,
-    raw_path: str,
-    manifest_path: str,
-) -> int:
-    """Append the lines of every taken, not yet loaded file to the raw table; return the file count.
+    return lines.join(files.select(F.col("path").alias(SOURCE)), SOURCE, "left_semi")
 
-    Restart-safe: each file's lines are written to their own partition of
-    the raw table (``file_key``, the MD5 of the path) with dynamic partition
-    overwrite, and only then is the file recorded in the manifest.  A run stopped between the two rewrites the
-    same partitions on restart, so no line is lost or doubled.
-    """
-    taken = files_to_load(listing)
+
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log table, empty as long as nothing has been written to it."""
     try:
-        done = spark.read.parquet(manifest_path).select("path")
-        pending = taken.join(done, "path", "left_anti")
-    except Exception as err:  # no manifest yet: nothing loaded
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        pending = taken
-    pending = pending.select("path", "modification_time").cache()
-    n_files = pending.count()
-    if n_files == 0:
-        pending.unpersist()
-        return 0
-    rows = _lines_of(lines, pending, n_files).withColumn("file_key", F.md5(F.col(SOURCE)))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_key")
-        .parquet(raw_path)
-    )
-    pending.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(manifest_path)
-    pending.unpersist()
-    return n_files
+        return spark.createDataFrame([], schema)
+
+
+PLANNED_SCHEMA, LOADED_SCHEMA = "batch int, path string", "batch int, folder string"
+
+
+def load_new_files(spark: SparkSession, listing: DataFrame, lines: DataFrame, raw_path: str, manifest_path: str) -> int:
+    """Append the lines of every taken, not yet loaded file to the raw table; return the file count.
+
+    All new files form one batch.  Its list of files is recorded first, then its lines are
+    written to a new folder, then the folder is recorded.  A run stopped in between loads the
+    same batch again on restart; lines in a folder that was never recorded are not read.
+    """
+    planned = _read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA)
+    loaded = _read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA)
+    last = planned.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    new = files_to_load(listing).select("path").join(planned, "path", "left_anti")
+    new.select(F.lit(last + 1).alias("batch"), "path").write.mode("append").parquet(f"{manifest_path}/planned")
+    waiting = _read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA).join(loaded, "batch", "left_anti")
+    sizes = {r["batch"]: r["count"] for r in waiting.groupBy("batch").count().collect()}
+    for batch in sorted(sizes):
+        folder = f"{raw_path}/{unique_name('batch')}"
+        _lines_of(lines, waiting.where(F.col("batch") == batch)).write.parquet(folder)
+        done = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(folder).alias("folder"))
+        done.write.mode("append").parquet(f"{manifest_path}/loaded")
+    return sum(sizes.values())
+
+
+def read_loaded(spark: SparkSession, manifest_path: str, lines: DataFrame) -> DataFrame:
+    """The rows loaded by :func:`load_new_files`, in the columns of ``lines``."""
+    folders = [r["folder"] for r in _read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA).select("folder").collect()]
+    return spark.read.schema(lines.schema).parquet(*folders) if folders else lines.where("false")
 
 
-def read_loaded(spark: SparkSession, raw_path: str, columns: list[str]) -> DataFrame:
-    """The raw table written by :func:`load_new_files`, columns in table order."""
-    return spark.read.parquet(raw_path).select(*columns)
+def landed_before(listing: DataFrame, micros: int) -> DataFrame:
+    """Files that landed by an instant, given in microseconds since 1970 so that no time zone matters."""
+    return listing.where(F.unix_micros("modification_time") <= micros)
 
 
-def landed_before(listing: DataFrame, cutoff) -> DataFrame:
-    return listing.where(F.col("modification_time") <= F.lit(cutoff))
+def landing_instants(listing: DataFrame, shares: list[float]) -> list[int]:
+    """The instants by which about these shares of the files had landed, in microseconds since 1970."""
+    return listing.agg(F.percentile_approx(F.unix_micros("modification_time"), shares)).first()[0] or []
 
 
 def load_landing_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,16 +206,14 @@ def load_landing_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The listing is replayed in three arrivals (files landed by the first and
     second thirds of the landing period, then all); each arrival loads only
-    the files not yet recorded as done.
+    the files not yet recorded.
     """
     listing = load_listing(spark, data_dir)
     lines = load_loans(spark, data_dir)
     folder = run_folder(spark, "load_landing_files_once")
-    cuts = listing.agg(F.percentile_approx("modification_time", [1 / 3, 2 / 3, 1.0]).alias("c")).collect()[0]["c"]
-    months = sorted(set(cuts))
-    for cutoff in months:
-        load_new_files(spark, landed_before(listing, cutoff), lines, f"{folder}/raw", f"{folder}/manifest")
-    return read_loaded(spark, f"{folder}/raw", lines.columns)
+    for files in [*(landed_before(listing, at) for at in landing_instants(listing, [1 / 3, 2 / 3])), listing]:
+        load_new_files(spark, files, lines, f"{folder}/raw", f"{folder}/manifest")
+    return read_loaded(spark, f"{folder}/manifest", lines)
 
 
 # ------------------------------------------------------------ latest version per loan
@@ -236,8 +232,8 @@ def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, vers
     current = current_version(spark, target_path)
     merged = updates if current is None else spark.read.parquet(current).unionByName(updates)
     latest = latest_per_key(merged, ["id"], [LANDED, SOURCE])
-    out = f"{target_path}/v{version:06d}"
-    latest.write.mode("overwrite").parquet(out)
+    out = f"{target_path}/{unique_name(f'v{version:06d}')}"
+    latest.write.parquet(out)
     commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(out).alias("path"), F.current_timestamp().alias("at"))
     commit.write.mode("append").parquet(f"{target_path}/_commits")
     return out
@@ -251,7 +247,7 @@ def current_version(spark: SparkSession, target_path: str) -> str | None:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return None
-    newest = commits.orderBy(F.desc("version")).select("path").limit(1).collect()
+    newest = commits.orderBy(F.desc("version"), F.desc("at")).select("path").limit(1).collect()
     return newest[0]["path"] if newest else None
 
 
@@ -264,12 +260,11 @@ def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = load_listing(spark, data_dir)
     lines = load_loans(spark, data_dir)
     folder = run_folder(spark, "upsert_latest_loans")
-    midpoint = listing.agg(F.percentile_approx("modification_time", 0.5)).collect()[0][0]
-    steps = [landed_before(listing, midpoint), listing]
-    for version, files in enumerate(steps, start=1):
-        taken = files_to_load(files).select("path").cache()
-        merge_latest(spark, folder, _lines_of(lines, taken, taken.count()), version)
-        taken.unpersist()
+    taken = files_to_load(listing).select("path", "modification_time")
+    for version, half in enumerate(landing_instants(listing, [0.5]), start=1):
+        early = F.unix_micros("modification_time") <= half
+        merge_latest(spark, folder, _lines_of(lines, taken.where(early)), 2 * version - 1)
+        merge_latest(spark, folder, _lines_of(lines, taken.where(~early)), 2 * version)
     return spark.read.parquet(current_version(spark, folder)).select(*lines.columns)
 
 
@@ -351,9 +346,9 @@ def clean_loans_to_table(spark: SparkSession, data_dir: str, name: str | None =
     raw = load_loans(spark, data_dir)
     name = name or unique_name("loans_clean")
     folder = run_folder(spark, "clean_loans_to_table")
-    table = save_parquet_table(clean_loans(raw), name, f"{folder}/{name}")
-    check_cleaned(raw, table)
-    return table
+    clean_loans(raw).write.parquet(f"{folder}/{name}")
+    check_cleaned(raw, spark.read.parquet(f"{folder}/{name}"))
+    return spark.catalog.createTable(name, path=f"{folder}/{name}", source="parquet")
 
 
 def export_clean_loans_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 Jobs that write (tables, exports, quarantines, stream sinks and checkpoints)
 write below the shared folder the cluster names in ``spark.checkpoint.dir``,
-never to a machine-local temporary folder.  Only when that setting is absent,
-as in a local test session, is a fresh local folder set.
+never to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -20,13 +18,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 
-    When the setting is absent (a local session), a fresh local folder is
-    created and set, so later calls in the same session agree on it.
+    A session without it gets an error: a folder of the driver's own machine would
+    be out of the executors' reach.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tablewise-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share when you start the session")
     return root.rstrip("/")
 
 

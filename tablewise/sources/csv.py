@@ -7,6 +7,7 @@ large folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,14 +23,15 @@ def read_csv(
     schema: StructType | None = None,
     null_value: str | None = None,
     nan_value: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     enforce_schema: bool = True,
 ) -> DataFrame:
     """Read a CSV file or a folder of them with a header line.
 
     Without ``schema`` the types are inferred from the data.  ``null_value``
     is the text read as NULL (an empty unquoted field is always NULL);
-    ``nan_value`` the text read as NaN.  Quoted fields may span lines.
+    ``nan_value`` the text read as NaN.  ``multiline=True`` lets quoted fields span lines, at the
+    price of one task per file.
     With ``enforce_schema=False`` each file's header is checked against the
     schema instead of being skipped by position.
     """
@@ -46,25 +48,27 @@ def read_csv(
     return reader.csv(path)
 
 
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file of a folder: ``(file, header)``, without quotes around names."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
+    ).withColumn("line", F.monotonically_increasing_id())
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return first.withColumn("header", F.regexp_replace("header", '["\\r\ufeff]', ""))
+
+
 def read_csv_strict(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
     """Read a folder of CSV files, refusing one whose header differs from the others.
 
     Spark's default merges files by column position, so a file listing the
-    same columns in another order would silently shift values.  Here the
-    schema (inferred unless given) is enforced against every file's header,
-    and the check runs now: a mismatch raises :class:`HeaderMismatchError`.
+    same columns in another order would silently shift values.  Here the whole
+    header lines of all files are compared now, as text: where they differ,
+    :class:`HeaderMismatchError` names a file of each of two kinds.
     """
-    if schema is None:
-        schema = read_csv(spark, path, **options).schema
-    df = read_csv(spark, path, schema=schema, enforce_schema=False, **options)
-    try:
-        df.select(df.columns[0]).write.format("noop").mode("overwrite").save()
-    except Exception as err:  # the JVM error names the offending file
-        lines = [line.strip() for line in str(err).splitlines() if "header does not conform" in line]
-        if lines:
-            raise HeaderMismatchError(lines[0][:2000]) from None
-        raise
-    return df
+    kinds = header_lines(spark, path).groupBy("header").agg(F.min("file").alias("file")).orderBy("file").take(2)
+    if len(kinds) > 1:
+        raise HeaderMismatchError("; ".join(f"{k['file']} has the header {k['header']}" for k in kinds))
+    return read_csv(spark, path, schema=schema, enforce_schema=schema is None, **options)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "errorifexists") -> None:

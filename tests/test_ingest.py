@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablewise.plans.ingest import failed_checks, load_new_files, merge_latest, current_version, read_loaded
+from tablewise.plans.ingest import failed_checks, landed_before, landing_instants, load_new_files, merge_latest, current_version, read_loaded
 from tablewise.session import run_folder
 from tablewise.sources.landing import duplicate_files, files_to_load
 
@@ -52,12 +52,13 @@ def test_load_once_survives_a_stop_between_write_and_record(spark):
     all_files, data = listing(spark, FILES), lines(spark, LINES)
     first = all_files.where(F.col("modification_time") <= F.lit(T0 + dt.timedelta(days=1)))
     assert load_new_files(spark, first, data, f"{folder}/raw", f"{folder}/manifest") == 2
-    # A stop after the rows were written but before the files were recorded: write again, record nothing.
-    rows = data.where(F.col("source_file") == "in/c.csv").withColumn("file_key", F.md5("source_file"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(f"{folder}/raw")
+    # A stop after a batch was planned and its rows were written, but before its folder was recorded.
+    plan = spark.createDataFrame([(2, "in/c.csv")], "batch int, path string")
+    plan.write.mode("append").parquet(f"{folder}/manifest/planned")
+    data.where(F.col("source_file") == "in/c.csv").write.parquet(f"{folder}/raw/stopped")
     assert load_new_files(spark, all_files, data, f"{folder}/raw", f"{folder}/manifest") == 1
     assert load_new_files(spark, all_files, data, f"{folder}/raw", f"{folder}/manifest") == 0
-    got = sorted(tuple(r) for r in read_loaded(spark, f"{folder}/raw", data.columns).select("id", "source_file").collect())
+    got = sorted(tuple(r) for r in read_loaded(spark, f"{folder}/manifest", data).select("id", "source_file").collect())
     assert got == [(1, "in/a.csv"), (1, "in/a.csv"), (1, "in/b.csv"), (2, "in/a.csv"), (3, "in/c.csv")]
 
 
@@ -79,3 +80,22 @@ def test_failed_checks_reasons(spark):
     )
     got = sorted((r["id"], r["reason"]) for r in failed_checks(df).collect())
     assert got == [(1, "missing_dti"), (1, "missing_status"), (3, "dti_over_100"), (4, "dti_over_100")]
+
+
+def test_arrivals_do_not_depend_on_the_time_zone(spark):
+    # The two hours of an autumn night that share their wall-clock time in New York.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = "VALUES ('a.csv', 1541309400), ('b.csv', 1541313000) AS t(path, seconds)"
+        files = spark.sql(f"SELECT path, 1L AS length, timestamp_seconds(seconds) AS modification_time, path AS content_md5 FROM {rows}")
+        first, last = landing_instants(files, [0.5, 1.0])
+        assert (landed_before(files, first).count(), landed_before(files, last).count()) == (1, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_merging_the_same_version_again_keeps_the_table(spark):
+    folder, data = run_folder(spark, "test_merge_again"), lines(spark, LINES)
+    for _ in range(2):
+        merge_latest(spark, folder, data, 1)
+    assert spark.read.parquet(current_version(spark, folder)).count() == 3

@@ -14,6 +14,8 @@ from tablewise.operators.stats import (
     correlation,
     covariance,
     crosstab,
+    crosstab_long,
+    describe_columns,
     frequent_items_approx,
     frequent_values,
 )
@@ -135,3 +137,27 @@ def test_fill_with_mean(spark):
     assert kept.columns == ["v", "m"] and {r["m"] for r in kept.collect()} == {15.0}
     empty = spark.createDataFrame([(None,), (None,)], "v int")
     assert [r[0] for r in fill_with_mean(empty, "v").collect()] == [None, None]
+
+
+def test_crosstab_long_matches_counting(spark):
+    rows = [("a", "x", "yes"), ("a", None, "no"), ("null", "y", None), (None, "x", "yes"), (None, "x", "yes")]
+    df = spark.createDataFrame(rows, "p string, q string, label string")
+    got = {(r.column, r.value, r.label): r["count"] for r in crosstab_long(df, ["p", "q"], "label").collect()}
+    expected = {
+        (name, value, label): sum(r[at] == value and r[2] == label for r in rows)
+        for at, name in enumerate("pq")
+        for value in {r[at] for r in rows}
+        for label in {r[2] for r in rows}
+    }
+    assert got == expected
+
+
+def test_crosstab_tells_null_from_the_text(spark):
+    out = crosstab(spark.createDataFrame([("a", None), ("a", "null"), (None, "null")], "r string, c string"), "r", "c")
+    assert sorted(tuple(r) for r in out.select("r_c", "null", "null_").collect()) == [("a", 1, 1), ("null", 1, 0)]
+
+
+def test_describe_leaves_out_other_types(spark):
+    days = spark.sql("SELECT current_date() AS d0, " + ", ".join(f"current_date() AS d{i}" for i in range(1, 10)) + ", 5 AS n")
+    assert [(r.column, r["count"], r["mean"]) for r in describe_columns(days).collect()] == [("n", 1, 5.0)]
+    assert describe_columns(days.drop("n")).count() == 0

@@ -71,3 +71,17 @@ def test_churn_report_has_every_section(spark, sf001):
 
     sections = {r[0] for r in profile_churn_report(spark, sf001).select("section").distinct().collect()}
     assert sections == {"overview", "columns", "numeric", "top_values", "histograms", "correlations", "warnings"}
+
+
+def test_correlations_keep_precision_with_offsets_and_extremes(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=300)
+    y = x + rng.normal(size=300) * 0.2
+    rows = [(float(a), float(b), float(a + 1e9), 7.5) for a, b in zip(x, y)] + [(-1e12, None, None, 7.5)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double").repartition(5)
+    got = {(r.column_a, r.column_b): r.correlation for r in P.profile_correlations(df).collect()}
+    assert abs(got["a", "b"] - np.corrcoef(x, y)[0, 1]) < 1e-9
+    assert abs(got["b", "c"] - np.corrcoef(y, x + 1e9)[0, 1]) < 1e-6
+    assert got["a", "k"] is None

@@ -48,3 +48,22 @@ def test_table_save_fails_when_it_exists(spark):
     assert save_parquet_table(df, name, f"{folder}/{name}").count() == 1
     with pytest.raises(Exception):
         save_parquet_table(df, name, f"{folder}/{name}")
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_strict_headers_look_past_the_first_column(spark, multiline):
+    folder = f"{run_folder(spark, 'test_strict')}/landing"
+    df = spark.createDataFrame([(1, "x", "p"), (2, "y", "q")], "a int, b string, c string")
+    write_csv(df.coalesce(1), folder)
+    assert read_csv_strict(spark, folder, multiline=multiline).count() == 2
+    write_csv(df.select("a", "c", "b").coalesce(1), folder, mode="append")
+    with pytest.raises(HeaderMismatchError, match="a,c,b"):
+        read_csv_strict(spark, folder, multiline=multiline)
+
+
+def test_jobs_need_a_shared_folder():
+    from types import SimpleNamespace
+
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        run_folder(session, "job")

@@ -172,7 +172,8 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         F.kurtosis(v).alias("kurtosis"),
     )
     pct = exact_quantiles(values, "value", NUMERIC_PROBABILITIES, by=["column"], names=list(NUMERIC_PERCENTILE_NAMES))
-    joined = moments.join(pct, "column", "left")
+    names = df.sparkSession.createDataFrame([(n,) for n in numeric_columns(df)], "column string")
+    joined = names.join(moments, "column", "left").join(pct, "column", "left").fillna(0, ["n", "zeros"])
     return joined.select(
         "column", "n", "mean", "stddev", "min", "max", "sum", "zeros", *NUMERIC_PERCENTILE_NAMES,
         (F.col("p75") - F.col("p25")).alias("iqr"), "skewness", "kurtosis",

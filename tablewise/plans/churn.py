@@ -241,7 +241,8 @@ def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     churn = blank_as_null(load_churn(spark, data_dir))
     missing_counts(churn).write.mode("errorifexists").parquet(f"{run_folder(spark, 'churn_split_counts')}/audit")
-    return assign_parts(churn).groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [F.struct(F.lit(p).alias("part"), F.count_if(F.col("part") == p).alias("rows")) for p in ("train", "test")]
+    return assign_parts(churn).agg(F.array(*parts).alias("parts")).select(F.inline("parts"))
 
 
 def churn_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

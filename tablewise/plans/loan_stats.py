@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import leading_integer
 from tablewise.operators.audit import approx_distinct_counts as approx_distinct_counts_of
 from tablewise.operators.audit import missing_counts, schema_report
 from tablewise.operators.binning import grid_counts, histogram
@@ -181,6 +182,17 @@ def missing_counts_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_counts(load_loans(spark, data_dir))
 
 
+def missing_counts_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in every column of the cleaned loans, to see that the cleaning left no gaps."""
+    return missing_counts(cleaned_loans(spark, data_dir))
+
+
+def describe_cleaned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revolving utilisation and debt-to-income before and after cleaning, one summary row each."""
+    cleaned = cleaned_loans(spark, data_dir).withColumn("revolutil_unfilled", leading_integer(F.col("revol_util")))
+    return describe_columns(cleaned, ["revol_util", "revolutil_unfilled", "revolutil_cleaned", "dti", "dti_cleaned"])
+
+
 def loans_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and nullability of every loan column as stored."""
     return schema_report(spark, load_loans(spark, data_dir))
@@ -267,6 +279,8 @@ JOBS = (
     "loan_amount_quantiles_approx",
     "loan_amount_quantiles_exact",
     "missing_counts_loans",
+    "missing_counts_clean_loans",
+    "describe_cleaned_columns",
     "loans_schema_report",
     "approx_distinct_counts",
     "query_loans_view",

@@ -294,6 +294,11 @@ def loans_missing_dti(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.where(F.col("dti").isNull()).select("id", "application_type", "dti", "dti_joint")
 
 
+def loans_missing_revol_util(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw loans with no revolving utilisation: those whose gap the cleaning fills with the mean."""
+    return load_loans(spark, data_dir).where(F.col("revol_util").isNull())
+
+
 LOANS_BY_OWNERSHIP_SQL = (
     "SELECT loan_amnt, home_ownership, purpose FROM {loans} WHERE home_ownership = :ownership"
 )
@@ -443,6 +448,7 @@ JOBS = (
     "dti_outliers",
     "loans_in_bad_statuses",
     "loans_missing_dti",
+    "loans_missing_revol_util",
     "loans_for_home_ownership",
     "home_ownership_values",
     "purpose_counts_sorted",

@@ -85,3 +85,9 @@ def test_correlations_keep_precision_with_offsets_and_extremes(spark):
     assert abs(got["a", "b"] - np.corrcoef(x, y)[0, 1]) < 1e-9
     assert abs(got["b", "c"] - np.corrcoef(y, x + 1e9)[0, 1]) < 1e-6
     assert got["a", "k"] is None
+
+
+def test_numeric_profile_keeps_columns_without_values(spark):
+    df = spark.createDataFrame([(1, None), (3, None)], "a int, b double")
+    got = {r.column: (r.n, r["sum"], r.zeros, r.p50) for r in P.profile_numeric(df).collect()}
+    assert got == {"a": (2, 4.0, 0, 1.0), "b": (0, None, 0, None)}

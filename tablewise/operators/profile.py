@@ -35,6 +35,7 @@ from tablewise.functions.columns import col
 from tablewise.functions.missing import is_missing
 from tablewise.operators.binning import bin_bounds, equal_width_bin
 from tablewise.operators.quantiles import exact_quantiles
+from tablewise.session import saved
 
 INTEGER_TYPES = (ByteType, ShortType, IntegerType, LongType)
 FLOAT_TYPES = (FloatType, DoubleType)
@@ -311,26 +312,34 @@ def profile_warnings(
     t = {**DEFAULT_THRESHOLDS, **(thresholds or {})}
     null_text = F.lit(None).cast("string")
 
-    def flag(frame: DataFrame, cond: Column, column: Column, name: str, value: Column, detail: Column) -> DataFrame:
-        return frame.where(cond).select(
-            column.alias("column"), F.lit(name).alias("warning"), value.cast("double").alias("value"), detail.alias("detail")
-        )
+    def flag(cond: Column, column: str, name: str, value: Column, detail: Column = null_text) -> Column:
+        fields = {"column": F.col(column), "warning": F.lit(name), "value": value.cast("double"), "detail": detail}
+        return F.when(cond, F.struct(*[v.alias(k) for k, v in fields.items()]))
 
-    columns = columns.withColumn("_rows", rows)
-    share_missing = F.col("missing") / F.col("_rows")
-    share_zero = F.col("zeros") / F.col("n")
-    strong = F.abs(F.col("correlation")) > t["abs_correlation"]
+    def flags(frame: DataFrame, *found: Column) -> DataFrame:
+        """One row per warning, from a single pass over the section."""
+        return frame.select(F.inline(F.array_compact(F.array(*found))))
+
+    share_missing, share_zero = F.try_divide("missing", "_rows"), F.try_divide("zeros", "n")
+    many = (F.col("type") == "string") & (F.col("distinct") > t["distinct_values"])
+    strong, r = F.abs(F.col("correlation")) > t["abs_correlation"], F.col("correlation")
     parts = [
-        flag(columns, F.col("kind") == "constant", F.col("name"), "constant", F.col("distinct"), null_text),
-        flag(columns, share_missing > t["missing_share"], F.col("name"), "often_missing", share_missing, null_text),
-        flag(
-            columns, (F.col("type") == "string") & (F.col("distinct") > t["distinct_values"]),
-            F.col("name"), "high_cardinality", F.col("distinct"), null_text,
+        flags(
+            columns.withColumn("_rows", rows),
+            flag(F.col("kind") == "constant", "name", "constant", F.col("distinct")),
+            flag(share_missing > t["missing_share"], "name", "often_missing", share_missing),
+            flag(many, "name", "high_cardinality", F.col("distinct")),
+        ),
+        flags(
+            numeric,
+            flag(share_zero > t["zeros_share"], "column", "mostly_zero", share_zero),
+            flag(F.abs(F.col("skewness")) > t["abs_skewness"], "column", "skewed", F.col("skewness")),
+        ),
+        flags(
+            correlations,
+            flag(strong, "column_a", "highly_correlated", r, F.col("column_b")),
+            flag(strong, "column_b", "highly_correlated", r, F.col("column_a")),
         ),
-        flag(numeric, share_zero > t["zeros_share"], F.col("column"), "mostly_zero", share_zero, null_text),
-        flag(numeric, F.abs(F.col("skewness")) > t["abs_skewness"], F.col("column"), "skewed", F.col("skewness"), null_text),
-        flag(correlations, strong, F.col("column_a"), "highly_correlated", F.col("correlation"), F.col("column_b")),
-        flag(correlations, strong, F.col("column_b"), "highly_correlated", F.col("correlation"), F.col("column_a")),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -338,12 +347,11 @@ def profile_warnings(
 def profile_report(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
     """All sections in one long table: section, column, metric, value (as text).
 
-    Sections are computed lazily; the union runs each section's plan.
+    The three sections that the warnings also read are computed once, now, and kept in the
+    shared folder; they have a row per column or pair of columns.
     """
     rows = df.agg(F.count(F.lit(1))).scalar()
-    columns = profile_columns(df)
-    numeric = profile_numeric(df)
-    correlations = profile_correlations(df)
+    columns, numeric, correlations = map(saved, (profile_columns(df), profile_numeric(df), profile_correlations(df)))
     sections = {
         "overview": (profile_overview(df), F.lit(None).cast("string")),
         "columns": (columns, F.col("name")),

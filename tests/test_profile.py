@@ -91,3 +91,19 @@ def test_numeric_profile_keeps_columns_without_values(spark):
     df = spark.createDataFrame([(1, None), (3, None)], "a int, b double")
     got = {r.column: (r.n, r["sum"], r.zeros, r.p50) for r in P.profile_numeric(df).collect()}
     assert got == {"a": (2, 4.0, 0, 1.0), "b": (0, None, 0, None)}
+
+
+def test_every_kind_of_warning_is_raised(spark):
+    rows = [(7, i, -i, None if i % 2 else 1.0, 0 if i < 95 else i, f"t{i}", 10**6 if i == 50 else 1) for i in range(100)]
+    df = spark.createDataFrame(rows, "same int, up int, down int, gaps double, zeros int, words string, tail int")
+    frame = P.profile_warnings(
+        P.profile_columns(df), P.profile_numeric(df), P.profile_correlations(df), F.lit(100),
+        {"missing_share": 0.4, "zeros_share": 0.9, "distinct_values": 50, "abs_skewness": 5, "abs_correlation": 0.99},
+    )
+    got = {(r.column, r.warning, r.detail) for r in frame.collect()}
+    assert {
+        ("same", "constant", None), ("gaps", "often_missing", None), ("words", "high_cardinality", None),
+        ("zeros", "mostly_zero", None), ("tail", "skewed", None),
+        ("up", "highly_correlated", "down"), ("down", "highly_correlated", "up"),
+    } <= got
+    assert ("up", "mostly_zero", None) not in got

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.graph import block_components, connected_components
-from tablewise.llm.lineage import saved
-from tablewise.session import read_table
+from tablewise.session import read_table, saved
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.column_index import repeated_starts
-from tablewise.llm.lineage import saved
-from tablewise.session import read_table
+from tablewise.session import read_table, saved
 
 LENGTH = 400
 GRAM = 64

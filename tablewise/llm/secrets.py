@@ -11,8 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.lineage import saved
-from tablewise.session import read_table
+from tablewise.session import read_table, saved
 
 #: An unbroken run of at least 12 token characters with a digit, or of 32 without one.
 CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?:(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{12,}|[A-Za-z_+/\-]{32,})={0,2}"

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.graph import connected_components
-from tablewise.llm.lineage import saved
 from tablewise.llm.vantage import near_links
-from tablewise.session import read_table
+from tablewise.session import read_table, saved
 
 #: Words hashed at a time, so that a very long text needs no more memory than a short one.
 BLOCK_WORDS = 100_000

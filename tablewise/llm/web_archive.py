@@ -18,9 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.lineage import saved
 from tablewise.llm.zip_reader import list_members, stored_range
-from tablewise.session import read_table, run_folder
+from tablewise.session import read_table, run_folder, saved
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 RECORD_NAME = "urn:page:"

@@ -55,14 +55,19 @@ def histogram(
     with_bounds = base.withColumn("_bounds", bounds)
     lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     binned = with_bounds.withColumn("bin", equal_width_bin(F.col("_v"), lo, hi, bins))
-    keys = ["bin"]
-    if series is not None:
+    keys = ["bin", "_lo", "_hi"]
+    binned = binned.withColumns({"_lo": lo, "_hi": hi})
+    if series is None:
+        counted = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    else:
+        # Rows are counted once, and their counts go to the label and to all.
         labels = [F.col("_s")] + ([F.lit(all_label)] if all_label is not None else [])
-        binned = binned.withColumn("series", F.explode(F.array(*labels)))
-        keys = ["series", "bin"]
-    counted = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.first("_bounds").alias("_bounds"))
-    lower, upper = bin_bounds(F.col("bin"), lo, hi, bins)
-    return counted.select(*keys, lower.alias("lower"), upper.alias("upper"), "count")
+        counted = binned.groupBy("_s", *keys).agg(F.count(F.lit(1)).alias("_n"))
+        counted = counted.withColumn("series", F.explode(F.array(*labels)))
+        counted = counted.groupBy("series", *keys).agg(F.sum("_n").alias("count"))
+    lower, upper = bin_bounds(F.col("bin"), F.col("_lo"), F.col("_hi"), bins)
+    shown = ["series", "bin"] if series is not None else ["bin"]
+    return counted.select(*shown, lower.alias("lower"), upper.alias("upper"), "count")
 
 
 def grid_counts(

@@ -31,8 +31,3 @@ def long_values(
         for c, n in zip(columns, names)
     ]
     return df.select(*[col(k) for k in keep], F.inline(F.array(*pairs)))
-
-
-def rows_from_struct_array(df: DataFrame, structs) -> DataFrame:
-    """Turn a one-row frame into rows: ``structs`` is a list of struct columns of one type."""
-    return df.select(F.inline(F.array(*structs)))

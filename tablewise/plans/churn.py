@@ -245,11 +245,6 @@ def churn_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_parts(churn).agg(F.array(*parts).alias("parts")).select(F.inline("parts"))
 
 
-def churn_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column of the export, blank fields counted as missing."""
-    return missing_counts(blank_as_null(load_churn(spark, data_dir)))
-
-
 def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every customer row to its training or test part and read the assignment back.
 

@@ -26,9 +26,3 @@ def append_json_lines(df: DataFrame, path: str) -> None:
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON Lines written by :func:`append_json_lines`; absent fields read as NULL."""
     return spark.read.schema(schema).json(path)
-
-
-def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Register ``df`` as the session view ``name`` and run ``sql`` against it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)

@@ -11,6 +11,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def month_text_start(text: Column) -> Column:
     """First day of a month written as ``Mon-YYYY`` (``Dec-2018``); NULL when it does not parse."""
     return F.to_date(F.try_to_timestamp(F.concat(F.lit("01-"), text), F.lit("dd-MMM-yyyy")))

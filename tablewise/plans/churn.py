@@ -6,7 +6,7 @@ customers; :func:`prepare_churn` reads it as a number with blanks missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,6 +27,8 @@ CHURNED = "Yes"
 
 # Customer attributes whose effect on churn is compared.
 CHURN_FEATURES = ("gender", "SeniorCitizen", "tenure", "PaperlessBilling", "PaymentMethod")
+# Columns that are no attribute of a customer: key, label and amounts.
+NOT_ATTRIBUTES = (KEY, "tenure", "MonthlyCharges", "TotalCharges", LABEL)
 # The nine service columns of the frequent-values report, and its support.
 SERVICE_COLUMNS = (
     "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
@@ -115,6 +117,35 @@ SPLIT_COUNTS_SQL = f"SELECT {_PART_SQL} AS part, count(*) AS rows FROM churn_cus
 TRAIN_TEST_SPLIT_SQL = f"SELECT customerID, {_PART_SQL} AS part FROM churn_customers"
 
 
+_ATTRIBUTES = [n for n, _ in CHURN_TABLE_COLUMNS if n not in NOT_ATTRIBUTES]
+
+CHURN_DRIVERS_SQL = "WITH c AS (SELECT DISTINCT ON (customerID) * FROM churn_customers),\nv AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value, Churn AS label FROM c" for a in _ATTRIBUTES
+) + """
+),
+p AS (SELECT * FROM v WHERE value IS NOT NULL AND label IS NOT NULL),
+r AS (SELECT attribute, value, count(*) AS rn FROM p GROUP BY attribute, value),
+l AS (SELECT attribute, label, count(*) AS ln FROM p GROUP BY attribute, label),
+t AS (SELECT attribute, count(*) AS n, least(count(DISTINCT value), count(DISTINCT label)) AS k FROM p GROUP BY attribute),
+o AS (SELECT attribute, value, label, count(*) AS seen FROM p GROUP BY attribute, value, label),
+e AS (SELECT attribute, n, k, rn * ln / n AS expected, COALESCE(seen, 0) AS seen
+      FROM t JOIN r USING (attribute) JOIN l USING (attribute) LEFT JOIN o USING (attribute, value, label)),
+x AS (SELECT attribute, n, k, sum(power(seen - expected, 2) / expected) AS chi FROM e GROUP BY attribute, n, k)
+SELECT attribute, COALESCE(n, 0) AS customers, CASE WHEN k > 1 THEN chi END AS chi_square,
+       CASE WHEN k > 1 THEN sqrt(chi / (n * (k - 1))) END AS cramers_v
+FROM (SELECT DISTINCT attribute FROM v) LEFT JOIN x USING (attribute)
+"""
+
+CHURN_SURVIVAL_SQL = """
+WITH c AS (SELECT DISTINCT ON (customerID) * FROM churn_customers),
+m AS (SELECT Contract, tenure, count(*) AS n, count(*) FILTER (WHERE Churn = 'Yes') AS churned
+      FROM c WHERE tenure IS NOT NULL AND Churn IS NOT NULL GROUP BY Contract, tenure),
+r AS (SELECT *, sum(n) OVER (PARTITION BY Contract ORDER BY tenure DESC) AS at_risk FROM m)
+SELECT Contract, tenure, CAST(at_risk AS BIGINT) AS at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure) AS survival
+FROM r
+"""
+
 CROSSTAB_SENIOR_INTERNET_SQL = """
 SELECT COALESCE(CAST(SeniorCitizen AS VARCHAR), 'null') AS SeniorCitizen_InternetService,
   count(*) FILTER (WHERE InternetService = 'DSL') AS DSL,
@@ -256,6 +287,54 @@ def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(KEY, "part")
 
 
+def customers_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export with each customer once; rows of one customer are copies."""
+    return load_churn(spark, data_dir).dropDuplicates([KEY])
+
+
+def association(df: DataFrame, attributes: list[str], label: str) -> DataFrame:
+    """How strongly each attribute goes with ``label``: ``attribute, customers, chi_square, cramers_v``.
+
+    Pearson's statistic of the contingency table of the rows where both are present, and
+    Cramer's V, which scales it to 0 to 1.  Both are NULL where the attribute or the label
+    has fewer than two values.  All tables come from one scan, counted before the shuffle.
+    """
+    pairs = long_values(df.withColumn("_label", F.col(label)), attributes, "string", keep=["_label"], label="attribute")
+    cells = pairs.where("value is not null and _label is not null").groupBy("attribute", "value", "_label").agg(F.count("*").alias("n"))
+    by = lambda *keys: F.sum("n").over(Window.partitionBy("attribute", *keys))
+    cells = cells.withColumns({"_row": by("value"), "_column": by("_label")})
+    tables = cells.groupBy("attribute").agg(
+        F.sum("n").alias("customers"),
+        F.sum(F.col("n").cast("double") * F.col("n") / F.col("_row") / F.col("_column")).alias("_sum"),
+        F.least(F.count_distinct("value"), F.count_distinct("_label")).alias("_k"),
+    )
+    chi = F.when(F.col("_k") > 1, F.greatest(F.col("customers") * (F.col("_sum") - 1), F.lit(0.0)))
+    named = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, attributes))).alias("attribute"))
+    return named.join(tables, "attribute", "left").select(
+        "attribute",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        chi.alias("chi_square"),
+        F.when(F.col("_k") > 1, F.least(F.sqrt(chi / F.col("customers") / (F.col("_k") - 1)), F.lit(1.0))).alias("cramers_v"),
+    )
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customer attributes go with churn, by Cramer's V."""
+    customers = customers_once(spark, data_dir)
+    return association(customers, [c for c in customers.columns if c not in NOT_ATTRIBUTES], LABEL)
+
+
+def churn_survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated share of customers still there after each month of tenure, per contract type (Kaplan-Meier)."""
+    known = customers_once(spark, data_dir).where(F.col("tenure").isNotNull() & F.col(LABEL).isNotNull())
+    months = known.groupBy("Contract", "tenure").agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == CHURNED).alias("churned"))
+    # One row per contract type and month from here on.
+    contract = Window.partitionBy("Contract")
+    months = months.withColumn("at_risk", F.sum("n").over(contract.orderBy(F.desc("tenure"))))
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(contract.orderBy("tenure"))
+    return months.select("Contract", "tenure", "at_risk", "churned", stayed.alias("survival"))
+
+
 # Jobs of this module that take (spark, data_dir), by name.
 JOBS = (
     "churn_total_charges_parse",
@@ -271,4 +350,6 @@ JOBS = (
     "tenure_charges_grid",
     "churn_split_counts",
     "churn_train_test_split",
+    "churn_drivers",
+    "churn_survival_by_contract",
 )

@@ -15,7 +15,7 @@ from tablewise.functions.dates import month_text_start, utc_date
 from tablewise.operators.dedupe import first_of_repeats, latest_per_key
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, clean_loans, dti_cleaned, load_loans
 from tablewise.session import read_table, run_folder, unique_name
-from tablewise.sources.landing import data_files, duplicate_files, files_to_load
+from tablewise.sources.landing import data_files, duplicate_files, files_to_load, is_loadable, mark_copies
 from tablewise.sources.tables import append_json_lines, read_json_lines
 
 LANDING_TABLE = "landing_files"
@@ -45,7 +45,7 @@ SELECT path, content_md5, length, modification_time, first_path, path = first_pa
 FROM g WHERE copies >= 2
 """
 
-_TAKEN_FILES_SQL = f"""
+TAKEN_FILES_SQL = f"""
 WITH firsts AS (
   SELECT path FROM (
     SELECT path, row_number() OVER (PARTITION BY content_md5 ORDER BY modification_time, path) AS rn
@@ -55,12 +55,21 @@ taken AS (
   SELECT path FROM landing_files
   WHERE path LIKE '%.csv' AND NOT starts_with({_FILE_NAME_SQL}, '.') AND NOT starts_with({_FILE_NAME_SQL}, '_')
     AND (content_md5 IS NULL OR path IN (SELECT path FROM firsts))
-)
+)"""
+
+RECONCILED_FILES_SQL = TAKEN_FILES_SQL + f""",
+counted AS (SELECT source_file AS path, count(*) AS rows FROM loan_applications GROUP BY source_file)
+SELECT path, length, COALESCE(rows, 0) AS rows,
+       CASE WHEN modification_time IS NULL THEN 'unlisted'
+            WHEN path NOT LIKE '%.csv' OR starts_with({_FILE_NAME_SQL}, '.') OR starts_with({_FILE_NAME_SQL}, '_') THEN 'ignored'
+            WHEN path NOT IN (SELECT path FROM taken) THEN 'copy'
+            WHEN rows IS NULL THEN 'no rows' ELSE 'loaded' END AS state
+FROM landing_files FULL JOIN counted USING (path)
 """
 
-LOAD_ONCE_SQL = _TAKEN_FILES_SQL + "SELECT * FROM loan_applications WHERE source_file IN (SELECT path FROM taken)"
+LOAD_ONCE_SQL = TAKEN_FILES_SQL + " SELECT * FROM loan_applications WHERE source_file IN (SELECT path FROM taken)"
 
-LATEST_LOANS_SQL = _TAKEN_FILES_SQL + """
+LATEST_LOANS_SQL = TAKEN_FILES_SQL + """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
   FROM loan_applications WHERE source_file IN (SELECT path FROM taken)
@@ -142,15 +151,38 @@ def landing_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of each file: its size, its loan lines and its state.
+
+    States, the first that applies: ``unlisted`` (lines name a file that the listing lacks),
+    ``ignored`` (no visible CSV file), ``copy`` (of an earlier file), ``no rows``, ``loaded``.
+    """
+    counted = lines.groupBy(F.col(SOURCE).alias("path")).agg(F.count("*").alias("rows"))
+    both = mark_copies(listing).join(counted, "path", "full_outer")
+    state = (
+        F.when(F.col("is_copy").isNull(), "unlisted")
+        .when(~is_loadable(F.col("path")), "ignored")
+        .when(F.col("is_copy"), "copy")
+        .when(F.col("rows").isNull(), "no rows")
+        .otherwise("loaded")
+    )
+    return both.select("path", "length", F.coalesce("rows", F.lit(0)).alias("rows"), state.alias("state"))
+
+
+def reconcile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing folder against the loaded loan lines, file by file."""
+    return reconcile_files(load_listing(spark, data_dir), load_loans(spark, data_dir))
+
+
 # ------------------------------------------------------------ load once
 
 
-def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines whose source file is in ``files`` (a semi-join on the file path)."""
-    return lines.join(files.select(F.col("path").alias(SOURCE)), SOURCE, "left_semi")
+    return lines.join(files.select(F.col("path").alias(SOURCE)), SOURCE, "left_semi").select(*lines.columns)
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A log table, empty as long as nothing has been written to it."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -170,16 +202,16 @@ def load_new_files(spark: SparkSession, listing: DataFrame, lines: DataFrame, ra
     written to a new folder, then the folder is recorded.  A run stopped in between loads the
     same batch again on restart; lines in a folder that was never recorded are not read.
     """
-    planned = _read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA)
-    loaded = _read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA)
+    planned = read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA)
+    loaded = read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA)
     last = planned.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
     new = files_to_load(listing).select("path").join(planned, "path", "left_anti")
     new.select(F.lit(last + 1).alias("batch"), "path").write.mode("append").parquet(f"{manifest_path}/planned")
-    waiting = _read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA).join(loaded, "batch", "left_anti")
+    waiting = read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA).join(loaded, "batch", "left_anti")
     sizes = {r["batch"]: r["count"] for r in waiting.groupBy("batch").count().collect()}
     for batch in sorted(sizes):
         folder = f"{raw_path}/{unique_name('batch')}"
-        _lines_of(lines, waiting.where(F.col("batch") == batch)).write.parquet(folder)
+        lines_of(lines, waiting.where(F.col("batch") == batch)).write.parquet(folder)
         done = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(folder).alias("folder"))
         done.write.mode("append").parquet(f"{manifest_path}/loaded")
     return sum(sizes.values())
@@ -187,7 +219,7 @@ def load_new_files(spark: SparkSession, listing: DataFrame, lines: DataFrame, ra
 
 def read_loaded(spark: SparkSession, manifest_path: str, lines: DataFrame) -> DataFrame:
     """The rows loaded by :func:`load_new_files`, in the columns of ``lines``."""
-    folders = [r["folder"] for r in _read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA).select("folder").collect()]
+    folders = [r["folder"] for r in read_log(spark, f"{manifest_path}/loaded", LOADED_SCHEMA).select("folder").collect()]
     return spark.read.schema(lines.schema).parquet(*folders) if folders else lines.where("false")
 
 
@@ -263,8 +295,8 @@ def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = files_to_load(listing).select("path", "modification_time")
     for version, half in enumerate(landing_instants(listing, [0.5]), start=1):
         early = F.unix_micros("modification_time") <= half
-        merge_latest(spark, folder, _lines_of(lines, taken.where(early)), 2 * version - 1)
-        merge_latest(spark, folder, _lines_of(lines, taken.where(~early)), 2 * version)
+        merge_latest(spark, folder, lines_of(lines, taken.where(early)), 2 * version - 1)
+        merge_latest(spark, folder, lines_of(lines, taken.where(~early)), 2 * version)
     return spark.read.parquet(current_version(spark, folder)).select(*lines.columns)
 
 
@@ -364,6 +396,7 @@ JOBS = (
     "list_landing_files",
     "duplicate_landing_files",
     "landing_lag_by_file",
+    "reconcile_landing_files",
     "load_landing_files_once",
     "upsert_latest_loans",
     "dedupe_loan_rows",

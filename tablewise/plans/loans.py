@@ -62,7 +62,7 @@ LOAN_TABLE_COLUMNS = (
     ("landed_at", "timestamp"),
 )
 
-_BAD_LIST_SQL = ", ".join(f"'{s}'" for s in BAD_STATUSES)
+BAD_LIST_SQL = ", ".join(f"'{s}'" for s in BAD_STATUSES)
 
 # The cleaned loans as SQL: the CTEs ``kept`` and ``cleaned`` that the loan reports read.
 CLEANED_LOANS_SQL = f"""
@@ -79,7 +79,7 @@ cleaned AS (
          CAST(COALESCE(util, (SELECT avg(util) FROM kept)) AS DOUBLE) AS revolutil_cleaned,
          CAST((SELECT avg(util) FROM kept) AS DOUBLE) AS rev_avg,
          COALESCE(dti, dti_joint) AS dti_cleaned,
-         CASE WHEN loan_status IN ({_BAD_LIST_SQL}) THEN 'yes' ELSE 'No' END AS bad_loan
+         CASE WHEN loan_status IN ({BAD_LIST_SQL}) THEN 'yes' ELSE 'No' END AS bad_loan
   FROM kept
 )
 """
@@ -103,7 +103,7 @@ DTI_OUTLIERS_SQL = CLEANED_LOANS_SQL + """
 SELECT id, application_type, dti, dti_joint, dti_cleaned FROM cleaned WHERE dti_cleaned > 100
 """
 
-LOANS_IN_BAD_STATUSES_SQL = f"SELECT * FROM loan_applications WHERE loan_status IN ({_BAD_LIST_SQL})"
+LOANS_IN_BAD_STATUSES_SQL = f"SELECT * FROM loan_applications WHERE loan_status IN ({BAD_LIST_SQL})"
 
 LOANS_MISSING_DTI_SQL = "SELECT id, application_type, dti, dti_joint FROM loan_applications WHERE dti IS NULL"
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.dates import utc_month
 from tablewise.operators import profile as P
+from tablewise.operators.drift import value_drift
 from tablewise.plans.churn import load_churn
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, load_loans
 from tablewise.plans.sql_text import bin_sql, missing_sql
@@ -92,6 +94,33 @@ PROFILE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
 )
 
 
+# Columns whose values are compared from month to month.
+DRIFT_COLUMNS = ("term", "home_ownership", "grade", "purpose", "addr_state", "loan_status", "application_type", "emp_length")
+
+PROFILE_DRIFT_SQL = "WITH v AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT date_trunc('month', timezone('UTC', landed_at)) AS month, '{c}' AS \"column\", {c} AS value FROM loan_applications"
+    for c in DRIFT_COLUMNS
+) + """
+),
+m AS (SELECT month, "column", count(*) AS rows, count(*) - count(value) AS missing,
+             lag(month) OVER (PARTITION BY "column" ORDER BY month) AS before FROM v GROUP BY month, "column"),
+s AS (SELECT v.month, v."column", value, count(*) / rows AS share FROM v JOIN m USING (month, "column") GROUP BY v.month, v."column", value, rows),
+d AS (SELECT m.month, m."column", value, share FROM m JOIN s ON s.month = m.month AND s."column" = m."column"
+      UNION ALL
+      SELECT m.month, m."column", value, -share FROM m JOIN s ON s.month = m.before AND s."column" = m."column"),
+a AS (SELECT month, "column", sum(abs(change)) / 2 AS distance
+      FROM (SELECT month, "column", value, sum(share) AS change FROM d GROUP BY month, "column", value) GROUP BY month, "column")
+SELECT CAST(month AS DATE) AS month, "column", rows, missing / rows AS missing_share,
+       CASE WHEN before IS NOT NULL THEN distance END AS distance
+FROM m JOIN a USING (month, "column")
+"""
+
+
+def profile_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the values and gaps of eight loan columns changed from one landing month to the next."""
+    return value_drift(load_loans(spark, data_dir), utc_month(F.col("landed_at")), DRIFT_COLUMNS, name="month")
+
+
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_overview(load_loans(spark, data_dir))
 
@@ -143,4 +172,5 @@ JOBS = (
     "profile_warnings",
     "profile_loans_report",
     "profile_churn_report",
+    "profile_drift_by_month",
 )

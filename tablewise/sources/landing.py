@@ -62,20 +62,24 @@ def duplicate_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def files_to_load(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
-    """Files a loader takes: visible, ending in ``suffix``, and not a copy of an earlier file.
+def is_loadable(path: Column, suffix: str = ".csv") -> Column:
+    """Whether a loader takes a file of this name: visible and ending in ``suffix``."""
+    return path.endswith(suffix) & is_visible(path)
+
 
-    A copy is a file whose non-NULL ``content_md5`` equals that of any listed
-    file landed earlier (earlier ``modification_time``, ties by smaller
-    path).  The first copy per hash is an aggregate (one row per hash), so
-    files without a hash never gather in one task.
+def mark_copies(listing: DataFrame) -> DataFrame:
+    """The listing with ``is_copy``: a listed file with the same content landed earlier.
+
+    Content is the same if the non-NULL ``content_md5`` is; of files landed at the same
+    time, the one with the smallest path is the first.  The first file per hash is an
+    aggregate (one row per hash), so files without a hash never gather in one task.
     """
-    first = (
-        listing.where(F.col("content_md5").isNotNull())
-        .groupBy(F.col("content_md5").alias("_md5"))
-        .agg(F.min(F.struct("modification_time", "path")).alias("_first"))
-    )
-    candidates = listing.where(F.col("path").endswith(suffix) & is_visible(F.col("path")))
-    joined = candidates.join(first, candidates["content_md5"] == first["_md5"], "left")
-    keep = F.col("content_md5").isNull() | (F.col("_first") == F.struct("modification_time", "path"))
-    return joined.where(keep).select(*listing.columns)
+    place = F.struct("modification_time", "path")
+    first = listing.where(F.col("content_md5").isNotNull()).groupBy(F.col("content_md5").alias("_md5")).agg(F.min(place).alias("_first"))
+    joined = listing.join(first, listing["content_md5"] == first["_md5"], "left")
+    return joined.select(*listing.columns, F.coalesce(F.col("_first") != place, F.lit(False)).alias("is_copy"))
+
+
+def files_to_load(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """Files a loader takes: visible, ending in ``suffix``, and not a copy of an earlier file."""
+    return mark_copies(listing).where(is_loadable(F.col("path"), suffix) & ~F.col("is_copy")).drop("is_copy")

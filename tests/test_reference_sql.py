@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_views, spark_rows, sql_rows
-from tablewise.plans import churn, ingest, loan_stats, loans, profiles
+from tablewise.plans import churn, ingest, loan_stats, loans, portfolio, profiles
 
 CASES = [
     (loans.loan_exposure_by_grade, loans.EXPOSURE_BY_GRADE_SQL, False),
@@ -73,6 +73,15 @@ CASES = [
     (profiles.profile_numeric, profiles.PROFILE_NUMERIC_SQL, False),
     (profiles.profile_histograms, profiles.PROFILE_HISTOGRAMS_SQL, False),
     (profiles.profile_correlations, profiles.PROFILE_CORRELATIONS_SQL, False),
+    (profiles.profile_drift_by_month, profiles.PROFILE_DRIFT_SQL, False),
+    (ingest.reconcile_landing_files, ingest.RECONCILED_FILES_SQL, False),
+    (churn.churn_drivers, churn.CHURN_DRIVERS_SQL, False),
+    (churn.churn_survival_by_contract, churn.CHURN_SURVIVAL_SQL, False),
+    (portfolio.loan_history, portfolio.LOAN_HISTORY_SQL, False),
+    (portfolio.loan_status_moves, portfolio.STATUS_MOVES_SQL, False),
+    (portfolio.exposure_by_month_end, portfolio.EXPOSURE_BY_MONTH_END_SQL, False),
+    (portfolio.vintage_bad_rates, portfolio.VINTAGE_BAD_RATES_SQL, False),
+    (portfolio.refresh_loan_portfolio, portfolio.PORTFOLIO_SQL, False),
 ]
 
 # The reference crosstab SQL lists fixed value columns; the odd tables also have NULL values,

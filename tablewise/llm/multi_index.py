@@ -97,13 +97,14 @@ def near_duplicate_vectors(
     ``cell_rows`` vectors a cell; every vector is filed and searched.
 
     Vectors that are NULL, zero or hold a NULL or non-finite component, and rows without
-    a label, link with nothing.  Vectors whose length is not the usual one link only with
+    a label or ``vec_id``, link with nothing.  Vectors whose length is not the usual one link only with
     equal ones.  An empty table gives an empty result; other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     number = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = (
-        F.col("label").isNotNull()
+        F.col("vec_id").isNotNull()
+        & F.col("label").isNotNull()
         & F.coalesce(~F.exists("embedding", number), F.lit(False))
         & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
     )
@@ -126,7 +127,7 @@ def near_duplicate_vectors(
     )
     joined = rows.where("usable").join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return joined.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return joined.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _class_links(classes: DataFrame, cosine: float, recall: float, sample_rows: int, cell_rows: int) -> DataFrame:

@@ -99,12 +99,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited, near_next`` with fingerprints as vectors.
 
     NULL texts count as empty, and empty texts are alike.  Rows that repeat a ``doc_id``
-    are each returned; as the next document such an id stands for its smallest text.
+    are each returned; as the next document such an id stands for its smallest text.  A
+    row without a ``doc_id`` has no next document: what depends on one is NULL.
     Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("fingerprint", fingerprint(F.col("text")))
-    sizes = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"))
+    sizes = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"))
     heads = (
         texts.join(previous_documents(sizes), "doc_id")
         .select("previous", F.struct(F.expr("left(text, room)").alias("head"), "fingerprint").alias("next"))
@@ -112,7 +113,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         .agg(F.min("next").alias("next"))
     )
     half = F.floor(F.length("text") / 2).cast("int")
-    joined = texts.join(heads, texts.doc_id == heads.previous).select(
+    joined = texts.join(heads, texts.doc_id == heads.previous, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         "fingerprint",

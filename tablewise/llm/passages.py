@@ -182,11 +182,13 @@ def remove_repeated_passages(docs: DataFrame, keep_content: bool = True) -> Data
     fall inside a character).  ``n_spans`` counts runs of removed bytes.
 
     A NULL text counts as empty and, like any text under 400 bytes, loses nothing.  Rows
-    that repeat a ``doc_id`` must repeat its text; they are copies of each other.  Other
-    columns are ignored.
+    that repeat a ``doc_id`` must repeat its text; they are copies of each other.  Rows
+    without a ``doc_id`` are told apart by their texts.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("content"))
-    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    texts = texts.withColumn("key", F.coalesce("doc_id", F.xxhash64("content")))
+    spans = repeated_spans(texts.select(F.col("key").alias("doc_id"), "content"))
+    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", content binary" * keep_content
 
     def remove(batches):
@@ -205,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, keep_content: bool = True) -> Data
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * len(names), kinds)], names=names)
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return texts.join(spans, "key", "left").select("doc_id", "content", "spans").mapInArrow(remove, schema)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def mask_secrets(docs: DataFrame, path: str | None = "source") -> DataFrame:
     """
     secret = scan_secrets(docs, path).where("is_secret")
     masked = secret.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("number").alias("_masked"))
-    rows = docs.join(masked, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    rows = docs.join(masked, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     shown = F.transform(found, lambda value, i: F.when(F.array_contains("_masked", i), F.lit(MASK)).otherwise(value))
     pieces = F.zip_with(F.split("text", CANDIDATE, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))

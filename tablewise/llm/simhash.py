@@ -38,36 +38,51 @@ def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; a NULL text counts as empty."""
+    """``(doc_id, text_hash, fingerprint)`` of every document; a NULL text counts as empty."""
 
     def compute(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
+            texts = batch.column(2).cast(pa.large_binary())
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in texts), np.int64, len(texts))
-            yield pa.record_batch([batch.column(0), pa.array(found)], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found)], names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Group of near-duplicates of every document: ``(doc_id, fingerprint, component_id)``.
+    """Group of near-duplicates of every document: ``(doc_id, text_hash, fingerprint, component_id, kept)``.
 
     Documents are linked when their fingerprints differ in at most ``distance``
-    bits; ``component_id`` is the smallest ``doc_id`` reachable over links.  Equal
-    fingerprints are collapsed first, so a group of any number of copies costs one
-    row.  Texts that are NULL, empty or blank have fingerprint 0 and are linked like
+    bits; ``component_id`` is the smallest ``doc_id`` reachable over links, NULL if no
+    document of the group has an id.  ``kept`` marks the group's first document by
+    ``doc_id``, NULLs last, then ``text_hash``.  Equal fingerprints are collapsed first,
+    so a group of any number of copies costs one row.  Texts that are NULL, empty or blank have fingerprint 0 and are linked like
     any other; repeated rows stay as they are; an empty table gives an empty result.
     Other columns are ignored.
     """
     prints = saved(fingerprints(docs, shingle))
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(place).alias("first")))
     groups = connected_components(near_links(distinct.select("fingerprint"), distance))
     member = distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    member = member.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    lowest = member.groupBy("component").agg(F.min("first").alias("lowest"))
+    member = member.join(lowest, "component").select("fingerprint", "lowest")
+    return prints.join(member, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", F.col("lowest.doc_id").alias("component_id"), F.col("lowest").eqNullSafe(place).alias("kept")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one marked ``kept``.  All columns stay."""
+    first = near_duplicate_groups(docs, shingle, distance).where("kept")
+    # Only a row without an id takes the stand-in; its text still tells it apart.
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id")]
+    first = first.select(*key, F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.select("*", *key, F.xxhash64("text").alias("_hash"))
+    return rows.join(first, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

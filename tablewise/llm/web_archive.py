@@ -32,13 +32,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One gzipped WARC record: a response, or a revisit that leaves out the payload it repeats."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{RECORD_NAME}{page_id}>",
+        "WARC-Record-ID": f"<{RECORD_NAME}{'' if page_id is None else page_id}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": quote(url or "about:blank", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -66,7 +66,11 @@ def read_record(data: bytes) -> dict:
     digest, kind = warc["warc-payload-digest"].removeprefix("sha1:"), warc["warc-type"]
     if kind == "response" and payload_digest(body) != digest:
         raise ValueError(f"the payload of {warc['warc-record-id']} does not match its digest")
-    number = lambda name: int(warc[name].strip("<>").removeprefix(RECORD_NAME)) if name in warc else None
+
+    def number(name: str) -> int | None:
+        page = warc.get(name, "").strip("<>").removeprefix(RECORD_NAME)
+        return int(page) if page else None
+
     return {
         "page_id": number("warc-record-id"),
         "url": warc["warc-target-uri"],
@@ -189,7 +193,8 @@ def read_archives(packages: DataFrame, folder: str, columns: list[str] | None =
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
     """Archive all pages below ``folder`` and read the records' descriptions back, one row per page.
 
-    NULL HTML counts as empty and a NULL URL as ``about:blank``; an empty table writes nothing.
+    NULL HTML counts as empty and a NULL URL as ``about:blank``; a page without an id is a
+    response that no other refers to; an empty table writes nothing.
     Other columns are ignored.
     """
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]

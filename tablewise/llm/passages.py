@@ -27,6 +27,8 @@ GRAM = 64
 SLAB = 1 << 18
 BATCH = 20_000
 INDEX_BITS = np.uint64(22)
+#: Tasks over which the rows of a very common gram are spread.
+SALTS = 64
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -148,7 +150,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     found = gram_stretches(texts)
     counted = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("kind").alias("low"), F.max("kind").alias("high")).where("n > 1")
-    shared = saved(found.join(counted.select("gram", (F.col("low") == F.col("high")).alias("alike")), "gram"))
+    counted = saved(counted.select("gram", "n", (F.col("low") == F.col("high")).alias("alike")))
+    # A gram with over a thousandth of all rows is dealt over SALTS tasks; there are at most a thousand.
+    hot = F.col("n") > (counted.agg(F.sum("n")).first()[0] or 0) / 1000
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    keys = counted.select("gram", "alike", F.explode(salts).alias("salt"))
+    often = F.broadcast(counted.where(hot).select("gram", F.lit(SALTS).alias("tasks")))
+    dealt = found.join(often, "gram", "left").withColumn("salt", F.pmod(F.hash("doc_id", "start"), F.coalesce("tasks", F.lit(1))))
+    shared = saved(dealt.join(keys, ["gram", "salt"]).drop("salt", "tasks"))
     span = [F.col("doc_id"), F.col("start").alias("begin"), (F.col("start") + F.col("wide") + LENGTH).alias("end")]
     alike = shared.where("alike").select(*span)
 

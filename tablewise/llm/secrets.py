@@ -5,6 +5,10 @@ Everything runs as Spark SQL expressions and Spark's own forest.
 
 from __future__ import annotations
 
+import json
+import random
+import string
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,8 +60,10 @@ def rule_label() -> Column:
     """1 for a confirmed secret, 0 for a confirmed false finding, NULL where no rule is sure."""
     value = F.col("candidate")
     return (
-        F.when(value.rlike(PLACEHOLDER) | F.col("before").rlike(HARMLESS) | value.rlike(r"^[0-9\-+/]+$"), 0)
-        .when(value.rlike(KEY_FORMATS) | F.col("before").rlike(ASSIGNMENT), 1)
+        F.when(value.rlike(PLACEHOLDER), 0)
+        .when(value.rlike(KEY_FORMATS), 1)
+        .when(F.col("before").rlike(HARMLESS) | value.rlike(r"^[0-9\-+/]+$"), 0)
+        .when(F.col("before").rlike(ASSIGNMENT), 1)
         .when(~value.rlike("[0-9]"), 0)
     )
 
@@ -96,23 +102,61 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=[*numbers, "f_neighbours"], outputCol="features").transform(rows).drop(*numbers, "f_near", "f_neighbours")
 
 
+def example_findings(spark: SparkSession, words: list[str], each: int = 100) -> DataFrame:
+    """Made-up findings of both labels, so that there is always something to learn from.
+
+    Secrets are random characters, mostly behind a word that announces them; the others are
+    numbers, dates, identifiers and addresses made of ``words``.
+    """
+    rng = random.Random(5)
+    word = lambda: rng.choice(words or ["page", "news", "image", "list", "main", "view"])
+    drawn = lambda signs, low, high: "".join(rng.choices(signs, k=rng.randint(low, high)))
+    letters = string.ascii_letters + string.digits
+    rows = []
+    for i in range(each):
+        value = drawn((letters, letters + "+/", "0123456789abcdef")[i % 3], 16, 44)
+        before = (f'{word()} password = "', f"{word()} api_key: ", f"{word()} token=", f"{word()} {word()} ")[i % 4]
+        rows.append({"candidate": value, "before": before, "after": f" {word()}", "label": 1})
+        value = (
+            drawn(string.digits, 12, 18),
+            f"{word()}-{word()}-{word()}-{rng.randint(1, 2030)}",
+            f"/{rng.randint(1990, 2030)}/{rng.randint(10, 12)}/{word()}-{word()}",
+            f"{word()}_{word()}{rng.randint(1, 99)}_{word()}",
+        )[i % 4]
+        rows.append({"candidate": value, "before": f"{word()} {word()} ", "after": f" {word()}", "label": 0})
+    schema = "array<struct<candidate:string,before:string,after:string,label:int>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema))).withColumn("path", F.lit(None).cast("string"))
+
+
+def training_sample(findings: DataFrame, rows: int) -> DataFrame:
+    """The labelled ``findings``, about ``rows`` of each label drawn by a hash, with ``weight``: both labels weigh the same.
+
+    A label with no more than ``rows`` findings is taken whole, however rare it is.
+    """
+    labelled = findings.where("label is not null")
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    by_label = lambda value: F.coalesce(*(F.when(F.col("label") == k, F.lit(value(n))) for k, n in sizes.items()), F.lit(0.0))
+    drawn = F.pmod(F.xxhash64("doc_id", "number"), F.lit(1_000_000)) < by_label(lambda n: min(1.0, rows / n) * 1_000_000)
+    most = max((min(n, rows) for n in sizes.values()), default=1)
+    return labelled.where(drawn).withColumn("weight", by_label(lambda n: most / min(n, rows)))
+
+
 def judge_findings(findings: DataFrame, training_rows: int = 50_000) -> DataFrame:
     """``findings`` with ``score``, the forest's probability of a secret, and ``is_secret``.
 
-    The forest learns from the findings whose ``label`` is 0 or 1, about ``training_rows``
-    of them drawn by a hash, and judges all.  Where the labels lack one of the two kinds
-    there is nothing to learn: then a finding counts as a secret unless labelled 0.
+    The forest learns from the findings whose ``label`` is 0 or 1, up to about
+    ``training_rows`` of each, and from a few made-up ones of both kinds; it judges all.
+    Only a confirmed key in a provider's format is a secret whatever the forest says.
     """
-    findings = with_features(findings, frequent_words(findings))
-    labelled = findings.where("label is not null")
-    kinds = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(kinds) < 2:
-        sure = F.coalesce(F.col("label").cast("double"), F.lit(0.5))
-        return findings.drop("features").withColumns({"score": sure, "is_secret": sure >= 0.5})
-    draw = F.pmod(F.xxhash64("doc_id", "number"), F.lit(1_000_000)) < F.lit(training_rows / sum(kinds.values()) * 1_000_000)
-    forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=7, seed=5, subsamplingRate=0.7)
-    model = forest.fit(labelled.where(draw).withColumn("label", F.col("label").cast("double")))
-    judged = model.transform(findings).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
+    dictionary = frequent_words(findings)
+    examples = example_findings(findings.sparkSession, dictionary).withColumns({"doc_id": F.lit(None), "number": F.monotonically_increasing_id()})
+    columns = ["doc_id", "number", "candidate", "before", "after", "path", "label"]
+    sample = training_sample(findings.select(*columns).unionByName(examples.select(*columns)), training_rows)
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=40, maxDepth=7, seed=5, subsamplingRate=0.7)
+    model = forest.fit(with_features(sample, dictionary).withColumn("label", F.col("label").cast("double")))
+    judged = model.transform(with_features(findings, dictionary))
+    certain = (F.col("label") == 1) & F.col("candidate").rlike(KEY_FORMATS)
+    judged = judged.withColumn("score", F.when(certain, 1.0).otherwise(F.get(vector_to_array("probability"), F.lit(1))))
     return judged.drop("features", "rawPrediction", "probability", "prediction").withColumn("is_secret", F.col("score") >= 0.5)
 
 

@@ -82,6 +82,25 @@ def test_secrets_are_masked_and_numbers_stay(documents, prose):
     assert secrets.mask_secrets(docs.where("false")).count() == 0
 
 
+def test_rare_secrets_are_learned_and_one_kind_of_label_is_enough(documents, prose):
+    # All credentials are made up for the test.
+    digest = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    numbers = [(i, " ".join(f"{prose(i * 9 + k, 3)} {10**15 + i * 7919 + k}" for k in range(40))) for i in range(100)]
+    rare = [(200 + i, f"{prose(i, 9)} password={digest(i)[:24]} {prose(i, 9)}") for i in range(3)]
+    key = "AKIA" + "Q7RZ" * 4
+    found = secrets.find_candidates(documents(numbers + rare + [(300, f"{prose(5, 9)} {key} {prose(6, 9)}")]))
+    found = found.withColumn("label", secrets.rule_label())
+    sample = secrets.training_sample(found, 100).groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    sample = {r.label: r for r in sample.collect()}
+    assert sample[1].n == 4 and 50 < sample[0].n < 200 and sample[1].weight == 100
+    judged = secrets.judge_findings(found, 100).where("is_secret").collect()
+    assert {r.doc_id for r in judged} == {200, 201, 202, 300}
+    # Only confirmed secrets, and addresses that no rule labels.
+    pages = [(400 + i, f"{prose(i, 9)} /{2000 + i}/11/{prose(i, 2).replace(' ', '-')}-{prose(i + 7, 2).replace(' ', '-')} {prose(i, 9)}") for i in range(9)]
+    judged = secrets.scan_secrets(documents(rare + pages)).where("is_secret").collect()
+    assert {r.doc_id for r in judged} == {200, 201, 202}
+
+
 def test_fingerprints_add_up_and_edited_texts_are_close(documents, prose):
     rows = [(i, "\n".join(f"{prose(i * 50 + k, 12)}." for k in range(40))) for i in range(1, 9)]
     rows += [(20, None), (21, ""), (22, "x"), (23, rows[0][1]), (24, "\n".join(reversed(rows[0][1].split("\n"))))]

@@ -50,12 +50,15 @@ def likeness(one: Column, other: Column) -> Column:
 
     A bit of a clause's hash counts as +1 or -1, so the mean square of a lane estimates
     the size of a multiset, and that of a difference of lanes the size of what differs.
+    Counts are known modulo 2**14, so a lane is taken as the value nearest to 0 that fits:
+    the true one unless single clauses are repeated more than about 2**14 times.
     """
     start, number = WIDE_LANES + 2, F.lit(WIDE_LANES)
+    centred = lambda x: F.pmod(x + 2**14, F.lit(2**15)) - 2**14
     unpack = lambda v: F.flatten(
         F.transform(
             F.slice(v, start, COUNT_WORDS),
-            lambda x: F.array(*(2 * F.shiftright(x, s).bitwiseAND(0x3FFF) - F.get(v, number) for s in (0, 16, 32, 48))),
+            lambda x: F.array(*(centred(2 * F.shiftright(x, s).bitwiseAND(0x3FFF) - F.get(v, number)) for s in (0, 16, 32, 48))),
         )
     )
     square = lambda v: F.aggregate(v, F.lit(0.0), lambda total, x: total + x.cast("double") * x)

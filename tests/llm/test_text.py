@@ -115,3 +115,12 @@ def test_fingerprints_add_up_and_edited_texts_are_close(documents, prose):
     assert all(0.15 < got[i].near_edited < 0.85 and got[i].near_next < 0.35 for i in range(1, 8))
     assert got[20].near_next == 1.0 and got[23].near_next == 1.0
     assert multiset_hash.compare_with_next(documents(rows).where("false")).count() == 0
+
+
+def test_long_unrelated_texts_are_not_alike(documents):
+    rows = [(i, "\n".join(f"{i} line {k}" for k in range(40_000))) for i in (1, 2)]
+    rows.append((3, rows[0][1][: len(rows[0][1]) * 3 // 4]))
+    got = {r.doc_id: r for r in multiset_hash.compare_with_next(documents(rows)).collect()}
+    assert got[1].near_next < 0.4 and got[2].near_next < 0.4
+    # Text 3 holds three quarters of the clauses of text 1, which follows it.
+    assert got[3].near_next > 0.6

@@ -35,8 +35,12 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 def word_starts(chunk: str) -> list[int]:
-    """Where the split pattern's matches start, but for the last two, which later text may change."""
-    return [m.start() for m in regex.finditer(SPLIT_PATTERN, chunk)][:-2]
+    """Where the split pattern's matches start, but for the last two, which later text may change.
+
+    Starts behind white space are left out: a run of white space splits differently at a text's end.
+    """
+    starts = [m.start() for m in regex.finditer(SPLIT_PATTERN, chunk)][:-2]
+    return [s for s in starts if not chunk[s - 1 : s].isspace()]
 
 
 def encode_pieces(

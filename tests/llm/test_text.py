@@ -43,6 +43,16 @@ def test_small_chunks_join_to_the_same_tokens(odd_texts, prose):
         assert counter.count_long(text, size=120, overlap=4) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_pieces_may_be_cut_anywhere_around_white_space():
+    encoding = byte_bpe.load_encoding(RANKS)
+    for gap in ("\n\n", "\n\n\n", "\t\t", " \n\n ", "  ", "\r\n\r\n", "\n \t"):
+        text = gap.join(["foo", "bar", "it's", "12", "...", "foo bar"] * 6)
+        for size in range(20, 60):
+            for overlap in range(1, 12):
+                pieces = byte_bpe.encode_pieces(encoding, text, size=size, overlap=overlap)
+                assert [i for ids in pieces for i in ids] == encoding.encode_ordinary(text)
+
+
 def test_token_counts_match_the_tokenizer(documents, odd_texts):
     counter = token_counts.load_counter(WORDS)
     found = {r.doc_id: r for r in token_counts.count_tokens(documents(list(odd_texts.items())), WORDS).collect()}

@@ -17,14 +17,22 @@ from pyspark.sql import functions as F
 
 from tablewise.session import read_table, saved
 
+#: Words that announce a secret, and the signs between them and its value.
+ANNOUNCED = r"(?i:passw(?:or)?d|passphrase|secret|token|api_?key|access_?key|auth|bearer|credential)(?i:s)?(?=[\s\"':=])[\"']?\s{0,3}(?:=>|[:=])?\s{0,3}"
+#: What follows them: all between quotes after a sign, or an unbroken run without closing punctuation or further URL parameters.
+VALUE = r"(?:(?<=[:=>]\s{0,3})(?:\"[^\s\"][^\"\n]*(?=\")|'[^\s'][^'\n]*(?='))|[\"']?[^\s\"'<>:=][^\s\"'<>]*?(?=&\w{1,40}=|[,;.)\]}]{0,3}(?:[\s\"'<>]|$)))"
+#: Formats that providers give their keys.
+KEY_FORMATS = r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9\-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_\-]{35})(?![A-Za-z0-9])"
 #: An unbroken run of at least 12 token characters with a digit, or of 32 without one.
-CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?:(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{12,}|[A-Za-z_+/\-]{32,})={0,2}"
+RUN = r"(?:(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{12,}|[A-Za-z_+/\-]{32,})={0,2}"
+#: An announced value with the words before it, a provider's key, or a run; the words may end a longer name.
+CANDIDATE = rf"(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]*?{ANNOUNCED}{VALUE}|{KEY_FORMATS}|(?<![A-Za-z0-9_+/\-]){RUN}"
+#: The part of such a match before the value itself.
+LEAD = rf"^[A-Za-z0-9_+/\-]*?{ANNOUNCED}[\"']?(?=.)"
 NEIGHBOURHOOD = 48
 MASK = "[SECRET]"
-#: Formats that providers give their keys.
-KEY_FORMATS = r"^(?:A(?:KIA|SIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9\-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_\-]{35})$"
 #: Words that announce a secret, just before its value.
-ASSIGNMENT = r"(?i)(?:passw(?:or)?d|passphrase|secret|token|api_?key|access_?key|auth|bearer|credential)s?[\"']?\s{0,3}(?:[:=]|=>)?\s{0,3}[\"']?$"
+ASSIGNMENT = rf"{ANNOUNCED}[\"']?$"
 #: Words that announce a harmless value: checksums, identifiers, versions.
 HARMLESS = r"(?i)(?:sha\d*|md5|commit|checksum|digest|uuid|isbn|revision|build|order|invoice|phone|tel)[\"']?\s{0,3}[:=#]?\s{0,3}[\"']?$"
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|x{6,}|0{8,}|1234567"
@@ -42,15 +50,16 @@ def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     rows = rows.withColumns(
         {"found": F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), "between": F.split("text", CANDIDATE, -1)}
     ).drop("text")
-    each = rows.select("doc_id", "text_hash", "path", "between", "found", F.posexplode("found").alias("number", "candidate"))
+    each = rows.select("doc_id", "text_hash", "path", "between", "found", F.posexplode("found").alias("number", "match"))
+    each = each.withColumn("lead", F.regexp_extract("match", LEAD, 0))
     length = lambda parts: F.aggregate(parts, F.lit(0), lambda total, part: total + F.length(part))
     return each.select(
         "doc_id",
         "text_hash",
         "number",
-        (length(F.slice("between", 1, F.col("number") + 1)) + length(F.slice("found", 1, F.col("number")))).alias("start"),
-        "candidate",
-        F.right(F.get("between", "number"), F.lit(NEIGHBOURHOOD)).alias("before"),
+        (length(F.slice("between", 1, F.col("number") + 1)) + length(F.slice("found", 1, F.col("number"))) + F.length("lead")).alias("start"),
+        F.expr("substring(match, length(lead) + 1)").alias("candidate"),
+        F.right(F.concat(F.get("between", "number"), "lead"), F.lit(NEIGHBOURHOOD)).alias("before"),
         F.left(F.get("between", F.col("number") + 1), F.lit(NEIGHBOURHOOD)).alias("after"),
         "path",
     )
@@ -58,13 +67,14 @@ def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
 
 def rule_label() -> Column:
     """1 for a confirmed secret, 0 for a confirmed false finding, NULL where no rule is sure."""
-    value = F.col("candidate")
+    value, announced = F.col("candidate"), F.col("before").rlike(ASSIGNMENT)
+    signed = announced & F.col("before").rlike(r"[:=>]\s*[\"']?$")
     return (
         F.when(value.rlike(PLACEHOLDER), 0)
         .when(value.rlike(KEY_FORMATS), 1)
         .when(F.col("before").rlike(HARMLESS) | value.rlike(r"^[0-9\-+/]+$"), 0)
-        .when(F.col("before").rlike(ASSIGNMENT), 1)
-        .when(~value.rlike("[0-9]"), 0)
+        .when(announced & value.rlike(f"^{RUN}$") | signed & value.rlike(r"^(?=\S*[0-9])(?=\S*[A-Za-z])\S{6,}$"), 1)
+        .when(~value.rlike("[0-9]") & ~signed, 0)
     )
 
 
@@ -178,7 +188,7 @@ def mask_secrets(docs: DataFrame, path: str | None = "source") -> DataFrame:
     masked = secret.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("number").alias("_masked"))
     rows = docs.join(masked, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(found, lambda value, i: F.when(F.array_contains("_masked", i), F.lit(MASK)).otherwise(value))
+    shown = F.transform(found, lambda value, i: F.when(F.array_contains("_masked", i), F.concat(F.regexp_extract(value, LEAD, 0), F.lit(MASK))).otherwise(value))
     pieces = F.zip_with(F.split("text", CANDIDATE, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     rows = rows.withColumn("text", F.when(F.col("_masked").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

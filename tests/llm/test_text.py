@@ -111,6 +111,26 @@ def test_rare_secrets_are_learned_and_one_kind_of_label_is_enough(documents, pro
     assert {r.doc_id for r in judged} == {200, 201, 202}
 
 
+def test_short_broken_up_and_letter_only_secrets_are_found(documents, prose):
+    # All credentials are made up for the test.
+    key = "AKIA" + "QRZTWXYB" * 2
+    secret = {
+        1: ('password = "', "S3cure!Pass#2024", '" end'),
+        2: ("db2_main_password=", "hunt3r!", ", then"),
+        3: ("see ", key, "."),
+        4: ("{'passphrase': '", "c0rrect horse battery", "'}"),
+        5: ("https://x.org/?token=", "ab12cd", "&page=2"),
+        6: ("login Password: ", "k9$wq", ""),
+    }
+    others = [(20, "the secret garden of the author, token by token"), (21, "password:\n\n\n\n"), (22, "secret" * 20_000), (23, "token: " + "." * 70_000 + "\n")]
+    docs = documents([(i, "".join(parts)) for i, parts in secret.items()] + others)
+    found = {(r.doc_id, r.start, r.candidate) for r in secrets.find_candidates(docs).collect()}
+    assert {(i, len(lead), value) for i, (lead, value, _) in secret.items()} <= found
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert {i: masked[i] for i in secret} == {i: lead + secrets.MASK + rest for i, (lead, _, rest) in secret.items()}
+    assert masked[20] == others[0][1]
+
+
 def test_fingerprints_add_up_and_edited_texts_are_close(documents, prose):
     rows = [(i, "\n".join(f"{prose(i * 50 + k, 12)}." for k in range(40))) for i in range(1, 9)]
     rows += [(20, None), (21, ""), (22, "x"), (23, rows[0][1]), (24, "\n".join(reversed(rows[0][1].split("\n"))))]

@@ -97,8 +97,8 @@ def near_duplicate_vectors(
     ``cell_rows`` vectors a cell; every vector is filed and searched.
 
     Vectors that are NULL, zero or hold a NULL or non-finite component, and rows without
-    a label or ``vec_id``, link with nothing.  Vectors whose length is not the usual one link only with
-    equal ones.  An empty table gives an empty result; other columns are ignored.
+    a label or ``vec_id``, link with nothing.  Vectors of each length are indexed on their own and link only
+    with each other.  An empty table gives an empty result; other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     number = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -132,16 +132,25 @@ def near_duplicate_vectors(
 
 def _class_links(classes: DataFrame, cosine: float, recall: float, sample_rows: int, cell_rows: int) -> DataFrame:
     """``(a, b, n)``: per searching class ``a`` and cell, a member ``b`` of its group there and the vectors it links."""
+    # A single number gets a zero beside it, so that there are two halves.
+    padded = F.when(F.size("embedding") == 1, F.concat("embedding", F.transform("embedding", lambda x: x - x))).otherwise(F.col("embedding"))
+    links = classes.sparkSession.createDataFrame([], "a long, b long, n long")
+    for r in classes.groupBy(F.size("embedding").alias("length")).count().where("count > 1").orderBy("length").collect():
+        same = classes.where(F.size("embedding") == r["length"]).withColumn("embedding", padded)
+        links = links.unionByName(_links_of_length(same, max(r["length"], 2), r["count"], cosine, recall, sample_rows, cell_rows))
+    return links
+
+
+def _links_of_length(
+    classes: DataFrame, length: int, count: int, cosine: float, recall: float, sample_rows: int, cell_rows: int
+) -> DataFrame:
+    """The links among ``count`` classes whose vectors all have ``length`` components."""
     schema = "a long, b long, n long"
-    usual = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if usual is None or usual["size"] < 2:
-        return classes.sparkSession.createDataFrame([], schema)
-    classes = classes.where(F.size("embedding") == usual["size"])
     picked = classes.select("embedding").orderBy(F.xxhash64("class_id")).limit(sample_rows).toPandas()["embedding"]
     sample, rng = unit(np.stack(picked.to_numpy()).astype(np.float64)), np.random.default_rng(11)
     labels = classes.select("label").distinct().count()
-    size = int(np.clip(np.sqrt(usual["count"] / (labels * cell_rows)), 2, len(sample) // 20 + 2))
-    half = usual["size"] // 2
+    size = int(np.clip(np.sqrt(count / (labels * cell_rows)), 2, len(sample) // 20 + 2))
+    half = length // 2
     codebooks = [fit_codebook(sample[:, part], size, rng) for part in (slice(None, half), slice(half, None))]
     slack = fit_slack(sample, codebooks, cosine, recall, rng)
 

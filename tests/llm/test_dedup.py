@@ -120,3 +120,16 @@ def test_repeated_passages_match_brute_force(documents, prose):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].content)) == (size, removed, spans, kept), i
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
     assert passages.remove_repeated_passages(documents(rows).where("false")).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for length, number in ((16, 60), (8, 20), (1, 2)):
+        for vector in np.abs(rng.normal(size=(number, length))) if length == 1 else rng.normal(size=(number, length)):
+            rows.append((len(rows), vector.tolist(), "a"))
+            rows.append((len(rows), (vector * 2 + 1e-4).tolist(), "a"))
+    found = multi_index.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    group = {r.vec_id: r.component_id for r in found}
+    assert len(found) == len(rows) and all(group[i] == group[i + 1] for i in range(0, len(rows), 2))
+    assert {group[i] for i in range(160, 164)} == {160}

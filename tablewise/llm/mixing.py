@@ -10,70 +10,48 @@ from __future__ import annotations
 
 import heapq
 import json
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.session import read_table
 
-#: Slots of one period of the schedule: weights are rounded to 1/PERIOD.
-PERIOD = 1000
-
-
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots per period of each source: at least 1, ``period`` in all, by largest remainder."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    share = {s: 1 + int(x) for s, x in exact.items()}
-    spare = period - sum(share.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:spare]:
-        share[s] += 1
-    return share
-
-
-def one_period(share: dict[str, int]) -> dict[str, list[int]]:
-    """Slot of each source's blocks in one period, by earliest deadline among released blocks."""
-    period = sum(share.values())
-    waiting = [(0, -(-period // n), s, 0) for s, n in share.items()]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in share}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, k))
-        _, s, k = heapq.heappop(ready)
-        slots[s].append(slot)
-        if k + 1 < share[s]:
-            heapq.heappush(waiting, ((k + 1) * period // share[s], -(-(k + 2) * period // share[s]), s, k + 1))
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[dict]:
-    """The schedule of all blocks: whole periods until a source runs out, then the rest by their weights.
-
-    One row per phase and source: its first and last block, the slots its blocks take in
-    a period, the slot at which the phase starts and the length of its period.
+#: Blocks of a source whose slots are kept in one row of the schedule.
+CHUNK = 1000
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, tuple[list[int], list[int]]]:
+    """Slot and phase of every block of each source, by earliest deadline among released blocks.
+
+    Releases and deadlines follow from a block's number and the exact weight.  When a source
+    runs out, a new phase starts with the others.  Sources of weight 0 come last, evenly.
     """
-    left, first, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    phase = 0
+    left = {s: n for s, n in blocks.items() if n}
+    placed: dict[str, tuple[list[int], list[int]]] = {s: ([], []) for s in left}
+    start = phase = 0
     while left:
         phase += 1
-        share = whole_shares({s: weights[s] for s in left}, min(period, sum(left.values())))
-        slots = one_period(share)
-        length = max(1, min(n // share[s] for s, n in left.items()))
-        for s in sorted(left):
-            taken = min(left[s], length * share[s])
-            rows.append(
-                {"name": s, "first": first[s], "last": first[s] + taken - 1, "slots": slots[s]}
-                | {"start": start, "period": sum(share.values()), "phase": phase}
-            )
-            first[s] += taken
-            left[s] -= taken
-        start += length * sum(share.values())
-        left = {s: n for s, n in left.items() if n}
-    return rows
+        exact = {s: Fraction(weights[s]) for s in left if weights[s] > 0} or dict.fromkeys(left, Fraction(1))
+        total = sum(exact.values())
+        every = {s: (total / w).as_integer_ratio() for s, w in exact.items()}
+        ready = [(-(-a // b), s, 1) for s, (a, b) in every.items()]
+        heapq.heapify(ready)
+        waiting: list[tuple[int, int, str, int]] = []
+        slot, s = 0, None
+        while s is None or left[s]:
+            while waiting and waiting[0][0] <= slot:
+                heapq.heappush(ready, heapq.heappop(waiting)[1:])
+            _, s, k = heapq.heappop(ready)
+            placed[s][0].append(start + slot)
+            placed[s][1].append(phase)
+            left[s] -= 1
+            slot += 1
+            a, b = every[s]
+            heapq.heappush(waiting, (k * a // b, -(-(k + 1) * a // b), s, k + 1))
+        start += slot
+        del left[s]
+    return placed
 
 
 def mix_sources(
@@ -103,10 +81,15 @@ def mix_sources(
     if weights is None:
         weight = {s: n**temperature for s, n in sizes.items()}
     else:
-        weight = {s: max(weights.get(s[1:], 0.0) if s != "none" else 0.0, 1e-9) for s in sizes}
+        weight = {s: weights.get(s[1:], 0.0) if s != "none" else 0.0 for s in sizes}
     blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
-    schema = "array<struct<name:string,first:long,last:long,start:long,slots:array<int>,period:int,phase:int>>"
-    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases(blocks, weight))), schema)))
+    chunks = [
+        {"name": s, "chunk": at // CHUNK, "slots": slots[at : at + CHUNK], "phases": phases[at : at + CHUNK]}
+        for s, (slots, phases) in schedule(blocks, weight).items()
+        for at in range(0, len(slots), CHUNK)
+    ]
+    schema = "array<struct<name:string,chunk:long,slots:array<long>,phases:array<int>>>"
+    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(chunks)), schema)))
     plan = plan.select(F.struct("*").alias("_plan"))
 
     buckets = max(1, -(-max(sizes.values(), default=1) // bucket_rows))
@@ -121,14 +104,13 @@ def mix_sources(
     place = F.row_number().over(Window.partitionBy("_name", "_bucket").orderBy("_order", *(["doc_id"] if "doc_id" in docs.columns else [])))
     rows = rows.withColumn("_place", place).join(before, ["_name", "_bucket"])
     rows = rows.withColumn("_place", F.col("_place") + F.col("_before") - 1).withColumn("_block", F.expr(f"_place div {block_rows}"))
-    # One row per source and phase: bounded by the square of the number of sources.
-    rows = rows.join(F.broadcast(plan), (F.col("_name") == F.col("_plan.name")) & F.col("_block").between(F.col("_plan.first"), F.col("_plan.last")))
-    done, each = F.col("_block") - F.col("_plan.first"), F.size("_plan.slots")
-    slot = F.col("_plan.start") + F.floor(done / each) * F.col("_plan.period") + F.get("_plan.slots", (done % each).cast("int"))
+    # One number per block of rows.
+    rows = rows.join(F.broadcast(plan), (F.col("_name") == F.col("_plan.name")) & (F.expr(f"_block div {CHUNK}") == F.col("_plan.chunk")))
+    within = (F.col("_block") % CHUNK).cast("int")
     return rows.select(
         *(F.col(c) for c in docs.columns),
-        F.col("_plan.phase").alias("mix_phase"),
-        (slot * block_rows + F.col("_place") % block_rows).alias("mix_position"),
+        F.get("_plan.phases", within).alias("mix_phase"),
+        (F.get("_plan.slots", within) * block_rows + F.col("_place") % block_rows).alias("mix_position"),
     )
 
 

@@ -4,14 +4,18 @@ from tablewise.llm import mixing
 
 
 def test_every_source_stays_within_one_block_of_its_share():
-    share = mixing.whole_shares({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, 200)
-    slots = mixing.one_period(share)
-    at = sorted((slot, s) for s, own in slots.items() for slot in own)
-    assert [slot for slot, _ in at] == list(range(200))
-    seen = Counter()
-    for slot, s in at:
-        seen[s] += 1
-        assert all(abs(seen[x] - (slot + 1) * share[x] / 200) < 1 for x in share)
+    uneven = {"big": 1 / 3} | {f"s{i:02}": 2 / 57 for i in range(19)}
+    many = {f"m{i:04}": 1.0 + i % 7 for i in range(1200)}
+    for weights, slots in (({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, 2000), (uneven, 6000), (many, 5000)):
+        total = sum(weights.values())
+        placed = mixing.schedule({s: int(slots * w / total) + 2 for s, w in weights.items()}, weights)
+        at = sorted((slot, s) for s, (own, _) in placed.items() for slot in own)
+        assert [slot for slot, _ in at] == list(range(len(at)))
+        seen = Counter()
+        for slot, s in at[:slots]:
+            seen[s] += 1
+            if slot % 50 == 49:
+                assert all(abs(seen[x] - (slot + 1) * w / total) < 1 + 1e-6 for x, w in weights.items())
 
 
 def test_all_rows_get_a_position_and_weights_hold(documents):

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import month_text_start, utc_date
-from tablewise.operators.dedupe import first_of_repeats, latest_per_key
+from tablewise.operators.dedupe import first_of_repeats
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, clean_loans, dti_cleaned, load_loans
 from tablewise.session import read_table, run_folder, unique_name
+from tablewise.sources.buckets import merge_buckets, read_buckets
 from tablewise.sources.landing import data_files, duplicate_files, files_to_load, is_loadable, mark_copies
 from tablewise.sources.tables import append_json_lines, read_json_lines
 
@@ -251,36 +252,13 @@ def load_landing_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ latest version per loan
 
 
-def merge_latest(spark: SparkSession, target_path: str, updates: DataFrame, version: int) -> str:
-    """Merge ``updates`` into the table at ``target_path``: one row per id, the latest landed.
+def merge_latest(target_path: str, lines: DataFrame) -> list[int]:
+    """Merge loan ``lines`` into the table at ``target_path``: one row per id, the latest landed.
 
-    Ties in ``landed_at`` go to the greatest ``source_file``.  The merge is a
-    max over (landed_at, source_file) per id, so it is idempotent and order
-    free: merging the same or older rows again changes nothing.  The merged
-    table is written as a new version folder and then recorded in the
-    table's commit log; a version missing from the log (a stopped merge) is
-    never read.
+    Ties in ``landed_at`` go to the greatest ``source_file``.  The order of merges does not
+    matter, and only the buckets with newer lines are written again; their numbers are returned.
     """
-    current = current_version(spark, target_path)
-    merged = updates if current is None else spark.read.parquet(current).unionByName(updates)
-    latest = latest_per_key(merged, ["id"], [LANDED, SOURCE])
-    out = f"{target_path}/{unique_name(f'v{version:06d}')}"
-    latest.write.parquet(out)
-    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(out).alias("path"), F.current_timestamp().alias("at"))
-    commit.write.mode("append").parquet(f"{target_path}/_commits")
-    return out
-
-
-def current_version(spark: SparkSession, target_path: str) -> str | None:
-    """The folder of the newest committed version, or None before the first merge."""
-    try:
-        commits = spark.read.parquet(f"{target_path}/_commits")
-    except Exception as err:  # no commit log yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-    newest = commits.orderBy(F.desc("version"), F.desc("at")).select("path").limit(1).collect()
-    return newest[0]["path"] if newest else None
+    return merge_buckets(target_path, lines, ["id"], [LANDED, SOURCE])
 
 
 def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,11 +271,11 @@ def upsert_latest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_loans(spark, data_dir)
     folder = run_folder(spark, "upsert_latest_loans")
     taken = files_to_load(listing).select("path", "modification_time")
-    for version, half in enumerate(landing_instants(listing, [0.5]), start=1):
+    for half in landing_instants(listing, [0.5]):
         early = F.unix_micros("modification_time") <= half
-        merge_latest(spark, folder, lines_of(lines, taken.where(early)), 2 * version - 1)
-        merge_latest(spark, folder, lines_of(lines, taken.where(~early)), 2 * version)
-    return spark.read.parquet(current_version(spark, folder)).select(*lines.columns)
+        merge_latest(folder, lines_of(lines, taken.where(early)))
+        merge_latest(folder, lines_of(lines, taken.where(~early)))
+    return read_buckets(folder, lines)
 
 
 # ------------------------------------------------------------ repeats

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import month_text_start, utc_month
-from tablewise.operators.dedupe import latest_per_key
 from tablewise.plans.ingest import (
     LANDED,
     LOADED_SCHEMA,
     SOURCE,
     TAKEN_FILES_SQL,
     check_cleaned,
-    current_version,
     failed_checks,
     landed_before,
     landing_instants,
@@ -30,6 +28,7 @@ from tablewise.plans.ingest import (
 )
 from tablewise.plans.loans import BAD, BAD_LIST_SQL, BAD_STATUSES, LOAN_TABLE_COLUMNS, bad_loan_label, clean_loans, exposure, load_loans
 from tablewise.session import run_folder, unique_name
+from tablewise.sources.buckets import read_buckets
 from tablewise.sources.landing import files_to_load
 
 # An issue month as the files write it.
@@ -278,11 +277,10 @@ def refresh_portfolio(spark: SparkSession, listing: DataFrame, lines: DataFrame,
     for batch, loaded in waiting.select("batch", "folder").orderBy("batch").collect():
         rows, quarantine = spark.read.schema(lines.schema).parquet(loaded), f"{folder}/quarantine/{unique_name('batch')}"
         failed_checks(rows).write.parquet(quarantine)
-        merge_latest(spark, f"{folder}/current", rows, batch)
+        merge_latest(f"{folder}/current", rows)
         record = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(quarantine).alias("quarantine"))
         record.write.mode("append").parquet(f"{folder}/refreshed")
-    current = current_version(spark, f"{folder}/current")
-    loans = spark.read.parquet(current) if current else latest_per_key(lines.where("false"), ["id"], [LANDED, SOURCE])
+    loans = read_buckets(f"{folder}/current", lines)
     cleaned = f"{folder}/cleaned/{unique_name('loans')}"
     clean_loans(loans).write.parquet(cleaned)
     check_cleaned(loans, spark.read.parquet(cleaned))

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablewise.plans.ingest import failed_checks, landed_before, landing_instants, load_new_files, merge_latest, current_version, read_loaded
+from tablewise.plans.ingest import failed_checks, landed_before, landing_instants, load_new_files, merge_latest, read_loaded
 from tablewise.session import run_folder
+from tablewise.sources.buckets import read_buckets
 from tablewise.sources.landing import duplicate_files, files_to_load
 
 T0 = dt.datetime(2018, 1, 1)
@@ -65,10 +66,10 @@ def test_load_once_survives_a_stop_between_write_and_record(spark):
 def test_merge_latest_is_idempotent(spark):
     folder = run_folder(spark, "test_merge")
     data = lines(spark, LINES).where(F.col("source_file") != "in/a (1).csv")
-    merge_latest(spark, folder, data.where(F.col("landed_at") <= F.lit(T0)), 1)
-    merge_latest(spark, folder, data, 2)
-    merge_latest(spark, folder, data.where(F.col("landed_at") <= F.lit(T0)), 3)
-    got = {r["id"]: r["loan_status"] for r in spark.read.parquet(current_version(spark, folder)).collect()}
+    merge_latest(folder, data.where(F.col("landed_at") <= F.lit(T0)))
+    merge_latest(folder, data)
+    merge_latest(folder, data.where(F.col("landed_at") <= F.lit(T0)))
+    got = {r["id"]: r["loan_status"] for r in read_buckets(folder, data).collect()}
     assert got == {1: "Charged Off", 2: "Current", 3: "Current"}
 
 
@@ -97,5 +98,5 @@ def test_arrivals_do_not_depend_on_the_time_zone(spark):
 def test_merging_the_same_version_again_keeps_the_table(spark):
     folder, data = run_folder(spark, "test_merge_again"), lines(spark, LINES)
     for _ in range(2):
-        merge_latest(spark, folder, data, 1)
-    assert spark.read.parquet(current_version(spark, folder)).count() == 3
+        merge_latest(folder, data)
+    assert read_buckets(folder, data).count() == 3

@@ -73,21 +73,36 @@ def numeric_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
 
-def text_values(df: DataFrame, same_zero: bool = False) -> DataFrame:
-    """Long form (column, value as text) of every present cell, in Spark's default text form.
+def text_values(df: DataFrame) -> DataFrame:
+    """Long form (column, value as text) of every present cell, in Spark's default text form."""
+    pairs = [F.struct(F.lit(n).alias("column"), F.when(_present(df, n), col(n).cast("string")).alias("value")) for n in df.columns]
+    return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
-    With ``same_zero``, -0.0 is written as 0.0 so that equal numbers share one text.
-    """
 
-    def as_text(name: str) -> Column:
-        dtype = df.schema[name].dataType
-        c = col(name)
-        if same_zero and isinstance(dtype, FLOAT_TYPES):
-            c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
-        return F.when(_present(df, name), c.cast("string"))
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of different present values per column, as (name, distinct).
 
-    pairs = [F.struct(F.lit(n).alias("column"), as_text(n).alias("value")) for n in df.columns]
-    return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    Whole numbers and instants are compared as integers and fractions as doubles, so neither
+    rounding nor the session's time zone makes two values one; all else is compared as text.
+    """
+    forms: dict[str, list[Column]] = {"bigint": [], "double": [], "string": []}
+    for field in df.schema:
+        value, kind = col(field.name), "string"
+        if isinstance(field.dataType, TimestampType):
+            value, kind = F.unix_micros(value), "bigint"
+        elif isinstance(field.dataType, DateType):
+            value, kind = F.unix_date(value), "bigint"
+        elif isinstance(field.dataType, INTEGER_TYPES):
+            kind = "bigint"
+        elif isinstance(field.dataType, FLOAT_TYPES):
+            kind = "double"
+        forms[kind].append(F.struct(F.lit(field.name).alias("name"), F.when(_present(df, field.name), value.cast(kind)).alias("value")))
+    counted = [
+        df.select(F.inline(F.array(*cells))).where("value is not null").distinct().groupBy("name").agg(F.count("*").alias("distinct"))
+        for cells in forms.values()
+        if cells
+    ]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def _one_row_to_rows(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -140,7 +155,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             for i, n in enumerate(df.columns)
         ],
     )
-    distinct = text_values(df, same_zero=True).distinct().groupBy(F.col("column").alias("name")).agg(F.count(F.lit(1)).alias("distinct"))
+    distinct = distinct_counts(df)
     joined = base.join(F.broadcast(distinct), "name", "left").withColumn(
         "distinct", F.coalesce(F.col("distinct"), F.lit(0).cast("long"))
     )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import utc_month
 from tablewise.operators import profile as P
 from tablewise.operators.drift import value_drift
+from tablewise.operators.running_profile import merge_parts, profile_parts
 from tablewise.plans.churn import load_churn
+from tablewise.plans.ingest import SOURCE, landed_before, landing_instants, load_listing, read_log
 from tablewise.plans.loans import LOAN_TABLE_COLUMNS, load_loans
 from tablewise.plans.sql_text import bin_sql, missing_sql
+from tablewise.session import run_folder, unique_name
+from tablewise.sources.landing import files_to_load
 
 _NUMERIC = [n for n, k in LOAN_TABLE_COLUMNS if k in ("bigint", "int", "double")]
 _KINDS = dict(LOAN_TABLE_COLUMNS)
@@ -161,6 +167,43 @@ def profile_loans_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_report(load_loans(spark, data_dir))
 
 
+# ------------------------------------------------------------ the running profile
+
+PROFILED_FILES = "run string, path string"
+
+
+def update_profile(spark: SparkSession, listing: DataFrame, read_files: Callable[[list[str]], DataFrame], folder: str) -> int:
+    """Save below ``folder`` what each newly landed file adds to the profile; return how many there were.
+
+    ``read_files`` is called once, with the paths of the new files only.  The files are recorded
+    after their parts are written, so a run that was stopped has changed nothing.
+    """
+    known = read_log(spark, f"{folder}/files", PROFILED_FILES)
+    new = [r["path"] for r in files_to_load(listing).join(known, "path", "left_anti").select("path").collect()]
+    if new:
+        run = unique_name("run")
+        profile_parts(read_files(new), SOURCE).write.parquet(f"{folder}/parts/{run}")
+        record = spark.createDataFrame([(run, path) for path in new], PROFILED_FILES)
+        record.coalesce(1).write.mode("append").parquet(f"{folder}/files")
+    return len(new)
+
+
+def read_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of all recorded files, from their saved parts."""
+    runs = [r["run"] for r in read_log(spark, f"{folder}/files", PROFILED_FILES).select("run").distinct().collect()]
+    return merge_parts(spark.read.parquet(*[f"{folder}/parts/{run}" for run in runs]))
+
+
+def update_loan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every loan column, kept up to date over two nights of landed files."""
+    listing, lines = load_listing(spark, data_dir), load_loans(spark, data_dir)
+    folder = run_folder(spark, "update_loan_profile")
+    read_files = lambda paths: lines.where(F.col(SOURCE).isin(paths))
+    for night in landing_instants(listing, [0.5, 1.0]):
+        update_profile(spark, landed_before(listing, night), read_files, folder)
+    return read_profile(spark, folder)
+
+
 # Jobs of this module that take (spark, data_dir), by name.
 JOBS = (
     "profile_overview",
@@ -173,4 +216,5 @@ JOBS = (
     "profile_loans_report",
     "profile_churn_report",
     "profile_drift_by_month",
+    "update_loan_profile",
 )

@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 from tablewise.functions.dates import utc_date
 from tablewise.functions.text import extract_digits, leading_integer, strip_unit
 from tablewise.operators.dedupe import latest_per_key
-from tablewise.plans.loans import BAD, bad_loan_label, dti_cleaned
+from tablewise.plans.loans import BAD, BAD_STATUSES, bad_loan_label, dti_cleaned
+from tablewise.sources.landing import files_to_load
 
 BATCH_COLUMN = "batch_id"
 
@@ -77,6 +78,31 @@ def day_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def turning_bad(lines: DataFrame) -> DataFrame:
+    """Per loan, the lines at which its status turned bad: ``(id, alerts)``, brought up to date with every line.
+
+    A loan's lines are ordered by ``landed_at``, then ``source_file``.  An alert is a line with
+    a bad status that is the first or follows one without.  The state keeps a loan's lines (file,
+    time and status, copies once), so a late line can add, change or withdraw alerts.
+    """
+    line = F.struct("landed_at", "source_file", "loan_status")
+    is_bad = lambda status: F.coalesce(status.isin(list(BAD_STATUSES)), F.lit(False))
+    before = lambda i: F.when(i > 0, F.get("_lines", i - 1)["loan_status"])
+    alerts = F.transform(
+        "_lines",
+        lambda r, i: F.when(
+            is_bad(r["loan_status"]) & ~is_bad(before(i)),
+            F.struct(
+                r["source_file"].alias("source_file"),
+                r["landed_at"].alias("turned_bad_at"),
+                before(i).alias("old_status"),
+                r["loan_status"].alias("new_status"),
+            ),
+        ),
+    )
+    return lines.groupBy("id").agg(F.array_sort(F.collect_set(line)).alias("_lines")).select("id", F.array_compact(alerts).alias("alerts"))
+
+
 def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch's updated rows to ``path/batch_id=N``.
 
@@ -177,3 +203,17 @@ def stream_rows_by_landing_day(
     run_available(start_upsert(counts, f"{folder}/days", f"{folder}/checkpoint"))
     table = read_upsert_log(spark, f"{folder}/days", ["day"])
     return table.select("day", "rows", F.size("_files").cast("long").alias("files"), "bad_loans")
+
+
+def stream_loans_turning_bad(
+    spark: SparkSession, source: str, schema: StructType, listing: DataFrame, folder: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Every time a loan turned bad, over the lines landed in ``source`` from the files that a loader takes.
+
+    ``listing`` tells copies of earlier files, whose lines do not count.  One row per alert:
+    ``id, source_file, turned_bad_at, old_status, new_status``.
+    """
+    taken = files_to_load(listing).select(F.col("path").alias("source_file"))
+    lines = read_loan_stream(spark, source, schema, files_per_batch).join(taken, "source_file", "left_semi")
+    run_available(start_upsert(turning_bad(lines), f"{folder}/alerts", f"{folder}/checkpoint"))
+    return read_upsert_log(spark, f"{folder}/alerts", ["id"]).select("id", F.inline("alerts"))

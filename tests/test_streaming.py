@@ -54,3 +54,26 @@ def test_upsert_log_snapshot(spark):
     write(spark.createDataFrame([("NY", 7), ("TX", 1)], "k string, n int"), 2)
     got = {tuple(r) for r in S.read_upsert_log(spark, log, ["k"]).collect()}
     assert got == {("CA", 5), ("NY", 7), ("TX", 1)}
+
+
+def test_late_lines_add_change_and_withdraw_alerts(spark):
+    root, day = run_folder(spark, "test_turning_bad"), [dt.datetime(2018, 1, d) for d in range(1, 9)]
+    # Made-up loan lines: (id, landed on day, status); file 6 is a copy of file 2.
+    arrivals = [
+        [(1, 3, "Default"), (1, 5, "Charged Off"), (2, 2, "Charged Off"), (2, 2, "Charged Off"), (3, 4, None)],
+        [(1, 4, "In Grace Period"), (2, 1, "Charged Off"), (2, 6, "Charged Off"), (3, 5, "Charged Off")],
+        [(1, 2, "Late (16-30 days)"), (3, 3, "Charged Off"), (2, 3, "Current"), (2, 7, "Late (31-120 days)")],
+    ]
+    listing = spark.createDataFrame(
+        [(f"f{d}.csv", 1, day[d], "same" if d in (2, 6) else f"h{d}") for d in range(1, 8)],
+        "path string, length long, modification_time timestamp, content_md5 string",
+    )
+    for rows in arrivals:
+        lines = spark.createDataFrame([(i, f"f{d}.csv", day[d], s) for i, d, s in rows], "id long, source_file string, landed_at timestamp, loan_status string")
+        lines.write.mode("append").parquet(f"{root}/landed")
+        for _ in range(2):
+            alerts = S.stream_loans_turning_bad(spark, f"{root}/landed", lines.schema, listing, root)
+    assert sorted((r.id, r.source_file, r.old_status or "", r.new_status) for r in alerts.collect()) == [
+        (1, "f2.csv", "", "Late (16-30 days)"), (1, "f4.csv", "Default", "In Grace Period"), (2, "f1.csv", "", "Charged Off"),
+        (2, "f7.csv", "Current", "Late (31-120 days)"), (3, "f3.csv", "", "Charged Off"), (3, "f5.csv", "", "Charged Off"),
+    ]

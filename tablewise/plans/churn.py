@@ -6,6 +6,8 @@ customers; :func:`prepare_churn` reads it as a number with blanks missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,7 +20,7 @@ from tablewise.operators.reshape import long_values
 from tablewise.operators.sampling import split_part
 from tablewise.operators.stats import crosstab, crosstab_long, describe_columns, frequent_values
 from tablewise.plans.sql_text import bin_sql, decimal_sql, describe_sql, frequent_sql, missing_counts_sql
-from tablewise.session import read_table, run_folder
+from tablewise.session import read_table, run_folder, saved
 
 CHURN_TABLE = "churn_customers"
 LABEL = "Churn"
@@ -335,6 +337,31 @@ def churn_survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("Contract", "tenure", "at_risk", "churned", stayed.alias("survival"))
 
 
+def service_bundles(customers: DataFrame, services: Sequence[str] = SERVICE_COLUMNS, support: float = 0.1) -> DataFrame:
+    """Combinations of service values that more than ``support`` of all customers have: ``(bundle, customers, churned)``.
+
+    A bundle to which all of its customers add the same further value is left out for the larger
+    one.  Customers are first counted per set of services, so the cube over all choices of
+    columns grows with the number of such sets, not of customers.
+    """
+    counted = customers.groupBy(*services).agg(F.count("*").alias("customers"), F.count_if(F.col(LABEL) == CHURNED).alias("churned"))
+    total = customers.agg(F.count("*")).scalar()
+    cells = counted.cube(*services).agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned"), *[F.grouping(c).alias(f"_{c}") for c in services])
+    for c in services:
+        cells = cells.where(F.col(c).isNotNull() | (F.col(f"_{c}") == 1))
+    parts = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), c)) for c in services]))
+    often = cells.select(parts.alias("parts"), "customers", "churned").where((F.size("parts") > 0) & (F.col("customers") > support * total))
+    named = saved(often.withColumn("bundle", F.array_join("parts", ", ")))
+    smaller = F.transform("parts", lambda _, i: F.array_join(F.filter("parts", lambda _, k: k != i), ", "))
+    within = named.select(F.explode(smaller).alias("bundle"), "customers").distinct()
+    return named.join(within, ["bundle", "customers"], "left_anti").select("bundle", "customers", "churned")
+
+
+def churn_service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services that more than a tenth of the customers have together, and how many of these left."""
+    return service_bundles(customers_once(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir), by name.
 JOBS = (
     "churn_total_charges_parse",
@@ -352,4 +379,5 @@ JOBS = (
     "churn_train_test_split",
     "churn_drivers",
     "churn_survival_by_contract",
+    "churn_service_bundles",
 )

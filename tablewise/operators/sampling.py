@@ -26,3 +26,12 @@ def split_part(key: Column, fraction: float, seed: int, names: tuple[str, str] =
 def keyed_split(df: DataFrame, key: str, fraction: float, seed: int, part: str = "part") -> DataFrame:
     """``df`` with a ``part`` column: ``train`` or ``test`` by key, ``fraction`` to train."""
     return df.withColumn(part, split_part(F.col(key), fraction, seed))
+
+
+def hashed_sample(df: DataFrame, rows: int, total: int, *keys: str) -> DataFrame:
+    """About ``rows`` of the ``total`` rows of ``df``, all if there are no more: those with a low hash of ``keys``.
+
+    No task returns more than its share, unlike with a sorted limit, so the sample can be collected.
+    """
+    share = int(min(1.0, rows / max(total, 1)) * 2**31)
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(2**31)) <= share)

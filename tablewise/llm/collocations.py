@@ -161,7 +161,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.where(F.col("n") >= min_count)
     found = frequent.withColumn("words", F.lit(1))
-    top = frequent.orderBy(F.desc("n"), "lang", "phrase").limit(ranked + 1).toArrow().to_pydict()
+    # Saved first, so that the commonest words are found on the executors.
+    top = saved(frequent.orderBy(F.desc("n"), "lang", "phrase").limit(ranked + 1)).orderBy(F.desc("n"), "lang", "phrase").toArrow().to_pydict()
     known: dict[str, dict[bytes, int]] = {}
     texts = list(zip(top["lang"], top["phrase"]))[:ranked]
     for rank, (lang, word) in enumerate(texts):
@@ -178,7 +179,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
         number = named.count()
         if length == max_words or not number:
             break
-        top = named.where("cell is not null").orderBy(F.desc("n"), "cell").limit(ranked).select("cell", "phrase").toArrow()
+        top = saved(named.where("cell is not null").orderBy(F.desc("n"), "cell").limit(ranked)).orderBy(F.desc("n"), "cell").select("cell", "phrase").toArrow()
         cells = top.column("cell").to_numpy()
         order = np.argsort(cells)
         ranking.phrases.append((cells[order], order))

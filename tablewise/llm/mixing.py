@@ -94,21 +94,24 @@ def mix_sources(
 
     buckets = max(1, -(-max(sizes.values(), default=1) // bucket_rows))
     key = F.xxhash64(*(F.col(c) for c in docs.columns if c in ("doc_id", "source")), F.lit(seed))
-    rows = docs.withColumns({"_name": name, "_order": key}).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+    # The documents' own columns travel as one, so that no working column can clash with them.
+    number = F.col("doc_id") if "doc_id" in docs.columns else F.lit(None)
+    rows = docs.select(F.struct("*").alias("row"), name.alias("_name"), key.alias("_order"), number.alias("_id"))
+    rows = rows.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     before = (
         rows.groupBy("_name", "_bucket")
         .agg(F.count("*").alias("n"))
         .withColumn("_before", F.sum("n").over(Window.partitionBy("_name").orderBy("_bucket")) - F.col("n"))
         .drop("n")
     )
-    place = F.row_number().over(Window.partitionBy("_name", "_bucket").orderBy("_order", *(["doc_id"] if "doc_id" in docs.columns else [])))
+    place = F.row_number().over(Window.partitionBy("_name", "_bucket").orderBy("_order", "_id"))
     rows = rows.withColumn("_place", place).join(before, ["_name", "_bucket"])
     rows = rows.withColumn("_place", F.col("_place") + F.col("_before") - 1).withColumn("_block", F.expr(f"_place div {block_rows}"))
     # One number per block of rows.
     rows = rows.join(F.broadcast(plan), (F.col("_name") == F.col("_plan.name")) & (F.expr(f"_block div {CHUNK}") == F.col("_plan.chunk")))
     within = (F.col("_block") % CHUNK).cast("int")
     return rows.select(
-        *(F.col(c) for c in docs.columns),
+        "row.*",
         F.get("_plan.phases", within).alias("mix_phase"),
         (F.get("_plan.slots", within) * block_rows + F.col("_place") % block_rows).alias("mix_position"),
     )

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.graph import block_components, connected_components
+from tablewise.llm.graph import block_components
+from tablewise.operators.components import connected_components
+from tablewise.operators.sampling import hashed_sample
 from tablewise.session import read_table, saved
 
 
@@ -93,7 +95,7 @@ def near_duplicate_vectors(
     with a cosine of at least ``cosine`` are linked.  ``n_links`` counts the other
     vectors linked directly, ``component_id`` is the smallest ``vec_id`` reachable, and
     ``kept`` marks it.  Equal vectors are searched as one.  The codebooks are fitted on
-    at most ``sample_rows`` different vectors and grow with the table, to about
+    about ``sample_rows`` different vectors and grow with the table, to about
     ``cell_rows`` vectors a cell; every vector is filed and searched.
 
     Vectors that are NULL, zero or hold a NULL or non-finite component, and rows without
@@ -146,7 +148,7 @@ def _links_of_length(
 ) -> DataFrame:
     """The links among ``count`` classes whose vectors all have ``length`` components."""
     schema = "a long, b long, n long"
-    picked = classes.select("embedding").orderBy(F.xxhash64("class_id")).limit(sample_rows).toPandas()["embedding"]
+    picked = hashed_sample(classes, sample_rows, count, "class_id").select("embedding").toPandas()["embedding"]
     sample, rng = unit(np.stack(picked.to_numpy()).astype(np.float64)), np.random.default_rng(11)
     labels = classes.select("label").distinct().count()
     size = int(np.clip(np.sqrt(count / (labels * cell_rows)), 2, len(sample) // 20 + 2))

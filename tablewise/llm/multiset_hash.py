@@ -11,31 +11,31 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewise.session import read_table
-
 #: Lanes for equality, each a sum modulo 2**32.
 WIDE_LANES = 8
 #: Numbers that each hold four bit counts, 16 bits apart and modulo 2**14.
 COUNT_WORDS = 32
 EACH_COUNT = 0x0001_0001_0001_0001
 COUNT_LIMIT = 0x3FFF_3FFF_3FFF_3FFF
-#: Ranges of document ids that are ordered side by side.
-ID_RANGES = 4096
 
 
 def fingerprint(text: Column) -> Column:
-    """The vector of a text: the sum of those of its paragraphs and clauses."""
+    """The vector of a text: the sum of those of its paragraphs and clauses.
+
+    An empty text is one empty paragraph; a NULL text has no vector.  Each lane hashes its
+    number before the part, so that parts which collide in one lane differ in the others.
+    """
     paragraphs = F.split(text, "\n")
     wide = F.aggregate(
         paragraphs,
         F.array_repeat(F.lit(0).cast("long"), WIDE_LANES),
-        lambda total, part: F.transform(total, lambda lane, i: (lane + F.pmod(F.xxhash64(part, i), F.lit(2**32))) % 2**32),
+        lambda total, part: F.transform(total, lambda lane, i: (lane + F.pmod(F.xxhash64(i, part), F.lit(2**32))) % 2**32),
     )
     clauses = F.filter(F.split(text, r"[\p{P}\p{S}\n]+\s*"), lambda s: s != "")
-    hashes = F.transform(clauses, lambda s: F.array(F.xxhash64(s, F.lit(1)), F.xxhash64(s, F.lit(2))))
+    hashes = F.transform(clauses, lambda s: F.array(F.xxhash64(F.lit(1), s), F.xxhash64(F.lit(2), s)))
 
     def add(total: Column, pair: Column) -> Column:
         bits = lambda i: F.call_function("shiftrightunsigned", F.get(pair, F.shiftright(i, 4)), i.bitwiseAND(15))
@@ -45,6 +45,25 @@ def fingerprint(text: Column) -> Column:
     return F.concat(wide, F.array(F.size(clauses).cast("long")), counts)
 
 
+def insert(total: Column, part: Column) -> Column:
+    """The vector of a text after more paragraphs, whose vector is ``part``, have joined it."""
+    return _by_lane(total, part, lambda a, b: (a + b) % 2**32, lambda a, b: (a + b).bitwiseAND(F.lit(COUNT_LIMIT)))
+
+
+def delete(total: Column, part: Column) -> Column:
+    """The vector of a text without the paragraphs whose vector is ``part``: the inverse of :func:`insert`."""
+    # One more than the greatest count is lent to each of the four, so that none borrows from the next.
+    lent = F.lit(EACH_COUNT << 14)
+    return _by_lane(total, part, lambda a, b: F.pmod(a - b, F.lit(2**32)), lambda a, b: (a + lent - b).bitwiseAND(F.lit(COUNT_LIMIT)), sign=-1)
+
+
+def _by_lane(one: Column, other: Column, wide, counts, sign: int = 1) -> Column:
+    return F.transform(
+        F.arrays_zip(one.alias("a"), other.alias("b")),
+        lambda x, i: F.when(i < WIDE_LANES, wide(x["a"], x["b"])).when(i == WIDE_LANES, x["a"] + sign * x["b"]).otherwise(counts(x["a"], x["b"])),
+    )
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common clauses of two fingerprints, 0 to 1.
 
@@ -70,77 +89,3 @@ def likeness(one: Column, other: Column) -> Column:
 
 def as_text(vector: Column) -> Column:
     return F.array_join(F.transform(vector, lambda x: F.lower(F.hex(x))), ".")
-
-
-def previous_documents(sizes: DataFrame) -> DataFrame:
-    """``(doc_id, previous, room)``: the document before each in the order of ids, the last one before the first.
-
-    ``sizes`` has ``doc_id`` and ``n_chars``; ``room`` is half the previous document's
-    length.  Ids are ordered within ranges, and only the ranges' ends across them.
-    """
-    bounds = sizes.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    width = (F.col("high").cast("double") - F.col("low") + 1) / ID_RANGES
-    ranged = sizes.join(F.broadcast(bounds)).select(
-        "doc_id", "n_chars", F.floor((F.col("doc_id").cast("double") - F.col("low")) / width).alias("range")
-    )
-    last = ranged.groupBy("range").agg(F.max(F.struct("doc_id", "n_chars")).alias("last"))
-    # At most ID_RANGES rows from here on.
-    ordered = Window.orderBy("range")
-    overall = F.max("last").over(Window.partitionBy())
-    ends = last.select("range", F.coalesce(F.lag("last").over(ordered), overall).alias("end"))
-    before = F.lag(F.struct("doc_id", "n_chars")).over(Window.partitionBy("range").orderBy("doc_id"))
-    placed = ranged.withColumn("before", before).join(F.broadcast(ends), "range").withColumn("before", F.coalesce("before", "end"))
-    return placed.select("doc_id", F.col("before.doc_id").alias("previous"), F.floor(F.col("before.n_chars") / 2).cast("int").alias("room"))
-
-
-def compare_with_next(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text, of an edited copy, and how alike they are.
-
-    The edited copy replaces the last half of a text (rounded down) by as many characters
-    from the start of the next document in the order of ``doc_id``; the last one is
-    followed by the first.  Returns ``doc_id, n_chars, edited, fingerprint,
-    edited_fingerprint, near_edited, near_next`` with fingerprints as vectors.
-
-    NULL texts count as empty, and empty texts are alike.  Rows that repeat a ``doc_id``
-    are each returned; as the next document such an id stands for its smallest text.  A
-    row without a ``doc_id`` has no next document: what depends on one is NULL.
-    Other columns are ignored.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("fingerprint", fingerprint(F.col("text")))
-    sizes = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"))
-    heads = (
-        texts.join(previous_documents(sizes), "doc_id")
-        .select("previous", F.struct(F.expr("left(text, room)").alias("head"), "fingerprint").alias("next"))
-        .groupBy("previous")
-        .agg(F.min("next").alias("next"))
-    )
-    half = F.floor(F.length("text") / 2).cast("int")
-    joined = texts.join(heads, texts.doc_id == heads.previous, "left").select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "fingerprint",
-        F.concat(F.left("text", F.length("text") - half), F.left("next.head", half)).alias("edited"),
-        F.col("next.fingerprint").alias("next_fingerprint"),
-    )
-    joined = joined.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    return joined.withColumns(
-        {
-            "near_edited": likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
-            "near_next": likeness(F.col("fingerprint"), F.col("next_fingerprint")),
-        }
-    ).drop("next_fingerprint")
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every row of ``documents`` beside that of an edited copy."""
-    found = compare_with_next(read_table(spark, data_dir, "documents"))
-    return found.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        as_text(F.col("fingerprint")).alias("fingerprint"),
-        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
-    )

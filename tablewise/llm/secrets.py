@@ -186,14 +186,17 @@ def mask_secrets(docs: DataFrame, path: str | None = "source") -> DataFrame:
     """
     secret = scan_secrets(docs, path).where("is_secret")
     masked = secret.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_set("number").alias("_masked"))
-    rows = docs.join(masked, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = rows.join(masked, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
+    found = F.regexp_extract_all("row.text", F.lit(CANDIDATE), F.lit(0))
     shown = F.transform(found, lambda value, i: F.when(F.array_contains("_masked", i), F.concat(F.regexp_extract(value, LEAD, 0), F.lit(MASK))).otherwise(value))
-    pieces = F.zip_with(F.split("text", CANDIDATE, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    rows = rows.withColumn("text", F.when(F.col("_masked").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text")))
+    pieces = F.zip_with(F.split("row.text", CANDIDATE, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    changed = F.col("_masked").isNotNull()
+    rows = rows.select("row", changed.alias("_changed"), F.when(changed, F.array_join(pieces, "")).otherwise(F.col("row.text")).alias("_text"))
+    new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_masked").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("_changed"), F.length("_text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

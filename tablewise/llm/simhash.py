@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.graph import connected_components
 from tablewise.llm.vantage import near_links
+from tablewise.operators.components import connected_components
 from tablewise.session import read_table, saved
 
 #: Words hashed at a time, so that a very long text needs no more memory than a short one.
@@ -81,8 +81,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     # Only a row without an id takes the stand-in; its text still tells it apart.
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id")]
     first = first.select(*key, F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.select("*", *key, F.xxhash64("text").alias("_hash"))
-    return rows.join(first, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), *key, F.xxhash64("text").alias("_hash"))
+    return rows.join(first, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,12 @@ def fit_non_negative(
     features that are clearly more common in confirmed toxic documents than in unlabelled
     text get a weight, so that a language or topic does not count: in at least three of
     them and one in 200, and ``LIFT`` times as many as expected.
+
+    A text without any such feature scores at most ``prior``, so that a few examples never
+    condemn all texts.  Without a confirmed toxic document, all score 0.001.
     """
     if not toxic or not unlabelled:
-        return ToxicityModel({}, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
+        return ToxicityModel({}, float(np.log(0.001 / 0.999)))
     counts, others = np.zeros(FEATURES), np.zeros(FEATURES)
     for total, rows in ((counts, toxic), (others, unlabelled)):
         for row in rows:
@@ -104,7 +107,7 @@ def fit_non_negative(
         gradient[:-1] += decay * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         theta -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(dict(zip(ids.tolist(), theta[:-1].tolist())), float(theta[-1]))
+    return ToxicityModel(dict(zip(ids.tolist(), theta[:-1].tolist())), float(min(theta[-1], np.log(prior / (1 - prior)))))
 
 
 def is_held_out(doc_id: str = "doc_id"):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.graph import block_components
+from tablewise.operators.sampling import hashed_sample
 
 HALVES = (0, 32)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -77,10 +78,10 @@ def near_links(prints: DataFrame, distance: int = 3, sample_rows: int = 20_000,
     ``prints`` holds distinct values in the column ``fingerprint`` (long).  Every
     link joins two values of one component and all components are complete, but a
     dense cluster gives one link per value, not all of its pairs.  Trees are planted
-    from at most ``sample_rows`` values; all values are searched.
+    from about ``sample_rows`` values; all values are searched.
     """
     total = prints.count()
-    picked = prints.orderBy(F.xxhash64("fingerprint", F.lit(1))).limit(sample_rows).toPandas()["fingerprint"]
+    picked = hashed_sample(prints, sample_rows, total, "fingerprint").select("fingerprint").toPandas()["fingerprint"]
     sample = picked.to_numpy(np.int64).view(np.uint64)
     leaf = leaf_rows * len(sample) / max(total, 1)
     trees = [plant((sample >> np.uint64(shift)) & LOW_HALF, leaf) for shift in HALVES]

@@ -2,6 +2,7 @@ import pytest
 
 #: Columns whose names operators also use, to show that they do not clash.
 CLASHING = ["name", "first", "start", "phase", "n", "fingerprint", "component_id", "gram", "candidate", "confirmed"]
+CLASHING += ["_id", "_hash", "_doc", "_masked", "_text", "_changed", "_name", "_order", "_bucket", "_before", "_place", "_block", "_plan", "row"]
 
 
 @pytest.fixture(scope="session")

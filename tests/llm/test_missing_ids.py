@@ -3,7 +3,7 @@
 import corpus_pipeline
 import pytest
 
-from tablewise.llm import multi_index, multiset_hash, passages, secrets, simhash, web_archive
+from tablewise.llm import multi_index, passages, secrets, simhash, web_archive
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,7 @@ def test_one_document_of_each_group_stays(spark, docs):
     kept = [(r.doc_id, r.text or "") for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
     texts = {r.text or "" for r in docs.collect()}
     assert len(kept) == len(texts) and {t for _, t in kept} == texts
+    assert {r.row + r._id + r._hash for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {"xxx"}
     assert {i for i, t in kept if t == ""} == {9} and sum(i is None for i, _ in kept) == 2
     assert simhash.near_duplicate_groups(docs).count() == docs.count()
 
@@ -28,6 +29,7 @@ def test_secrets_without_an_id_are_masked(docs):
     texts = [r.text or "" for r in secrets.mask_secrets(docs).collect()]
     assert len(texts) == docs.count() and not any("hunter2" in t for t in texts)
     assert sum(secrets.MASK in t for t in texts) == 1
+    assert {r._doc + r._hash + r.row for r in secrets.mask_secrets(docs).collect()} == {"xxx"}
 
 
 def test_passages_are_removed_from_documents_without_an_id(docs):
@@ -36,12 +38,6 @@ def test_passages_are_removed_from_documents_without_an_id(docs):
     assert len(rows) == 7 and {r.doc_id for r in shared} == {None, 7, 8} and all(r.n_removed == r.n_bytes for r in shared)
 
 
-def test_a_document_without_an_id_has_no_next_one(docs):
-    rows = multiset_hash.compare_with_next(docs).collect()
-    assert len(rows) == docs.count()
-    assert all((r.edited is None) == (r.doc_id is None) and r.fingerprint for r in rows)
-
-
 def test_vectors_without_an_id_stand_alone(spark):
     rows = [(None, [1.0, 2.0], 0), (None, [1.0, 2.0], 0), (3, [1.0, 2.0], 0), (4, [1.0, 2.0], 0)]
     found = multi_index.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()

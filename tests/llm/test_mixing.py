@@ -29,3 +29,5 @@ def test_all_rows_get_a_position_and_weights_hold(documents):
         assert abs(seen["big"] - 0.75 * k) <= 12
     assert mixing.mix_sources(docs.where("false")).count() == 0
     assert mixing.mix_sources(docs).drop("mix_phase", "mix_position").columns == docs.columns
+    own = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
+    assert {tuple(r[c] for c in own) for r in mixed} == {("x",) * len(own)}

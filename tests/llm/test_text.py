@@ -71,7 +71,10 @@ def test_toxicity_finds_held_out_documents(documents, prose):
     assert held and all(r.predicted == (r.doc_id % 8 == 0) for r in held)
     assert {r.predicted for r in scored.where("doc_id >= 2000").collect()} == {0}
     assert scored.columns[: len(docs.columns)] == docs.columns
+    few = toxicity.fit_toxicity(docs, labels.where("doc_id < 60"))
+    assert toxicity.score_toxicity(docs.where("doc_id % 8 <> 0"), few).where("predicted = 1").count() == 0
     nothing = toxicity.fit_toxicity(docs, labels.where("false"))
+    assert toxicity.score_toxicity(docs, nothing).where("predicted = 1").count() == 0
     assert toxicity.score_toxicity(docs.where("false"), nothing).count() == 0
 
 
@@ -131,26 +134,32 @@ def test_short_broken_up_and_letter_only_secrets_are_found(documents, prose):
     assert masked[20] == others[0][1]
 
 
-def test_fingerprints_add_up_and_edited_texts_are_close(documents, prose):
-    rows = [(i, "\n".join(f"{prose(i * 50 + k, 12)}." for k in range(40))) for i in range(1, 9)]
-    rows += [(20, None), (21, ""), (22, "x"), (23, rows[0][1]), (24, "\n".join(reversed(rows[0][1].split("\n"))))]
-    got = {r.doc_id: r for r in multiset_hash.compare_with_next(documents(rows)).collect()}
-    texts = {i: t or "" for i, t in rows}
-    order = sorted(texts)
-    for k, i in enumerate(order):
-        half, after = len(texts[i]) // 2, texts[order[(k + 1) % len(order)]]
-        assert got[i].edited == texts[i][: len(texts[i]) - half] + after[:half]
-    assert got[1].fingerprint == got[23].fingerprint == got[24].fingerprint != got[2].fingerprint
-    # Half the clauses are common to a text and its edited copy; an estimate's standard deviation is about 0.09.
-    assert all(0.15 < got[i].near_edited < 0.85 and got[i].near_next < 0.35 for i in range(1, 8))
-    assert got[20].near_next == 1.0 and got[23].near_next == 1.0
-    assert multiset_hash.compare_with_next(documents(rows).where("false")).count() == 0
+def vectors(docs):
+    return docs.select("doc_id", multiset_hash.fingerprint(F.coalesce("text", F.lit(""))).alias("v"))
 
 
-def test_long_unrelated_texts_are_not_alike(documents):
+def test_fingerprints_grow_and_shrink_by_paragraphs_in_any_order(documents, prose):
+    parts = ["\n".join(f"{prose(i * 50 + k, 12)}; {prose(k, 3)}." for k in range(40)) for i in range(3)] + ["", "x", "x\nx"]
+    pairs = [(a, b) for a in parts for b in parts]
+    rows = documents([(i, "\n".join(pair)) for i, pair in enumerate(pairs)])
+    one, other = (vectors(documents([(i, pair[k]) for i, pair in enumerate(pairs)])).withColumnRenamed("v", name) for k, name in enumerate("ab"))
+    both = vectors(rows).join(one, "doc_id").join(other, "doc_id")
+    got = both.select("*", multiset_hash.insert(F.col("a"), F.col("b")).alias("sum"), multiset_hash.delete(F.col("v"), F.col("b")).alias("rest"))
+    assert all(r["sum"] == r.v and r.rest == r.a for r in got.collect())
+    turned = {tuple(r.v) for r in vectors(documents([(1, parts[0]), (2, "\n".join(reversed(parts[0].split("\n"))))])).collect()}
+    assert len(turned) == 1 and len({tuple(r.v) for r in vectors(documents(list(enumerate(parts)))).collect()}) == len(parts)
+
+
+def alike(docs, one, other):
+    found = vectors(docs.where(F.col("doc_id") == one)).join(vectors(docs.where(F.col("doc_id") == other)).select(F.col("v").alias("w")))
+    return found.select(multiset_hash.likeness(F.col("v"), F.col("w"))).first()[0]
+
+
+def test_likeness_estimates_the_share_of_common_clauses(documents, prose):
+    clauses = [f"{prose(k, 9)}." for k in range(400)]
+    short = documents([(1, " ".join(clauses[:200])), (2, " ".join(clauses[50:250])), (3, " ".join(clauses[200:])), (4, None), (5, "")])
+    # An estimate's standard deviation is about 0.09.
+    assert 0.4 < alike(short, 1, 2) < 1 and alike(short, 1, 3) < 0.35 and alike(short, 4, 5) == 1.0
     rows = [(i, "\n".join(f"{i} line {k}" for k in range(40_000))) for i in (1, 2)]
-    rows.append((3, rows[0][1][: len(rows[0][1]) * 3 // 4]))
-    got = {r.doc_id: r for r in multiset_hash.compare_with_next(documents(rows)).collect()}
-    assert got[1].near_next < 0.4 and got[2].near_next < 0.4
-    # Text 3 holds three quarters of the clauses of text 1, which follows it.
-    assert got[3].near_next > 0.6
+    long = documents([*rows, (3, rows[0][1][: len(rows[0][1]) * 3 // 4])])
+    assert alike(long, 1, 2) < 0.4 and alike(long, 3, 1) > 0.6

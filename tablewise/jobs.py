@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.plans import churn, churn_model, discovery, ingest, loan_stats, loans, outlook, portfolio, profiles
+from tablewise.plans import churn, churn_model, discovery, ingest, loan_stats, loans, outlook, portfolio, profiles, trends
 
 
 def _public_jobs(*modules) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -26,7 +26,7 @@ def _public_jobs(*modules) -> dict[str, Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the loan and churn recipes, by name."""
-    return _public_jobs(loans, loan_stats, ingest, churn, churn_model, profiles, portfolio, discovery, outlook)
+    return _public_jobs(loans, loan_stats, ingest, churn, churn_model, profiles, portfolio, discovery, outlook, trends)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -4,7 +4,8 @@ Each string of ``LENGTH`` bytes is filed under one short gram in it, chosen by t
 string's content alone, so equal strings meet under the same gram at the same offset.
 Grams that occur once are dropped; where all surroundings of a gram are equal, digests
 tell.  What is left differs somewhere around a common gram: those stretches are lined up
-at the gram and indexed column by column.
+at the gram and indexed column by column.  A gram with more different surroundings than one
+task should hold has its strings counted one by one instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BATCH = 20_000
 INDEX_BITS = np.uint64(22)
 #: Tasks over which the rows of a very common gram are spread.
 SALTS = 64
+#: Different surroundings of one gram that one task indexes, at about 1 KB each.
+INDEXED_KINDS = 100_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -142,6 +145,41 @@ def _index_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield settle(pa.Table.from_batches(held))
 
 
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted stretches of each text with their bytes."""
+    schema = pa.schema([("gram", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("wide", pa.int32()), ("lead", pa.int32()), ("content", pa.binary())])
+    for batch in batches:
+        for row in range(batch.num_rows):
+            doc, content, places = (batch.column(c)[row].as_py() for c in range(3))
+            rows = [p | {"doc_id": doc, "content": content[p["start"] : p["start"] + p["wide"] + LENGTH]} for p in places]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string of each stretch: its gram, its place relative to the gram, a 128-bit digest, and where it starts."""
+    names = ["gram", "shift", "high", "low", "doc_id", "begin"]
+    for batch in batches:
+        for gram, doc, start, wide, lead, content in zip(*(c.to_pylist() for c in batch.columns)):
+            at = np.arange(wide + 1)
+            digests = b"".join(xxhash.xxh3_128_digest(content[i : i + LENGTH]) for i in range(wide + 1))
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            columns = [np.full(wide + 1, gram), (at - lead).astype(np.int32), high, low, np.full(wide + 1, doc), start + at]
+            yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+
+
+def sharing_rows(rows: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Those of the ``total`` rows whose ``keys`` another row has too.
+
+    A key with over a thousandth of all rows is sent to them; there are at most a thousand.
+    Only the rows of other keys travel.
+    """
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+    common = counted.where(F.col("n") > total / 1000).select(*keys, F.lit(True).alias("common"))
+    marked = rows.join(F.broadcast(common), keys, "left")
+    others = marked.where("common is null").join(counted.where(F.col("n") <= total / 1000), keys, "left_semi")
+    return marked.where("common").unionByName(others).drop("common")
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans ``(doc_id, begin, end)`` that cover every string of ``LENGTH`` bytes that occurs elsewhere too.
 
@@ -152,7 +190,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     counted = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("kind").alias("low"), F.max("kind").alias("high")).where("n > 1")
     counted = saved(counted.select("gram", "n", (F.col("low") == F.col("high")).alias("alike")))
     # A gram with over a thousandth of all rows is dealt over SALTS tasks; there are at most a thousand.
-    hot = F.col("n") > (counted.agg(F.sum("n")).first()[0] or 0) / 1000
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") > total / 1000
     salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     keys = counted.select("gram", "alike", F.explode(salts).alias("salt"))
     often = F.broadcast(counted.where(hot).select("gram", F.lit(SALTS).alias("tasks")))
@@ -162,25 +201,26 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     alike = shared.where("alike").select(*span)
 
     mixed = shared.where("not alike")
-    place = F.struct("doc_id", "start", "wide", "lead")
-    kinds = mixed.groupBy("gram", "kind").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    copies = mixed.join(kinds.where("n > 1").select("gram", "kind"), ["gram", "kind"]).select(*span)
+    copies = sharing_rows(mixed, ["gram", "kind"], total).select(*span)
 
-    wanted = kinds.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("gram", "place.start", "place.wide", "place.lead")).alias("wanted")
-    )
-
-    def cut(batches):
-        schema = pa.schema([("gram", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("wide", pa.int32()), ("lead", pa.int32()), ("content", pa.binary())])
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc, content, places = (batch.column(c)[row].as_py() for c in range(3))
-                rows = [p | {"doc_id": doc, "content": content[p["start"] : p["start"] + p["wide"] + LENGTH]} for p in places]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    pieces = texts.join(wanted, "doc_id").mapInArrow(cut, "gram long, doc_id long, start long, wide int, lead int, content binary")
-    indexed = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_index_columns, "doc_id long, begin long, end long")
-    return alike.unionByName(copies).unionByName(indexed)
+    # One stretch of each kind stands for its copies.
+    place = F.struct("doc_id", "start", "wide", "lead")
+    kinds = saved(mixed.groupBy("gram", "kind").agg(F.min(place).alias("place")).select("gram", "place.*"))
+    crowded = saved(kinds.groupBy("gram").count().where(F.col("count") > INDEXED_KINDS).select("gram"))
+
+    def pieces(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "wide", "lead")).alias("wanted"))
+        return texts.join(wanted, "doc_id").mapInArrow(_cut_pieces, "gram long, doc_id long, start long, wide int, lead int, content binary")
+
+    spans = alike.unionByName(copies)
+    if not crowded.isEmpty():
+        strings = pieces(kinds.join(crowded, "gram", "left_semi"))
+        strings = saved(strings.mapInArrow(_single_strings, "gram long, shift int, high long, low long, doc_id long, begin long"))
+        repeated = sharing_rows(strings, ["gram", "shift", "high", "low"], strings.count())
+        spans = spans.unionByName(repeated.select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
+        kinds = kinds.join(crowded, "gram", "left_anti")
+    indexed = pieces(kinds).repartition("gram").sortWithinPartitions("gram").mapInArrow(_index_columns, "doc_id long, begin long, end long")
+    return spans.unionByName(indexed)
 
 
 def remove_repeated_passages(docs: DataFrame, keep_content: bool = True) -> DataFrame:

@@ -122,6 +122,15 @@ def test_repeated_passages_match_brute_force(documents, prose):
     assert passages.remove_repeated_passages(documents(rows).where("false")).count() == 0
 
 
+def test_grams_with_many_surroundings_are_counted_string_by_string(documents, prose, monkeypatch):
+    monkeypatch.setattr(passages, "INDEXED_KINDS", 3)
+    passage = prose(1, 120)
+    rows = [(i, f"{prose(i, 80)} {passage[i:]} {prose(i % 4, 90)}") for i in range(12)] + [(20, passage[:450]), (21, passage[:450]), (22, None)]
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(documents(rows)).collect()}
+    for i, (size, removed, spans, kept) in without_repeats({i: (t or "").encode() for i, t in rows}).items():
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].content)) == (size, removed, spans, kept), i
+
+
 def test_vectors_of_every_length_are_searched(spark):
     rng = np.random.default_rng(3)
     rows = []

@@ -25,10 +25,13 @@ VALUE = r"(?:(?<=[:=>]\s{0,3})(?:\"[^\s\"][^\"\n]*(?=\")|'[^\s'][^'\n]*(?='))|[\
 KEY_FORMATS = r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9\-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_\-]{35})(?![A-Za-z0-9])"
 #: An unbroken run of at least 12 token characters with a digit, or of 32 without one.
 RUN = r"(?:(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{12,}|[A-Za-z_+/\-]{32,})={0,2}"
-#: An announced value with the words before it, a provider's key, or a run; the words may end a longer name.
-CANDIDATE = rf"(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]*?{ANNOUNCED}{VALUE}|{KEY_FORMATS}|(?<![A-Za-z0-9_+/\-]){RUN}"
+#: The user's name in an address with a login, such as scheme://name:password@host, and the signs around it.
+#: A name of 20 or more characters with a digit is rather a key, which the other patterns find.
+LOGIN = r"://(?![A-Za-z_\-]*[0-9][A-Za-z0-9_\-]*(?<=[A-Za-z0-9_\-]{20}):)[^\s:/@?#\"'<>]{0,40}:"
+#: A login with its password, an announced value with the words before it, a provider's key, or a run; the words may end a longer name.
+CANDIDATE = rf"{LOGIN}[^\s/\"'<>]+(?=@[A-Za-z0-9\[])|(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]*?{ANNOUNCED}{VALUE}|{KEY_FORMATS}|(?<![A-Za-z0-9_+/\-]){RUN}"
 #: The part of such a match before the value itself.
-LEAD = rf"^[A-Za-z0-9_+/\-]*?{ANNOUNCED}[\"']?(?=.)"
+LEAD = rf"^(?:{LOGIN}|[A-Za-z0-9_+/\-]*?{ANNOUNCED}[\"']?)(?=.)"
 NEIGHBOURHOOD = 48
 MASK = "[SECRET]"
 #: Words that announce a secret, just before its value.
@@ -36,6 +39,8 @@ ASSIGNMENT = rf"{ANNOUNCED}[\"']?$"
 #: Words that announce a harmless value: checksums, identifiers, versions.
 HARMLESS = r"(?i)(?:sha\d*|md5|commit|checksum|digest|uuid|isbn|revision|build|order|invoice|phone|tel)[\"']?\s{0,3}[:=#]?\s{0,3}[\"']?$"
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|x{6,}|0{8,}|1234567"
+#: What stands for a password in a described address: its own name, or a variable to fill in.
+STAND_IN = r"(?i)^(?:pass(?:word|wd)?|pwd|pw|secret|token|key|[$%{\[(*].*)$"
 SAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
 
 
@@ -69,9 +74,10 @@ def rule_label() -> Column:
     """1 for a confirmed secret, 0 for a confirmed false finding, NULL where no rule is sure."""
     value, announced = F.col("candidate"), F.col("before").rlike(ASSIGNMENT)
     signed = announced & F.col("before").rlike(r"[:=>]\s*[\"']?$")
+    login = F.col("before").rlike(f"{LOGIN}$")
     return (
-        F.when(value.rlike(PLACEHOLDER), 0)
-        .when(value.rlike(KEY_FORMATS), 1)
+        F.when(value.rlike(PLACEHOLDER) | login & value.rlike(STAND_IN), 0)
+        .when(value.rlike(KEY_FORMATS) | login, 1)
         .when(F.col("before").rlike(HARMLESS) | value.rlike(r"^[0-9\-+/]+$"), 0)
         .when(announced & value.rlike(f"^{RUN}$") | signed & value.rlike(r"^(?=\S*[0-9])(?=\S*[A-Za-z])\S{6,}$"), 1)
         .when(~value.rlike("[0-9]") & ~signed, 0)
@@ -156,7 +162,8 @@ def judge_findings(findings: DataFrame, training_rows: int = 50_000) -> DataFram
 
     The forest learns from the findings whose ``label`` is 0 or 1, up to about
     ``training_rows`` of each, and from a few made-up ones of both kinds; it judges all.
-    Only a confirmed key in a provider's format is a secret whatever the forest says.
+    Whatever the forest says, a confirmed key in a provider's format and a login's password are
+    secrets, and confirmed checksums, identifiers and versions are none.
     """
     dictionary = frequent_words(findings)
     examples = example_findings(findings.sparkSession, dictionary).withColumns({"doc_id": F.lit(None), "number": F.monotonically_increasing_id()})
@@ -165,8 +172,10 @@ def judge_findings(findings: DataFrame, training_rows: int = 50_000) -> DataFram
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=40, maxDepth=7, seed=5, subsamplingRate=0.7)
     model = forest.fit(with_features(sample, dictionary).withColumn("label", F.col("label").cast("double")))
     judged = model.transform(with_features(findings, dictionary))
-    certain = (F.col("label") == 1) & F.col("candidate").rlike(KEY_FORMATS)
-    judged = judged.withColumn("score", F.when(certain, 1.0).otherwise(F.get(vector_to_array("probability"), F.lit(1))))
+    login = F.col("before").rlike(f"{LOGIN}$")
+    certain = (F.col("label") == 1) & (F.col("candidate").rlike(KEY_FORMATS) | login)
+    harmless = (F.col("label") == 0) & (F.col("before").rlike(HARMLESS) | login)
+    judged = judged.withColumn("score", F.when(certain, 1.0).when(harmless, 0.0).otherwise(F.get(vector_to_array("probability"), F.lit(1))))
     return judged.drop("features", "rawPrediction", "probability", "prediction").withColumn("is_secret", F.col("score") >= 0.5)
 
 

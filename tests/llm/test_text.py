@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +136,36 @@ def test_short_broken_up_and_letter_only_secrets_are_found(documents, prose):
     assert masked[20] == others[0][1]
 
 
+def test_passwords_in_addresses_are_masked(documents):
+    # Made-up logins.
+    secret = {
+        1: ("db = postgres://admin:", "Tr0ub4dor&3", "@db.internal:5432/app"),
+        2: ("clone https://", None, "host.org:8080/a@b and mailto:me@host.org"),
+        3: ("redis://:", "plainwords", "@10.0.0.7/0"),
+        4: ("mysql+driver://app:", "p@ss:w0rd", "@[::1]/x, then http://a.b/c"),
+        5: ("see postgres://user:password@localhost/db or amqp://me:${PW}@host", None, ""),
+        7: ("git clone https:", "//ghp_" + "a1B2" * 9, ":x-oauth-basic@host.org/x"),
+        6: ("fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8", None, " today"),
+    }
+    docs = documents([(i, "".join(p or "" for p in parts)) for i, parts in secret.items()])
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert masked == {i: lead + (secrets.MASK if value else "") + rest for i, (lead, value, rest) in secret.items()}
+
+
+def test_the_forest_tells_apart_what_no_rule_decides(documents, prose):
+    # Made-up keys and page addresses, labelled by how they are made; nothing announces them.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))) + "7"
+    slug = lambda i: "-".join(prose(i, 4).split()) + f"-{rng.randint(10, 2030)}"
+    rows = [(i, f"{prose(i, 9)} password = {key()} {prose(i + 1, 9)} order {rng.randint(10**13, 10**15)} {prose(i + 2, 5)}") for i in range(100)]
+    rows += [(i, f"{prose(i, 9)} {key()} {prose(i + 1, 9)}") for i in range(100, 200)]
+    rows += [(i, f"{prose(i, 9)} {slug(i)} {prose(i + 1, 9)}") for i in range(200, 300)]
+    open_findings = secrets.scan_secrets(documents(rows)).where("label is null").collect()
+    kept = [r.doc_id for r in open_findings if r.is_secret]
+    assert {r.doc_id // 100 for r in open_findings} == {1, 2} and len(open_findings) > 180
+    assert sum(i < 200 for i in kept) >= 90 and sum(i >= 200 for i in kept) <= 10
+
+
 def vectors(docs):
     return docs.select("doc_id", multiset_hash.fingerprint(F.coalesce("text", F.lit(""))).alias("v"))
 

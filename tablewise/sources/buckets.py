@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import col
 from tablewise.operators.dedupe import latest_per_key
-from tablewise.session import saved, unique_name
+from tablewise.session import unique_name
 
 BUCKETS = 32
 #: Partition column of the data files, which the table itself lacks.
 BUCKET = "_bucket"
+#: Tasks that may share the writing of one bucket.
+PIECES = 4
+_PIECE, _STORED = "_piece", "_stored"
 
 
 def _log(spark: SparkSession, path: str) -> dict[int, Row]:
@@ -48,26 +51,33 @@ def read_buckets(path: str, like: DataFrame) -> DataFrame:
 def merge_buckets(path: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int = BUCKETS) -> list[int]:
     """Merge ``updates`` into the table at ``path``: one row per key, the greatest in ``order``.
 
-    Of the stored rows, only those in the buckets of updated keys are compared, by their keys
-    and ``order`` alone.  A bucket is rewritten if an update is newer than what it holds; the
-    numbers of these buckets are returned.  Merging the same or older rows again therefore
-    writes nothing.  ``buckets`` must be the same in every merge of a table.
+    The stored row stays if an update is equal in ``order``.  A bucket is rewritten if an update
+    is newer than what it holds, which the keys and ``order`` alone tell; the numbers of these
+    buckets are returned.  Merging the same or older rows again therefore writes nothing.  Whole
+    rows are shuffled once, straight to the tasks that write them.  ``updates`` is read twice.
+    ``buckets`` must be the same in every merge of a table.
     """
     spark, stored = updates.sparkSession, _log(updates.sparkSession, path)
-    place = F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(buckets)).cast("int")
-    rows = latest_per_key(updates, keys, order).withColumn(BUCKET, place)
+    hashed = F.xxhash64(*[col(k) for k in keys])
+    places = {BUCKET: F.pmod(hashed, F.lit(buckets)).cast("int"), _PIECE: F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(PIECES)).cast("int")}
+    rows = updates.withColumns({**places, _STORED: F.lit(False)})
     if stored:
-        own_keys = [col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-        same_key = [col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-        stored_in = lambda rows: _read(updates, [stored[r[0]] for r in rows.select(BUCKET).distinct().collect() if r[0] in stored])
-        place_in_order = F.struct(*[col(c) for c in order])
-        rows = saved(rows)
-        known = stored_in(rows).select(*own_keys, place_in_order.alias("_held"))
-        rows = saved(rows.join(known, [*same_key, place_in_order <= F.col("_held")], "left_anti"))
-        others = stored_in(rows).join(rows.select(*own_keys), same_key, "left_anti")
-        rows = rows.unionByName(others.withColumn(BUCKET, place))
+        newest = F.max(F.struct(*[col(c) for c in order]))
+        place = [places[BUCKET].alias(BUCKET), *[col(k).alias(f"_k{i}") for i, k in enumerate(keys)]]
+        held = _read(updates, stored.values()).select(*place, F.struct(*[col(c) for c in order]).alias("_held"), F.lit(None).alias("_new"))
+        fresh = updates.groupBy(*place).agg(newest.alias("_new"))
+        both = fresh.select("*", F.lit(None).alias("_held")).unionByName(held)
+        newer = both.groupBy(*both.columns[: len(place)]).agg(F.max("_new").alias("_new"), F.max("_held").alias("_held"))
+        newer = newer.where("_new IS NOT NULL AND (_held IS NULL OR _new > _held)")
+        changed = [r[0] for r in newer.select(BUCKET).distinct().collect()]
+        if not changed:
+            return []
+        others = _read(updates, [stored[b] for b in changed if b in stored])
+        rows = rows.where(F.col(BUCKET).isin(changed)).unionByName(others.withColumns({**places, _STORED: F.lit(True)}))
+    # The rows of a key are in one piece of one bucket, so they are compared where they are written.
+    rows = latest_per_key(rows.repartition(BUCKET, _PIECE), [BUCKET, _PIECE, *keys], [*order, _STORED]).drop(_PIECE, _STORED)
     write = f"{path}/data/{unique_name('merge')}"
-    rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(write)
+    rows.write.partitionBy(BUCKET).parquet(write)
     written = spark.read.schema(rows.schema).parquet(write).select(BUCKET).distinct()
     changed = sorted(r[BUCKET] for r in written.collect())
     if changed:

@@ -1,5 +1,6 @@
 """A merge into a bucketed table writes only the buckets it changes."""
 
+import glob
 import random
 
 from tablewise.session import run_folder
@@ -49,3 +50,15 @@ def test_untouched_buckets_keep_their_files_and_a_stopped_merge_changes_nothing(
     assert files_of(path, like) == after
     merge_buckets(path, rows, ["key"], ["at"], buckets=16)
     assert read_buckets(path, like).where("at = 9").count() == 10
+
+
+def test_a_merge_keeps_no_second_copy_of_its_rows_and_a_tie_keeps_the_stored_row(spark):
+    path = run_folder(spark, "test_buckets")
+    table = lambda at, value: spark.createDataFrame([(k, at, value) for k in range(50)], "key long, at int, value string")
+    merge_buckets(path, table(1, "first"), ["key"], ["at"])
+    kept = lambda: set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/*/rdd-*"))
+    before = kept()
+    merge_buckets(path, table(1, "tie").unionByName(table(2, "newer").where("key < 5")), ["key"], ["at"])
+    assert kept() == before
+    values = {r.key: r.value for r in read_buckets(path, table(0, "")).collect()}
+    assert values == {k: "newer" if k < 5 else "first" for k in range(50)}

@@ -127,8 +127,9 @@ def loan_versions(lines: DataFrame, known: DataFrame) -> DataFrame:
     A loan has at most one line per landed file here, so no loan's window grows with copies.
     """
     content = F.struct(*[F.col(c) for c in lines.columns if c not in ("id", SOURCE, LANDED)])
-    fresh = lines.dropDuplicates(["id", SOURCE]).withColumn("version", F.lit(None).cast("int"))
-    rows = fresh.unionByName(known.select(*lines.columns, "version")).withColumn("_at", F.struct(LANDED, SOURCE))
+    rows = lines.withColumn("version", F.lit(None).cast("int")).unionByName(known.select(*lines.columns, "version"))
+    # All of a loan's rows meet once, for dropping copies as well as for the windows.
+    rows = rows.repartition("id").dropDuplicates(["id", SOURCE, "version"]).withColumn("_at", F.struct(LANDED, SOURCE))
     loan = Window.partitionBy("id")
     ordered = loan.orderBy("_at", F.col("version").asc_nulls_last())
     started = F.max(F.when(F.col("version").isNotNull(), F.col("_at"))).over(loan)

@@ -63,3 +63,10 @@ def test_association_of_constant_empty_and_perfect_attributes(spark):
     got = {r.attribute: tuple(r)[1:] for r in churn.association(df, ["perfect", "constant", "nothing"], "Churn").collect()}
     assert got["perfect"][0] == 3 and abs(got["perfect"][1] - 3) < 1e-12 and abs(got["perfect"][2] - 1) < 1e-12
     assert got["constant"] == (3, None, None) and got["nothing"] == (0, None, None)
+
+
+def test_versions_shuffle_whole_rows_once(spark, capsys):
+    # Loan lines made up for the test.
+    lines = spark.createDataFrame([(1, "Current", "a", DAY[0])], "id long, loan_status string, source_file string, landed_at timestamp")
+    portfolio.loan_versions(lines, lines.selectExpr("*", "1 AS version")).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +36,25 @@ def current_loans(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return latest_per_key(lines, ["id"], [LANDED, SOURCE])
 
 
+def _due_by_group(months: int):
+    """Per batch of loans: the sums of each grade and status for every month, not a row per loan and month."""
+    group = ["grade", "loan_status"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for loans in batches:
+            number = loans.groupby(group, dropna=False, sort=False).ngroup().to_numpy()
+            pairs = loans[group].drop_duplicates()
+            owed, installment, rate = (loans[c].to_numpy() for c in ("out_prncp", "installment", "rate"))
+            for month in range(1, months + 1):
+                interest = owed * rate / 1200
+                paid = np.fmin(installment, owed + interest)
+                owed = owed + interest - paid
+                sums = {k: np.bincount(number, v, len(pairs)) for k, v in {"interest": interest, "paid": paid, "owed": owed}.items()}
+                yield pairs.assign(month=month, **sums)
+
+    return run
+
+
 def payment_plan(loans: DataFrame, months: int = MONTHS) -> DataFrame:
     """Interest, payments and remaining debt per grade, status and month, if every loan keeps to its installment.
 
@@ -43,19 +66,7 @@ def payment_plan(loans: DataFrame, months: int = MONTHS) -> DataFrame:
     rate = parse_percent(F.btrim("int_rate", F.lit(" %")))
     loans = loans.select("grade", "loan_status", "out_prncp", "installment", rate.alias("rate"))
     loans = loans.where(finite(F.col("out_prncp")) & finite(F.col("installment")) & finite(F.col("rate")) & (F.col("out_prncp") > 0))
-    plan = F.expr(f"""
-        aggregate(
-            sequence(1, {months}),
-            cast(array() AS array<struct<month: int, interest: double, paid: double, owed: double>>),
-            (plan, month) -> concat(plan, transform(
-                array(if(month = 1, out_prncp, plan[month - 2].owed)),
-                owed -> named_struct(
-                    'month', month,
-                    'interest', owed * rate / 1200,
-                    'paid', least(installment, owed + owed * rate / 1200),
-                    'owed', owed + owed * rate / 1200 - least(installment, owed + owed * rate / 1200)))))
-    """)
-    due = loans.select("grade", "loan_status", F.inline(plan))
+    due = loans.mapInPandas(_due_by_group(months), "grade string, loan_status string, month int, interest double, paid double, owed double")
     return due.groupBy("grade", "loan_status", "month").agg(*[F.round(F.sum(c), 2).alias(c) for c in ("interest", "paid", "owed")])
 
 

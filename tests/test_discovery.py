@@ -3,6 +3,7 @@
 import math
 from itertools import combinations, product
 
+import pandas as pd
 import pytest
 
 from tablewise.operators.spelling import repair_spellings
@@ -116,3 +117,10 @@ def test_scores_rank_new_loans_about_as_well_as_their_grade(spark, data_root, da
     assert auc(scores["probability"]) >= auc(grades) - 0.02
     share = (scores["bad_loan"] == "yes").mean()
     assert (((scores["bad_loan"] == "yes") - scores["probability"]) ** 2).mean() <= share * (1 - share) + 0.01
+
+
+def test_a_forecast_carries_sums_per_group_instead_of_a_row_per_loan_and_month():
+    # Loans made up for the test: each owes 100 without interest and pays 60 a month.
+    loans = pd.DataFrame({"grade": ["A", None] * 500, "loan_status": "Current", "out_prncp": 100.0, "installment": 60.0, "rate": 0.0})
+    due = pd.concat(outlook._due_by_group(3)([loans]))
+    assert len(due) == 2 * 3 and due["paid"].tolist() == [30_000.0, 30_000.0, 20_000.0, 20_000.0, 0.0, 0.0]

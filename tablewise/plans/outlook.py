@@ -97,16 +97,18 @@ def bad_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a recently issued loan turns bad, learned from loans issued earlier.
 
     Only what was known when a loan was granted is used.  The scores are saved with a table of
-    metrics beside them: the test AUC, and that of the grade alone.
+    metrics beside them: the test AUC, and that of the grade alone.  The current loans are saved
+    first, since every step of the training reads them.
     """
+    folder = run_folder(spark, "bad_loan_scores")
     features = [*TEXT_FEATURES, *AMOUNT_FEATURES, *NUMBER_FEATURES, *PERCENT_FEATURES]
     loans = current_loans(spark, data_dir, "loan_status", "issue_d", *features)
     loans = loans.where(F.col("loan_status").isNotNull() & F.col("issue_d").rlike(rf"\A{ISSUE_MONTH}\z"))
     loans = loans.withColumns({"bad_loan": bad_loan_label(), "issue_month": month_text_start(F.col("issue_d"))})
-    inputs = model_inputs(split_by_issue_month(loans.drop("loan_status", LANDED, SOURCE)))
+    loans.drop("loan_status", LANDED, SOURCE).write.parquet(f"{folder}/loans")
+    inputs = model_inputs(split_by_issue_month(spark.read.parquet(f"{folder}/loans")))
     model = churn_pipeline(TEXT_FEATURES, [*AMOUNT_FEATURES, *NUMBER_FEATURES, *PERCENT_FEATURES]).fit(inputs.where("not is_test"))
     scored = model.transform(inputs.where("is_test")).select("id", "bad_loan", vector_to_array("probability")[1].alias("probability"), "label", "grade")
-    folder = run_folder(spark, "bad_loan_scores")
     scored.write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
     auc = lambda score: BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.select("label", score.cast("double").alias("score")))

@@ -124,3 +124,20 @@ def test_a_forecast_carries_sums_per_group_instead_of_a_row_per_loan_and_month()
     loans = pd.DataFrame({"grade": ["A", None] * 500, "loan_status": "Current", "out_prncp": 100.0, "installment": 60.0, "rate": 0.0})
     due = pd.concat(outlook._due_by_group(3)([loans]))
     assert len(due) == 2 * 3 and due["paid"].tolist() == [30_000.0, 30_000.0, 20_000.0, 20_000.0, 0.0, 0.0]
+
+
+def test_the_current_loans_are_worked_out_once_for_all_steps_of_the_training(spark, data_root, monkeypatch):
+    seen, current = spark.sparkContext.accumulator(0), outlook.current_loans
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        loans = current(*args)
+        return loans.mapInArrow(count, loans.schema)
+
+    monkeypatch.setattr(outlook, "current_loans", counted)
+    outlook.bad_loan_scores(spark, f"{data_root}/sf0.01")
+    assert seen.value == current(spark, f"{data_root}/sf0.01").count()

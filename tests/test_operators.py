@@ -161,3 +161,13 @@ def test_describe_leaves_out_other_types(spark):
     days = spark.sql("SELECT current_date() AS d0, " + ", ".join(f"current_date() AS d{i}" for i in range(1, 10)) + ", 5 AS n")
     assert [(r.column, r["count"], r["mean"]) for r in describe_columns(days).collect()] == [("n", 1, 5.0)]
     assert describe_columns(days.drop("n")).count() == 0
+
+
+def test_quantiles_look_up_the_bucket_of_a_value_once(spark):
+    from tablewise.operators.quantiles import exact_quantiles
+
+    values = spark.range(1000).selectExpr("id % 2 AS g", "double(id) AS v")
+    found = exact_quantiles(values, "v", [0.5], by=["g"])
+    assert sorted(map(tuple, found.collect())) == [(0, 498.0), (1, 499.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "_b#" in line for line in plan.splitlines())

@@ -21,8 +21,9 @@ from tablewise.session import unique_name
 BUCKETS = 32
 #: Partition column of the data files, which the table itself lacks.
 BUCKET = "_bucket"
-#: Tasks that may share the writing of one bucket.
-PIECES = 4
+#: Tasks that share the writing of one bucket.  Up to 200 tasks in all, a shuffle writes each row straight
+#: to its task's part; beyond that it first sorts all rows, which spills them on large tables.
+PIECES = 6
 _PIECE, _STORED = "_piece", "_stored"
 
 
@@ -59,7 +60,8 @@ def merge_buckets(path: str, updates: DataFrame, keys: Sequence[str], order: Seq
     """
     spark, stored = updates.sparkSession, _log(updates.sparkSession, path)
     hashed = F.xxhash64(*[col(k) for k in keys])
-    places = {BUCKET: F.pmod(hashed, F.lit(buckets)).cast("int"), _PIECE: F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(PIECES)).cast("int")}
+    bucket, part = F.pmod(hashed, F.lit(buckets)), F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(PIECES))
+    places = {BUCKET: bucket.cast("int"), _PIECE: (bucket * PIECES + part).cast("int")}
     rows = updates.withColumns({**places, _STORED: F.lit(False)})
     if stored:
         newest = F.max(F.struct(*[col(c) for c in order]))
@@ -75,7 +77,8 @@ def merge_buckets(path: str, updates: DataFrame, keys: Sequence[str], order: Seq
         others = _read(updates, [stored[b] for b in changed if b in stored])
         rows = rows.where(F.col(BUCKET).isin(changed)).unionByName(others.withColumns({**places, _STORED: F.lit(True)}))
     # The rows of a key are in one piece of one bucket, so they are compared where they are written.
-    rows = latest_per_key(rows.repartition(BUCKET, _PIECE), [BUCKET, _PIECE, *keys], [*order, _STORED]).drop(_PIECE, _STORED)
+    placed = rows.repartitionById(buckets * PIECES, _PIECE)
+    rows = latest_per_key(placed, [BUCKET, _PIECE, *keys], [*order, _STORED]).drop(_PIECE, _STORED)
     write = f"{path}/data/{unique_name('merge')}"
     rows.write.partitionBy(BUCKET).parquet(write)
     written = spark.read.schema(rows.schema).parquet(write).select(BUCKET).distinct()

@@ -2,9 +2,10 @@
 
 import glob
 import random
+from collections import Counter
 
 from tablewise.session import run_folder
-from tablewise.sources.buckets import merge_buckets, read_buckets
+from tablewise.sources.buckets import BUCKETS, PIECES, merge_buckets, read_buckets
 
 SCHEMA = "key string, at int, value string, bucket string"
 
@@ -62,3 +63,11 @@ def test_a_merge_keeps_no_second_copy_of_its_rows_and_a_tie_keeps_the_stored_row
     assert kept() == before
     values = {r.key: r.value for r in read_buckets(path, table(0, "")).collect()}
     assert values == {k: "newer" if k < 5 else "first" for k in range(50)}
+
+
+def test_each_piece_of_a_bucket_is_written_by_a_task_of_its_own(spark):
+    path, rows = run_folder(spark, "test_buckets"), spark.range(20_000).selectExpr("id AS key", "1 AS at")
+    merge_buckets(path, rows, ["key"], ["at"])
+    files = Counter(f.rsplit("/", 1)[0] for f in read_buckets(path, rows).inputFiles())
+    # With more than 200 tasks the shuffle would sort, and spill, all rows before it writes them.
+    assert list(files.values()) == [PIECES] * BUCKETS and PIECES * BUCKETS <= 200

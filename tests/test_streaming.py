@@ -1,6 +1,7 @@
 """Streaming jobs resume from their checkpoint and count every landed row exactly once."""
 
 import datetime as dt
+import os
 
 from tablewise.session import run_folder
 from tablewise.streaming import loans as S
@@ -44,6 +45,25 @@ def test_streams_resume_without_loss_or_doubles(spark):
     assert S.stream_clean_loans(spark, source, schema, f"{root}/clean").count() == 6
 
 
+def test_state_is_held_in_few_partitions_whatever_the_session_shuffles_with(spark):
+    root, usual = run_folder(spark, "test_state_partitions"), spark.conf.get(S.PARTITIONS_KEY)
+    lines = batch(spark, "f1.csv", 1, ["Current", "Charged Off", None, "Current"])
+    lines.write.parquet(f"{root}/landed")
+    listing = spark.createDataFrame(
+        [("f1.csv", 1, dt.datetime(2018, 1, 1), "h1")], "path string, length long, modification_time timestamp, content_md5 string"
+    )
+    most = 3 * spark.sparkContext.defaultParallelism
+    spark.conf.set(S.PARTITIONS_KEY, str(most + 20))
+    try:
+        S.stream_loans_turning_bad(spark, f"{root}/landed", lines.schema, listing, f"{root}/alerts")
+        assert spark.conf.get(S.PARTITIONS_KEY) == str(most + 20)
+    finally:
+        spark.conf.set(S.PARTITIONS_KEY, usual)
+    for job, expected in (("alerts", most),):
+        saved = [p for p in os.listdir(f"{root.removeprefix('file:')}/{job}/checkpoint/state/0") if p.isdigit()]
+        assert len(saved) == expected
+
+
 def test_upsert_log_snapshot(spark):
     root = run_folder(spark, "test_snapshot")
     log = f"{root}/log"

@@ -56,11 +56,12 @@ def test_state_is_held_in_few_partitions_whatever_the_session_shuffles_with(spar
     spark.conf.set(S.PARTITIONS_KEY, str(most + 20))
     try:
         S.stream_bad_loans_by_state(spark, f"{root}/landed", lines.schema, f"{root}/state")
+        S.stream_rows_by_landing_day(spark, f"{root}/landed", lines.schema, f"{root}/day")
         S.stream_loans_turning_bad(spark, f"{root}/landed", lines.schema, listing, f"{root}/alerts")
         assert spark.conf.get(S.PARTITIONS_KEY) == str(most + 20)
     finally:
         spark.conf.set(S.PARTITIONS_KEY, usual)
-    for job, expected in (("state", S.FEW_KEYS), ("alerts", most)):
+    for job, expected in (("state", S.FEW_KEYS), ("day", S.FEW_KEYS), ("alerts", most)):
         saved = [p for p in os.listdir(f"{root.removeprefix('file:')}/{job}/checkpoint/state/0") if p.isdigit()]
         assert len(saved) == expected
 

@@ -64,11 +64,10 @@ def merge_buckets(path: str, updates: DataFrame, keys: Sequence[str], order: Seq
     places = {BUCKET: bucket.cast("int"), _PIECE: (bucket * PIECES + part).cast("int")}
     rows = updates.withColumns({**places, _STORED: F.lit(False)})
     if stored:
-        newest = F.max(F.struct(*[col(c) for c in order]))
+        at, nothing = F.struct(*[col(c) for c in order]), F.lit(None)
         place = [places[BUCKET].alias(BUCKET), *[col(k).alias(f"_k{i}") for i, k in enumerate(keys)]]
-        held = _read(updates, stored.values()).select(*place, F.struct(*[col(c) for c in order]).alias("_held"), F.lit(None).alias("_new"))
-        fresh = updates.groupBy(*place).agg(newest.alias("_new"))
-        both = fresh.select("*", F.lit(None).alias("_held")).unionByName(held)
+        held = _read(updates, stored.values()).select(*place, nothing.alias("_new"), at.alias("_held"))
+        both = updates.select(*place, at.alias("_new"), nothing.alias("_held")).unionByName(held)
         newer = both.groupBy(*both.columns[: len(place)]).agg(F.max("_new").alias("_new"), F.max("_held").alias("_held"))
         newer = newer.where("_new IS NOT NULL AND (_held IS NULL OR _new > _held)")
         changed = [r[0] for r in newer.select(BUCKET).distinct().collect()]
@@ -81,8 +80,9 @@ def merge_buckets(path: str, updates: DataFrame, keys: Sequence[str], order: Seq
     rows = latest_per_key(placed, [BUCKET, _PIECE, *keys], [*order, _STORED]).drop(_PIECE, _STORED)
     write = f"{path}/data/{unique_name('merge')}"
     rows.write.partitionBy(BUCKET).parquet(write)
-    written = spark.read.schema(rows.schema).parquet(write).select(BUCKET).distinct()
-    changed = sorted(r[BUCKET] for r in written.collect())
+    # The names of the files tell which buckets were written; no row is read again.
+    files = spark.read.schema(rows.schema).parquet(write).inputFiles()
+    changed = sorted({int(f.rsplit("/", 2)[1].removeprefix(f"{BUCKET}=")) for f in files})
     if changed:
         merge = max((r["merge"] for r in stored.values()), default=0) + 1
         entries = [(b, f"{write}/{BUCKET}={b}", merge) for b in changed]

@@ -71,3 +71,23 @@ def test_each_piece_of_a_bucket_is_written_by_a_task_of_its_own(spark):
     files = Counter(f.rsplit("/", 1)[0] for f in read_buckets(path, rows).inputFiles())
     # With more than 200 tasks the shuffle would sort, and spill, all rows before it writes them.
     assert list(files.values()) == [PIECES] * BUCKETS and PIECES * BUCKETS <= 200
+
+
+def test_a_merge_does_not_go_over_the_rows_it_wrote(spark, monkeypatch):
+    path, rows = run_folder(spark, "test_buckets"), spark.range(1000).selectExpr("id AS key", "1 AS at")
+    # Before the first merge there is no log and no stored row, so nothing is left to fetch.
+    monkeypatch.setattr(type(rows), "collect", lambda self: 1 / 0)
+    changed = merge_buckets(path, rows, ["key"], ["at"], buckets=16)
+    monkeypatch.undo()
+    assert changed == list(range(16)) and read_buckets(path, rows).count() == 1000
+
+
+def test_a_merge_tells_missing_order_values_from_missing_rows(spark):
+    path = run_folder(spark, "test_buckets")
+    table = lambda rows: spark.createDataFrame(rows, "key string, at int, file string")
+    merge_buckets(path, table([("a", None, None), ("a", None, None), (None, None, "f")]), ["key"], ["at", "file"], buckets=4)
+    # The same rows again are not newer; a new key without order values is still added.
+    assert merge_buckets(path, table([("a", None, None), (None, None, "f")]), ["key"], ["at", "file"], buckets=4) == []
+    assert merge_buckets(path, table([("b", None, None), ("b", None, None), ("a", None, None)]), ["key"], ["at", "file"], buckets=4)
+    got = {tuple(r) for r in read_buckets(path, table([])).collect()}
+    assert got == {("a", None, None), ("b", None, None), (None, None, "f")}

profile_overview: count duplicate rows by short row keys in one scan

Symptom: the CPU time per GB grew with the table (task seconds 192 a GB on 0.01 GB, 270 on 0.08 GB), and 364 MB were shuffled for 78 MB of input.
Evidence: the plan shuffled every row with all its columns to find the distinct ones, and scanned the table a second time for the missing cells.
Fix: each row is shuffled as 128 bits of hash and its number of missing cells, in the same scan. The counts now rest on these hashes: two different rows among ten billion would share one with a chance of about one in 10**19. Nested and collated columns are still compared whole.
Effect: at 1 GB of input CPU 514 -> 269 s, shuffle 3.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.77 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 872 -> 168 MB; at 6 GB of input CPU 2617 -> 920 s, shuffle 22.21 -> 2.04 GB, spill 19.88 -> 0.00 GB, read 9.30 -> 4.65 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 531 -> 313 s, shuffle 3.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.77 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 872 -> 168 MB.

@@ -20,13 +20,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
     ByteType,
     DateType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
     LongType,
     ShortType,
+    StringType,
     TimestampNTZType,
     TimestampType,
 )
@@ -109,16 +113,36 @@ def _one_row_to_rows(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
+def _row_key(df: DataFrame) -> list[Column]:
+    """Columns that are equal for equal rows only, and much shorter than the rows.
+
+    They are 128 bits of hash, so among ten billion different rows the chance that any two
+    share a key is about one in 10**19.  A hash passes over NULLs, hence each value is hashed with
+    whether it is there.  Nested and collated columns stay whole, as their equality is not
+    that of their hashes.
+    """
+    plain = (BooleanType, BinaryType, DecimalType, *INTEGER_TYPES, *FLOAT_TYPES, *DATE_TYPES)
+    hashed = [f.name for f in df.schema if isinstance(f.dataType, plain) or f.dataType == StringType()]
+    cells = [cell for n in hashed for cell in (col(n).isNull(), col(n))]
+    # The number comes first, so that two rows which share one hash do not share the other.
+    hashes = [F.xxhash64(F.lit(i), *cells).alias(f"_hash{i}") for i in range(2)]
+    return [*hashes, *[col(n) for n in df.columns if n not in hashed]]
+
+
 def profile_overview(df: DataFrame) -> DataFrame:
-    """Rows, columns, missing cells, and duplicate rows (rows minus distinct rows)."""
-    missing = reduce(lambda a, b: a + b, [F.count_if(is_missing(df, n, nan_text=False)) for n in df.columns])
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_cells"))
-    return stats.select(
-        "rows",
+    """Rows, columns, missing cells, and duplicate rows (rows minus distinct rows).
+
+    One scan; of each row, only a short key and its number of missing cells are shuffled.
+    """
+    missing = reduce(lambda a, b: a + b, [is_missing(df, n, nan_text=False).cast("long") for n in df.columns])
+    keyed = df.select(missing.alias("_missing"), *_row_key(df))
+    different = keyed.groupBy(*[col(n) for n in keyed.columns[1:]]).agg(F.count(F.lit(1)).alias("_rows"), F.sum("_missing").alias("_cells"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return different.agg(
+        total("_rows").alias("rows"),
         F.lit(len(df.columns)).cast("int").alias("columns"),
-        F.col("missing_cells").cast("long").alias("missing_cells"),
-        (F.col("rows") - distinct_rows).alias("duplicate_rows"),
+        total("_cells").alias("missing_cells"),
+        (total("_rows") - F.count(F.lit(1))).alias("duplicate_rows"),
     )
 
 

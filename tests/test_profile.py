@@ -66,6 +66,29 @@ def test_columns_and_warnings(spark):
     assert (overview["rows"], overview["columns"], overview["missing_cells"], overview["duplicate_rows"]) == (7, 4, 4, 0)
 
 
+def test_duplicate_rows_are_those_that_distinct_removes(spark):
+    nan = float("nan")
+    rows = [
+        # A value in one column or in the next, zeros of either sign, blank and missing text.
+        (0.0, 1, None, "a", None, [None, 1]), (-0.0, 1, None, "a", None, [None, 1]), (0.0, None, 1, "a", None, [None, 1]),
+        (0.0, 1, None, None, "a", [None, 1]), (0.0, 1, None, "a", None, [1, None]), (0.0, 1, None, "a", "", [None, 1]),
+        (nan, None, None, "", None, None), (nan, None, None, "", None, None), (None, None, None, "", None, None),
+        (None,) * 6, (None,) * 6, (None,) * 6,
+    ]
+    df = spark.createDataFrame(rows, "v double, m int, n int, `s.t` string, u string, nested array<int>")
+    for part in (df, df.drop("nested"), df.select("nested"), df.select("v"), df.where("false")):
+        [got] = P.profile_overview(part).collect()
+        assert (got["rows"], got["duplicate_rows"]) == (part.count(), part.count() - part.distinct().count())
+    assert P.profile_overview(df).first()["missing_cells"] == 44
+
+
+def test_the_overview_reads_the_table_once_and_shuffles_no_values(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    plan = P.profile_overview(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1 and "Subquery" not in plan
+    assert [line for line in plan.splitlines() if "hashpartitioning(_hash0" in line and "_hash1" in line]
+
+
 def test_churn_report_has_every_section(spark, sf001):
     from tablewise.plans.profiles import profile_churn_report
 

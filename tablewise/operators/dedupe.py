@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewise.functions.columns import col
 
@@ -21,9 +22,11 @@ def first_of_repeats(df: DataFrame, ignore: Sequence[str], order: Sequence[str])
     NULL equals NULL and NaN equals NaN.  The kept row is the one smallest in
     ``order`` (which must be within ``ignore``); columns keep their order.
     """
-    content = [c for c in df.columns if c not in ignore]
-    rest = [c for c in ignore]
-    pick = F.min(F.struct(*[col(c) for c in order], *[col(c).alias(f"_r{i}") for i, c in enumerate(rest)]))
+    text = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
+    # Every row is shuffled whole: with numbers beside numbers it compresses better, and no column is sent twice.
+    content = sorted([c for c in df.columns if c not in ignore], key=lambda c: c in text)
+    rest = [*dict.fromkeys([*order, *ignore])]
+    pick = F.min(F.struct(*[col(c).alias(f"_r{i}") for i, c in enumerate(rest)]))
     kept = df.groupBy(*[col(c) for c in content]).agg(pick.alias("_pick"))
     return kept.select(*[F.col(f"_pick._r{rest.index(c)}").alias(c) if c in rest else col(c) for c in df.columns])
 

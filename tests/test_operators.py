@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -128,6 +129,24 @@ def test_first_of_repeats_and_latest_per_key(spark):
     assert latest == {1: ("f4", 5), 2: ("f1", 1)}
 
 
+def test_first_of_repeats_sends_each_column_once_and_keeps_missing_values_apart(spark):
+    rows = [
+        ("x", 1, None, "b", None, 0), ("x", 1, None, "a", None, 0), ("x", 1, None, "a", 3, 9), ("x", 1, None, "a", 3, 7),
+        (None, 1, "x", "a", 1, 0), (None, None, None, "b", 2, 0), (None, None, None, "b", 2, 0),
+    ]
+    df = spark.createDataFrame(rows, "s string, n int, u string, src string, t int, more int")
+    found = first_of_repeats(df, ["src", "t", "more"], ["t", "src"])
+    assert found.columns == df.columns
+    # A missing landing time comes first; ties in the order go by the other ignored columns.
+    assert {tuple(r) for r in found.collect()} == {("x", 1, None, "a", None, 0), (None, 1, "x", "a", 1, 0), (None, None, None, "b", 2, 0)}
+    assert found.count() == 3
+    late = first_of_repeats(df.where("t = 3"), ["src", "t", "more"], ["t", "src"])
+    assert [r["more"] for r in late.collect()] == [7]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    [picked] = re.findall(r"min\((?:named_)?struct\((.*?)\)\)", plan)
+    assert picked.count("src#") == picked.count("t#") == 1
+
+
 def test_fill_with_mean(spark):
     from tablewise.operators.impute import fill_with_mean
 

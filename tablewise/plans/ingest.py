@@ -209,13 +209,16 @@ def load_new_files(spark: SparkSession, listing: DataFrame, lines: DataFrame, ra
     new = files_to_load(listing).select("path").join(planned, "path", "left_anti")
     new.select(F.lit(last + 1).alias("batch"), "path").write.mode("append").parquet(f"{manifest_path}/planned")
     waiting = read_log(spark, f"{manifest_path}/planned", PLANNED_SCHEMA).join(loaded, "batch", "left_anti")
-    sizes = {r["batch"]: r["count"] for r in waiting.groupBy("batch").count().collect()}
-    for batch in sorted(sizes):
+    paths = [F.count("*").alias("files"), F.min("path").alias("low"), F.max("path").alias("high")]
+    batches = sorted(waiting.groupBy("batch").agg(*paths).collect())
+    for batch, _, low, high in batches:
         folder = f"{raw_path}/{unique_name('batch')}"
-        lines_of(lines, waiting.where(F.col("batch") == batch)).write.parquet(folder)
+        # Where the lines are stored file by file, the range lets Parquet skip those of other batches.
+        near = lines.where(F.col(SOURCE).between(low, high))
+        lines_of(near, waiting.where(F.col("batch") == batch)).write.parquet(folder)
         done = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(folder).alias("folder"))
         done.write.mode("append").parquet(f"{manifest_path}/loaded")
-    return sum(sizes.values())
+    return sum(r["files"] for r in batches)
 
 
 def read_loaded(spark: SparkSession, manifest_path: str, lines: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablewise.plans.ingest import failed_checks, landed_before, landing_instants, load_new_files, merge_latest, read_loaded
+from tablewise.plans import ingest
+from tablewise.plans.ingest import failed_checks, landed_before, landing_instants, lines_of, load_new_files, merge_latest, read_loaded
 from tablewise.session import run_folder
 from tablewise.sources.buckets import read_buckets
 from tablewise.sources.landing import duplicate_files, files_to_load
@@ -63,6 +64,30 @@ def test_load_once_survives_a_stop_between_write_and_record(spark):
     assert got == [(1, "in/a.csv"), (1, "in/a.csv"), (1, "in/b.csv"), (2, "in/a.csv"), (3, "in/c.csv")]
 
 
+def test_a_load_lets_parquet_skip_the_lines_of_other_batches(spark, monkeypatch):
+    folder, files = run_folder(spark, "test_load_range"), listing(spark, FILES)
+    lines(spark, LINES).write.parquet(f"{folder}/lines")
+    data, plans = spark.read.parquet(f"{folder}/lines"), []
+
+    def noted(near, batch):
+        plans.append(near._jdf.queryExecution().executedPlan().toString())
+        return lines_of(near, batch)
+
+    monkeypatch.setattr(ingest, "lines_of", noted)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        for night in (files.where(F.col("modification_time") <= F.lit(T0)), files):
+            load_new_files(spark, night, data, f"{folder}/raw", f"{folder}/manifest")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    first, second = plans
+    assert "LessThanOrEqual(source_file,in/a.csv)" in first and "GreaterThanOrEqual(source_file,in/b.csv)" in second
+    # The copy of a.csv is in neither; empty nights load nothing.
+    got = sorted(r["source_file"] for r in read_loaded(spark, f"{folder}/manifest", data).collect())
+    assert got == ["in/a.csv"] * 3 + ["in/b.csv", "in/c.csv"]
+    assert load_new_files(spark, files.where("false"), data, f"{folder}/raw", f"{folder}/manifest") == 0
+
+
 def test_merge_latest_is_idempotent(spark):
     folder = run_folder(spark, "test_merge")
     data = lines(spark, LINES).where(F.col("source_file") != "in/a (1).csv")
